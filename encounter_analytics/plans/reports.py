@@ -193,13 +193,20 @@ def service_gender_counts(visits: DataFrame, keep_empty: bool = True) -> DataFra
 def service_gender_pivot(visits: DataFrame, genders: list[str] | None = None, keep_empty: bool = True) -> DataFrame:
     """Service x gender counts: one row per service, one zero-filled column per gender.
 
-    Columns are the given ``genders`` or else the sorted genders observed. The
-    long-form counts are aggregated first, so the pivot works on small data.
+    Columns are the given ``genders`` or else the observed genders in code-point
+    order (found with one small distinct query, as a pivot does). Column names
+    are the gender values exactly, so values differing only in case get
+    separate columns; each is computed inside one aggregation, never looked up
+    by name afterwards.
     """
     long = service_gender_counts(visits, keep_empty)
-    wide = long.groupBy("service").pivot("gender", genders).agg(F.sum("total"))
-    value_cols = [c for c in wide.columns if c != "service"]
-    return wide.fillna(0, subset=value_cols) if value_cols else wide
+    if genders is None:
+        genders = sorted(r[0] for r in long.select("gender").distinct().collect())
+    cells = [
+        F.coalesce(F.sum(F.when(F.col("gender") == F.lit(g), F.col("total"))), F.lit(0)).cast("long").alias(g)
+        for g in genders
+    ]
+    return long.groupBy("service").agg(*cells) if cells else long.select("service").distinct()
 
 
 def top_services_per_room(visits: DataFrame, n: int = 3) -> DataFrame:

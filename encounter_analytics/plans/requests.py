@@ -7,11 +7,17 @@ in one distributed job instead of one query per request.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from encounter_analytics.functions.ages import age_band, age_in_years
 from encounter_analytics.functions.dates import ingest_date, parse_date_header, utc_date
+from encounter_analytics.functions.math import share_of_total
+from encounter_analytics.functions.services import service_rows
+from encounter_analytics.operators.filters import filter_aged_diagnosed
 from encounter_analytics.operators.ranges import answer_ranges
+from encounter_analytics.operators.ranking import top_one_per_group
+from encounter_analytics.operators.services import explode_services
 
 START_MISSING = "start_missing"
 START_INVALID = "start_invalid"
@@ -94,3 +100,134 @@ def answer_patients_per_faculty_requests(requests: DataFrame, visits: DataFrame)
     return answer_ranges(asked, _daily_counts(visits, ["faculty"]), ["faculty"], ["patient_count"]).select(
         "request_id", "faculty", F.col("patient_count").cast("long").alias("patient_count")
     )
+
+
+# --- answering every report type in one batch --------------------------------------
+#
+# Every standing report is built from sums that can be added across days
+# (counts, and for mean ages the sum and count of ages). Each report therefore
+# first aggregates its measures per report key and ingest day over the whole
+# table; ``answer_ranges`` then adds them up over each request's own range, and
+# a last step turns the sums into the report's rows.
+
+
+def _daily_sums(rows: DataFrame, keys: list[str], measures: dict[str, Column]) -> DataFrame:
+    return (
+        rows.groupBy(*keys, "year", "month", "day")
+        .agg(*[F.sum(m).alias(name) for name, m in measures.items()])
+        .select(*keys, ingest_date().alias("ingest_date"), *measures.keys())
+    )
+
+
+def _answer(asked: DataFrame, rows: DataFrame, keys: list[str], measures: dict[str, Column]) -> DataFrame:
+    return answer_ranges(asked, _daily_sums(rows, keys, measures), keys, list(measures))
+
+
+def _as_answers(report: str, df: DataFrame, fields: list[Column]) -> DataFrame:
+    return df.select(
+        "request_id", F.lit(report).alias("report"), F.to_json(F.struct(*fields)).alias("answer")
+    )
+
+
+def answer_report_requests(requests: DataFrame, visits: DataFrame, as_of) -> DataFrame:
+    """Answer every valid request with the report it names: ``request_id, report, answer``.
+
+    ``answer`` is one report row as JSON text; a request gets as many rows as
+    its report has (one for the single-row reports, zeros included).
+    Requests naming an unknown report are not answered.
+    """
+    asked = valid_requests(requests)
+    one = F.lit(1).cast("long")
+    out = []
+
+    def of(report: str) -> DataFrame:
+        return asked.where(F.col("report") == report)
+
+    q = of("total_patients")
+    totals = _answer(q, visits, [], {"n": one})
+    out.append(
+        _as_answers(
+            "total_patients",
+            q.join(totals, "request_id", "left"),
+            [F.coalesce(F.col("n"), F.lit(0)).alias("total_patients")],
+        )
+    )
+
+    for report, key in (("patients_per_doctor", "doctor_name"), ("patients_per_faculty", "faculty")):
+        r = _answer(of(report), visits.where(F.col(key).isNotNull()), [key], {"n": one})
+        out.append(_as_answers(report, r, [F.col(key), F.col("n").alias("patient_count")]))
+
+    pair_counts_rate = _answer(
+        of("disease_rate_per_faculty"), visits.where(F.col("faculty").isNotNull()), ["faculty", "diagnosis"], {"n": one}
+    )
+    rate_totals = pair_counts_rate.groupBy("request_id", "faculty").agg(F.sum("n").alias("t"))
+    rates = pair_counts_rate.join(rate_totals, ["request_id", "faculty"])
+    out.append(
+        _as_answers(
+            "disease_rate_per_faculty",
+            rates,
+            [
+                F.col("faculty"),
+                F.col("diagnosis"),
+                F.col("n").alias("patient_count"),
+                F.col("t").alias("total_patients"),
+                share_of_total(F.col("n"), F.col("t")).alias("disease_rate"),
+            ],
+        )
+    )
+
+    pair_counts_top = _answer(
+        of("most_common_disease"), visits.where(F.col("faculty").isNotNull()), ["faculty", "diagnosis"], {"n": one}
+    )
+    top = top_one_per_group(pair_counts_top, ["request_id", "faculty"], "diagnosis", "n")
+    out.append(
+        _as_answers("most_common_disease", top, [F.col("faculty"), F.col("diagnosis"), F.col("n").alias("patient_count")])
+    )
+
+    q = of("age_band_counts")
+    banded = visits.withColumn("band", age_band(age_in_years(F.col("birth_date"), as_of))).where(
+        F.col("band").isNotNull()
+    )
+    bands = _answer(q, banded, ["band"], {"n": one})
+    per_request = bands.groupBy("request_id").agg(
+        *[F.sum(F.when(F.col("band") == b, F.col("n")).otherwise(0)).alias(f"{b}_count") for b in ("children", "adults", "elders")]
+    )
+    out.append(
+        _as_answers(
+            "age_band_counts",
+            q.join(per_request, "request_id", "left"),
+            [F.coalesce(F.col(f"{b}_count"), F.lit(0)).alias(f"{b}_count") for b in ("children", "adults", "elders")],
+        )
+    )
+
+    aged = filter_aged_diagnosed(visits, as_of)
+    ages = _answer(of("average_age_by_diagnosis"), aged, ["diagnosis"], {"age_sum": F.col("age").cast("long"), "n": one})
+    out.append(
+        _as_answers(
+            "average_age_by_diagnosis",
+            ages,
+            [F.col("diagnosis"), (F.col("age_sum") / F.col("n")).cast("long").alias("average_age")],
+        )
+    )
+
+    labels = explode_services(visits.select("year", "month", "day", "gender", "services"), keep_empty=True)
+    services = _answer(of("service_counts"), labels, ["service"], {"n": one})
+    out.append(_as_answers("service_counts", services, [F.col("service"), F.col("n").alias("total")]))
+
+    by_gender = _answer(of("service_gender_pivot"), labels.where(F.col("gender").isNotNull()), ["service", "gender"], {"n": one})
+    out.append(
+        _as_answers("service_gender_pivot", by_gender, [F.col("service"), F.col("gender"), F.col("n").alias("total")])
+    )
+
+    rooms = _answer(
+        of("services_per_room"),
+        visits.where(F.col("room").isNotNull()),
+        ["room"],
+        {"n": service_rows(F.col("services"), 1).cast("long")},
+    )
+    out.append(_as_answers("services_per_room", rooms, [F.col("room"), F.col("n").alias("total_service")]))
+
+    result = out[0]
+    for part in out[1:]:
+        result = result.unionByName(part)
+    return result

@@ -8,21 +8,29 @@ ever needs to delete anything to start clean.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; raise if none is configured."""
-    root = spark.sparkContext.getCheckpointDir()
+    """The session's shared checkpoint folder.
+
+    A single-machine session (``local`` master) without one gets a fresh
+    temporary folder; a cluster session without one is an error, since a
+    machine-local folder would not be visible to the executors.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "no checkpoint directory: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a folder shared by the cluster"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "no checkpoint directory: set spark.checkpoint.dir (or call "
+                "SparkContext.setCheckpointDir) to a folder shared by the cluster"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="encounter-analytics-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
