@@ -24,8 +24,12 @@ def utc_date(ts: Column) -> Column:
 
 
 def parse_date_header(text: Column) -> Column:
-    """Date named by a ``YYYY-M-D`` header (1-2 digit month and day, no spaces); NULL if invalid."""
-    return F.when(text.rlike(_HEADER), F.try_to_date(text, "yyyy-M-d"))
+    """Date named by a ``YYYY-M-D`` header (1-2 digit month and day, no spaces); NULL if invalid.
+
+    Year 0 is refused: the parser would accept it, but it is not a calendar year.
+    """
+    parsed = F.when(text.rlike(_HEADER), F.try_to_date(text, "yyyy-M-d"))
+    return F.when(F.year(parsed) >= 1, parsed)
 
 
 def parse_date_bound(value: dt.date | str | None, name: str = "bound") -> dt.date:

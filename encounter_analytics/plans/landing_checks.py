@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encounter_analytics.functions.dates import utc_date
+from encounter_analytics.functions.dates import parse_date_header, utc_date
 from encounter_analytics.functions.json_text import is_json_object
 from encounter_analytics.operators.bundles import bundles_of, parse_message
 from encounter_analytics.schemas import MESSAGE_SCHEMA
@@ -64,7 +64,7 @@ def folder_date(path: F.Column) -> F.Column:
     y = F.regexp_extract(path, _FOLDER_DATE, 2)
     m = F.regexp_extract(path, _FOLDER_DATE, 3)
     d = F.regexp_extract(path, _FOLDER_DATE, 4)
-    return F.when(y != "", F.try_to_date(F.concat_ws("-", y, m, d), "yyyy-MM-dd"))
+    return parse_date_header(F.when(y != "", F.concat_ws("-", y, m, d)))
 
 
 def landing_file_audit(lines: DataFrame) -> DataFrame:
