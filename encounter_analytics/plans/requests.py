@@ -15,7 +15,7 @@ from encounter_analytics.functions.dates import ingest_date, parse_date_header,
 from encounter_analytics.functions.math import share_of_total
 from encounter_analytics.functions.services import service_rows
 from encounter_analytics.operators.filters import filter_aged_diagnosed
-from encounter_analytics.operators.ranges import answer_ranges
+from encounter_analytics.operators.ranges import answer_ranges, day_span
 from encounter_analytics.operators.ranking import top_one_per_group
 from encounter_analytics.operators.services import explode_services
 
@@ -119,8 +119,10 @@ def _daily_sums(rows: DataFrame, keys: list[str], measures: dict[str, Column]) -
     )
 
 
-def _answer(asked: DataFrame, rows: DataFrame, keys: list[str], measures: dict[str, Column]) -> DataFrame:
-    return answer_ranges(asked, _daily_sums(rows, keys, measures), keys, list(measures))
+def _answer(
+    asked: DataFrame, rows: DataFrame, keys: list[str], measures: dict[str, Column], span: dict[str, Column]
+) -> DataFrame:
+    return answer_ranges(asked, _daily_sums(rows, keys, measures), keys, list(measures), span=span)
 
 
 def _as_answers(report: str, df: DataFrame, fields: list[Column]) -> DataFrame:
@@ -138,13 +140,14 @@ def answer_report_requests(requests: DataFrame, visits: DataFrame, as_of) -> Dat
     """
     asked = valid_requests(requests)
     one = F.lit(1).cast("long")
+    span = day_span(visits.select(ingest_date().alias("ingest_date")))
     out = []
 
     def of(report: str) -> DataFrame:
         return asked.where(F.col("report") == report)
 
     q = of("total_patients")
-    totals = _answer(q, visits, [], {"n": one})
+    totals = _answer(q, visits, [], {"n": one}, span)
     out.append(
         _as_answers(
             "total_patients",
@@ -154,11 +157,15 @@ def answer_report_requests(requests: DataFrame, visits: DataFrame, as_of) -> Dat
     )
 
     for report, key in (("patients_per_doctor", "doctor_name"), ("patients_per_faculty", "faculty")):
-        r = _answer(of(report), visits.where(F.col(key).isNotNull()), [key], {"n": one})
+        r = _answer(of(report), visits.where(F.col(key).isNotNull()), [key], {"n": one}, span)
         out.append(_as_answers(report, r, [F.col(key), F.col("n").alias("patient_count")]))
 
     pair_counts_rate = _answer(
-        of("disease_rate_per_faculty"), visits.where(F.col("faculty").isNotNull()), ["faculty", "diagnosis"], {"n": one}
+        of("disease_rate_per_faculty"),
+        visits.where(F.col("faculty").isNotNull()),
+        ["faculty", "diagnosis"],
+        {"n": one},
+        span,
     )
     rate_totals = pair_counts_rate.groupBy("request_id", "faculty").agg(F.sum("n").alias("t"))
     rates = pair_counts_rate.join(rate_totals, ["request_id", "faculty"])
@@ -177,7 +184,7 @@ def answer_report_requests(requests: DataFrame, visits: DataFrame, as_of) -> Dat
     )
 
     pair_counts_top = _answer(
-        of("most_common_disease"), visits.where(F.col("faculty").isNotNull()), ["faculty", "diagnosis"], {"n": one}
+        of("most_common_disease"), visits.where(F.col("faculty").isNotNull()), ["faculty", "diagnosis"], {"n": one}, span
     )
     top = top_one_per_group(pair_counts_top, ["request_id", "faculty"], "diagnosis", "n")
     out.append(
@@ -188,7 +195,7 @@ def answer_report_requests(requests: DataFrame, visits: DataFrame, as_of) -> Dat
     banded = visits.withColumn("band", age_band(age_in_years(F.col("birth_date"), as_of))).where(
         F.col("band").isNotNull()
     )
-    bands = _answer(q, banded, ["band"], {"n": one})
+    bands = _answer(q, banded, ["band"], {"n": one}, span)
     per_request = bands.groupBy("request_id").agg(
         *[F.sum(F.when(F.col("band") == b, F.col("n")).otherwise(0)).alias(f"{b}_count") for b in ("children", "adults", "elders")]
     )
@@ -201,7 +208,9 @@ def answer_report_requests(requests: DataFrame, visits: DataFrame, as_of) -> Dat
     )
 
     aged = filter_aged_diagnosed(visits, as_of)
-    ages = _answer(of("average_age_by_diagnosis"), aged, ["diagnosis"], {"age_sum": F.col("age").cast("long"), "n": one})
+    ages = _answer(
+        of("average_age_by_diagnosis"), aged, ["diagnosis"], {"age_sum": F.col("age").cast("long"), "n": one}, span
+    )
     out.append(
         _as_answers(
             "average_age_by_diagnosis",
@@ -211,10 +220,12 @@ def answer_report_requests(requests: DataFrame, visits: DataFrame, as_of) -> Dat
     )
 
     labels = explode_services(visits.select("year", "month", "day", "gender", "services"), keep_empty=True)
-    services = _answer(of("service_counts"), labels, ["service"], {"n": one})
+    services = _answer(of("service_counts"), labels, ["service"], {"n": one}, span)
     out.append(_as_answers("service_counts", services, [F.col("service"), F.col("n").alias("total")]))
 
-    by_gender = _answer(of("service_gender_pivot"), labels.where(F.col("gender").isNotNull()), ["service", "gender"], {"n": one})
+    by_gender = _answer(
+        of("service_gender_pivot"), labels.where(F.col("gender").isNotNull()), ["service", "gender"], {"n": one}, span
+    )
     out.append(
         _as_answers("service_gender_pivot", by_gender, [F.col("service"), F.col("gender"), F.col("n").alias("total")])
     )
@@ -224,6 +235,7 @@ def answer_report_requests(requests: DataFrame, visits: DataFrame, as_of) -> Dat
         visits.where(F.col("room").isNotNull()),
         ["room"],
         {"n": service_rows(F.col("services"), 1).cast("long")},
+        span,
     )
     out.append(_as_answers("services_per_room", rooms, [F.col("room"), F.col("n").alias("total_service")]))
 

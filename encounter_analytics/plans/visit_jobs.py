@@ -22,6 +22,7 @@ from encounter_analytics.plans.settings import (
     TOP_SERVICES,
     table_path,
 )
+from encounter_analytics.schemas import PARTITION_COLUMNS, VISIT_COLUMNS
 from encounter_analytics.sources.visits import read_visits, write_partitioned
 from encounter_analytics.workspace import new_run_dir
 
@@ -124,6 +125,17 @@ SELECT faculty, diagnosis, CAST(count(*) AS BIGINT) AS patient_count FROM visits
 WHERE {_IN_QUARTER} GROUP BY faculty, diagnosis"""
 
 
+def run_faculty_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits per faculty in the report window, re-aggregated from the faculty-diagnosis counts."""
+    return reports.faculty_totals(reports.faculty_diagnosis_counts(_quarter(spark, tables_dir)))
+
+
+FACULTY_TOTALS_SQL = f"""
+SELECT faculty, CAST(sum(n) AS BIGINT) AS total_patients
+FROM (SELECT faculty, diagnosis, count(*) AS n FROM visits WHERE {_IN_QUARTER} GROUP BY faculty, diagnosis)
+WHERE faculty IS NOT NULL GROUP BY faculty"""
+
+
 def run_disease_rate_per_faculty(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each diagnosis's share of its faculty's visits in the report window."""
     return reports.disease_rate_per_faculty(_quarter(spark, tables_dir))
@@ -531,6 +543,25 @@ def run_visit_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.visit_null_profile(_visits(spark, tables_dir))
 
 
+def _null_profile_sql() -> str:
+    parts = []
+    for c in VISIT_COLUMNS:
+        if c == "services":
+            empty = "count(*) FILTER (WHERE len(services) = 0)"
+        elif c in PARTITION_COLUMNS:
+            empty = "0"
+        else:
+            empty = f"count(*) FILTER (WHERE {c} = '')"
+        parts.append(
+            f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_count, "
+            f"CAST({empty} AS BIGINT) AS empty_count, CAST(count(*) AS BIGINT) AS rows FROM visits"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+VISIT_NULL_PROFILE_SQL = _null_profile_sql()
+
+
 def run_unparsed_birth_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Birth-date texts that give no age, with how many visits carry each."""
     return quality.unparsed_birth_dates(_visits(spark, tables_dir), AGE_AS_OF)
@@ -560,8 +591,18 @@ def run_duplicate_visit_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_visit_rows(_visits(spark, tables_dir))
 
 
+_ALL_COLUMNS = ", ".join(VISIT_COLUMNS)
+
+DUPLICATE_VISIT_ROWS_SQL = f"""
+SELECT {_ALL_COLUMNS}, CAST(count(*) AS BIGINT) AS copies FROM visits
+GROUP BY {_ALL_COLUMNS} HAVING count(*) >= 2"""
+
+
 def run_dedupe_replayed_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrite the visit table with each distinct row once, as a new partitioned table."""
     target = new_run_dir(spark, "visits_deduplicated")
     write_partitioned(quality.distinct_visit_rows(_visits(spark, tables_dir)), target, mode="errorifexists")
     return read_visits(spark, target)
+
+
+DEDUPE_REPLAYED_VISITS_SQL = f"SELECT DISTINCT {_ALL_COLUMNS} FROM visits"
