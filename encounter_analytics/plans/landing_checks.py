@@ -90,15 +90,16 @@ def landing_file_audit(lines: DataFrame) -> DataFrame:
 def resent_message_ids(lines: DataFrame) -> DataFrame:
     """Message ids found on two or more lines, with line count, distinct bodies and first line.
 
-    Only lines that are one JSON object whose ``id`` is a JSON string count.
-    Distinct bodies are counted on the SHA-256 digest of the text, computed
-    map-side, so only 32-byte digests are shuffled instead of whole bodies.
+    Only lines that are one JSON object whose ``id`` is a JSON string count;
+    the id is read as a variant so its JSON type is known without building a
+    variant of the whole body. Distinct bodies are counted on the SHA-256
+    digest of the text, computed map-side, so only 32-byte digests are
+    shuffled instead of whole bodies.
     """
-    parsed = F.try_parse_json(F.col("body"))
-    id_value = F.try_variant_get(parsed, "$.id", "variant")
+    id_value = F.from_json(F.col("body"), "id variant").getField("id")
     candidates = lines.where(is_json_object(F.col("body"))).select(
         "line_id",
-        F.when(F.schema_of_variant(id_value) == "STRING", F.try_variant_get(parsed, "$.id", "string")).alias("id"),
+        F.when(F.schema_of_variant(id_value) == "STRING", F.try_variant_get(id_value, "$", "string")).alias("id"),
         F.sha2(F.col("body"), 256).alias("body_key"),
     )
     return (
