@@ -5,6 +5,7 @@ from encounter_analytics.functions.ages import (
     age_in_years,
     birth_date_reading,
     parse_birth_date,
+    years_completed,
 )
 from encounter_analytics.functions.arrays import (
     compact_values,
@@ -52,4 +53,5 @@ __all__ = [
     "share_of_total",
     "truncated_mean",
     "utc_date",
+    "years_completed",
 ]

@@ -62,6 +62,16 @@ def faculty_totals(counts: DataFrame) -> DataFrame:
     )
 
 
+def attach_faculty_totals(counts: DataFrame) -> DataFrame:
+    """Add each faculty's ``total_patients`` to faculty-diagnosis counts; NULL faculties drop out."""
+    return attach_group_totals(counts.where(F.col("faculty").isNotNull()), ["faculty"])
+
+
+def sorted_report(report: DataFrame, *keys: str) -> DataFrame:
+    """A report in ascending key order, for presentation; the reports themselves are unordered."""
+    return report.orderBy(*[F.asc_nulls_last(k) for k in keys])
+
+
 def disease_rate_per_faculty(visits: DataFrame) -> DataFrame:
     """Each diagnosis's share of its faculty's visits.
 
@@ -201,7 +211,13 @@ def service_gender_pivot(visits: DataFrame, genders: list[str] | None = None, ke
     """
     long = service_gender_counts(visits, keep_empty)
     if genders is None:
-        genders = sorted(r[0] for r in long.select("gender").distinct().collect())
+        # Like Spark's own pivot, refuse (rather than truncate) more values than
+        # spark.sql.pivotMaxValues; at most that many plus one reach the driver.
+        limit = int(visits.sparkSession.conf.get("spark.sql.pivotMaxValues", "10000"))
+        found = [r[0] for r in long.select("gender").distinct().limit(limit + 1).collect()]
+        if len(found) > limit:
+            raise ValueError(f"more than {limit} distinct genders; pass the gender list explicitly")
+        genders = sorted(found)
     cells = [
         F.coalesce(F.sum(F.when(F.col("gender") == F.lit(g), F.col("total"))), F.lit(0)).cast("long").alias(g)
         for g in genders

@@ -95,8 +95,8 @@ STREAM_PATIENTS_PER_FACULTY_SQL = """
 SELECT faculty, CAST(count(*) AS BIGINT) AS patient_count FROM visits WHERE faculty IS NOT NULL GROUP BY faculty"""
 
 STREAM_LINES_PER_HOUR_SQL = """
-SELECT date_trunc('hour', timezone('UTC', landed_at)) AS window_start,
-       date_trunc('hour', timezone('UTC', landed_at)) + INTERVAL 1 HOUR AS window_end,
+SELECT timezone('UTC', date_trunc('hour', timezone('UTC', landed_at))) AS window_start,
+       timezone('UTC', date_trunc('hour', timezone('UTC', landed_at)) + INTERVAL 1 HOUR) AS window_end,
        CAST(count(*) AS BIGINT) AS lines,
        CAST(count(*) FILTER (WHERE NOT (CASE WHEN coalesce(json_valid(body), false)
                                  THEN json_type(body) = 'OBJECT' ELSE false END)) AS BIGINT)

@@ -21,16 +21,26 @@ def checkpoint_root(spark: SparkSession) -> str:
     temporary folder; a cluster session without one is an error, since a
     machine-local folder would not be visible to the executors.
     """
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is not None:
+        root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+        master = sc.master
+    else:
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        master = spark.conf.get("spark.master", "")
     if not root:
-        if not sc.master.startswith("local"):
+        if not master.startswith("local"):
             raise RuntimeError(
                 "no checkpoint directory: set spark.checkpoint.dir (or call "
                 "SparkContext.setCheckpointDir) to a folder shared by the cluster"
             )
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="encounter-analytics-"))
-        root = sc.getCheckpointDir()
+        root = tempfile.mkdtemp(prefix="encounter-analytics-")
+        if sc is not None:
+            sc.setCheckpointDir(root)
+            root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
