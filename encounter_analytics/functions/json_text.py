@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Whitespace characters allowed around JSON values: space, tab, line feed, carriage return.
+_JSON_WHITESPACE = " \t\n\r"
+
 
 def person_name(json_text: Column) -> Column:
     """Text of the first entry of a JSON array of names; NULL for a plain string."""
@@ -15,8 +18,8 @@ def is_json_object(body: Column) -> Column:
     """True when the text is exactly one JSON object (and not an array, scalar or fragment).
 
     ``json_object_keys`` is NULL for anything but a well-formed object; the
-    trailing-brace test rejects text that continues after the object closes.
+    trailing-brace test (after trimming JSON whitespace) rejects text that
+    continues after the object closes.
     """
-    return F.coalesce(
-        F.json_object_keys(body).isNotNull() & body.rlike(r"\}\s*$"), F.lit(False)
-    )
+    closes = F.endswith(F.rtrim(body, F.lit(_JSON_WHITESPACE)), F.lit("}"))
+    return F.coalesce(F.json_object_keys(body).isNotNull() & closes, F.lit(False))

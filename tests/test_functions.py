@@ -116,7 +116,7 @@ def test_range_bounds():
 
 
 def test_json_object_check(spark):
-    bodies = ['{"a":1}', "{}", " {} ", "[]", "null", '"s"', "12", "", "  ", '{"a":', '{"a":1} junk', '[{"a":1}]', None]
+    bodies = ['{"a":1}', "{}", " {} \t\n", "[]", "null", '"s"', "12", "", "  ", '{"a":', '{"a":1} junk', '[{"a":1}]', None]
     df = spark.createDataFrame([(b,) for b in bodies], "b string")
     got = [r.ok for r in df.select(is_json_object(F.col("b")).alias("ok")).collect()]
     assert got == [True, True, True, False, False, False, False, False, False, False, False, False, False]

@@ -111,3 +111,38 @@ def test_watermark_drops_lines_a_day_behind(spark, scratch):
     kept = run("1 day")
     assert kept == {(hour(1, 10), 1, 0), (hour(3, 12), 1, 0), (hour(3, 13), 1, 0), (hour(3, 1), 1, 0)}
     assert run(None) == kept | {(hour(1, 11), 1, 1)}
+
+
+def test_stream_jobs_equal_batch_on_the_odd_tables(spark):
+    from collections import Counter
+
+    from encounter_analytics.operators import lines_to_visits
+    from encounter_analytics.plans import reports
+    from encounter_analytics.plans.landing_jobs import run_backfill_visits_by_landing_date
+    from encounter_analytics.streaming import jobs
+
+    from conftest import data_dir
+
+    folder = data_dir("odd")
+    lines = spark.read.parquet(f"{folder}/landing_lines.parquet")
+    batch = {r.service: r.total for r in reports.service_counts(lines_to_visits(lines)).collect()}
+    streamed = {r.service: r.total for r in jobs.run_stream_service_counts_from_landing(spark, folder).collect()}
+    assert streamed == batch
+
+    ingested = jobs.run_ingest_stream_to_visits(spark, folder)
+    backfilled = run_backfill_visits_by_landing_date(spark, folder)
+    data = [c for c in VISIT_COLUMNS if c not in ("year", "month", "day")]
+    assert Counter(map(repr, ingested.select(*data).collect())) == Counter(map(repr, backfilled.select(*data).collect()))
+    assert {tuple(r) for r in ingested.select("year", "month", "day").distinct().collect()} == {(2024, 6, 15)}
+
+    # Each backfilled row carries the UTC date on which its line landed.
+    expected_days = Counter()
+    for r in lines.select("landed_at", "body").collect():
+        from test_flatten import brute_force_visits
+
+        n = len(brute_force_visits(r.body))
+        if n:
+            d = r.landed_at.astimezone(dt.timezone.utc) if r.landed_at.tzinfo else r.landed_at
+            expected_days[(d.year, d.month, d.day)] += n
+    got_days = Counter({tuple(r[:3]): r[3] for r in backfilled.groupBy("year", "month", "day").count().collect()})
+    assert got_days == expected_days
