@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 
 from encounter_analytics.functions.ages import age_band, age_in_years
 from encounter_analytics.functions.dates import ingest_date, parse_date_header, utc_date
-from encounter_analytics.functions.math import share_of_total
-from encounter_analytics.functions.services import service_rows
-from encounter_analytics.operators.filters import filter_aged_diagnosed
+from encounter_analytics.functions.services import service_labels, service_rows
 from encounter_analytics.operators.ranges import answer_ranges, day_span
 from encounter_analytics.operators.ranking import top_one_per_group
-from encounter_analytics.operators.services import explode_services
+from encounter_analytics.operators.totals import attach_group_totals
+from encounter_analytics.workspace import checkpoint_root
 
 START_MISSING = "start_missing"
 START_INVALID = "start_invalid"
@@ -105,26 +104,86 @@ def answer_patients_per_faculty_requests(requests: DataFrame, visits: DataFrame)
 # --- answering every report type in one batch --------------------------------------
 #
 # Every standing report is built from sums that can be added across days
-# (counts, and for mean ages the sum and count of ages). Each report therefore
-# first aggregates its measures per report key and ingest day over the whole
-# table; ``answer_ranges`` then adds them up over each request's own range, and
-# a last step turns the sums into the report's rows.
+# (counts, and for mean ages the sum and count of ages). One scan of the visits
+# emits, for every visit, one small row per report family it contributes to:
+# ``(family, k1, k2, n, s)``. Those rows are summed per family, key and ingest
+# day (partial aggregation collapses them map-side), ``answer_ranges`` adds the
+# sums up over each request's own range in one block join keyed by family, and
+# a last step per report turns the sums into the report's rows. All ten
+# reports therefore share one scan and one set of shuffles.
+
+# Which family of daily sums each report is answered from.
+REPORT_FAMILIES = {
+    "total_patients": "total",
+    "patients_per_doctor": "doctor",
+    "patients_per_faculty": "faculty",
+    "disease_rate_per_faculty": "faculty_diagnosis",
+    "most_common_disease": "faculty_diagnosis",
+    "age_band_counts": "band",
+    "average_age_by_diagnosis": "diagnosis_age",
+    "service_counts": "service",
+    "service_gender_pivot": "service_gender",
+    "services_per_room": "room",
+}
+
+
+_FAMILY_ROWS = "array<struct<family:string,k1:string,k2:string,n:bigint,s:bigint>>"
+
+
+def _family_row(family: str, k1: Column | None, k2: Column | None, n: Column, s: Column | None = None) -> Column:
+    null = F.lit(None).cast("string")
+    return F.struct(
+        F.lit(family).alias("family"),
+        (k1.cast("string") if k1 is not None else null).alias("k1"),
+        (k2.cast("string") if k2 is not None else null).alias("k2"),
+        n.cast("long").alias("n"),
+        (s if s is not None else F.lit(0)).cast("long").alias("s"),
+    )
+
 
+def family_daily_sums(visits: DataFrame, as_of) -> DataFrame:
+    """Per family, key pair and ingest day: the summed ``n`` and ``s`` every report needs.
 
-def _daily_sums(rows: DataFrame, keys: list[str], measures: dict[str, Column]) -> DataFrame:
+    Columns: ``family, k1, k2, ingest_date, n, s``.
+    """
+    col = F.col
+    one = F.lit(1)
+    # Age and band are added as columns once; the family rows below refer to them several times.
+    visits = visits.withColumn("_age", age_in_years(col("birth_date"), as_of)).withColumn(
+        "_band", age_band(col("_age"))
+    )
+    age, band = col("_age"), col("_band")
+    diagnosed = col("diagnosis").isNotNull() & (col("diagnosis") != "")
+    fixed = F.array_compact(
+        F.array(
+            _family_row("total", None, None, one),
+            F.when(col("doctor_name").isNotNull(), _family_row("doctor", col("doctor_name"), None, one)),
+            F.when(col("faculty").isNotNull(), _family_row("faculty", col("faculty"), None, one)),
+            F.when(
+                col("faculty").isNotNull(), _family_row("faculty_diagnosis", col("faculty"), col("diagnosis"), one)
+            ),
+            F.when(band.isNotNull(), _family_row("band", band, None, one)),
+            F.when(age.isNotNull() & diagnosed, _family_row("diagnosis_age", col("diagnosis"), None, one, age)),
+            F.when(
+                col("room").isNotNull(),
+                _family_row("room", col("room"), None, service_rows(col("services"), 1)),
+            ),
+        )
+    )
+    labels = F.coalesce(service_labels(col("services"), keep_empty=True), F.array().cast("array<string>"))
+    per_service = F.transform(labels, lambda label: _family_row("service", label, None, one))
+    per_service_gender = F.when(
+        col("gender").isNotNull(),
+        F.transform(labels, lambda label: _family_row("service_gender", label, col("gender"), one)),
+    ).otherwise(F.array().cast(_FAMILY_ROWS))
+    rows = visits.select("year", "month", "day", F.inline(F.concat(fixed, per_service, per_service_gender)))
     return (
-        rows.groupBy(*keys, "year", "month", "day")
-        .agg(*[F.sum(m).alias(name) for name, m in measures.items()])
-        .select(*keys, ingest_date().alias("ingest_date"), *measures.keys())
+        rows.groupBy("family", "k1", "k2", "year", "month", "day")
+        .agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
+        .select("family", "k1", "k2", ingest_date().alias("ingest_date"), "n", "s")
     )
 
 
-def _answer(
-    asked: DataFrame, rows: DataFrame, keys: list[str], measures: dict[str, Column], span: dict[str, Column]
-) -> DataFrame:
-    return answer_ranges(asked, _daily_sums(rows, keys, measures), keys, list(measures), span=span)
-
-
 def _as_answers(report: str, df: DataFrame, fields: list[Column]) -> DataFrame:
     return df.select(
         "request_id", F.lit(report).alias("report"), F.to_json(F.struct(*fields)).alias("answer")
@@ -134,111 +193,74 @@ def _as_answers(report: str, df: DataFrame, fields: list[Column]) -> DataFrame:
 def answer_report_requests(requests: DataFrame, visits: DataFrame, as_of) -> DataFrame:
     """Answer every valid request with the report it names: ``request_id, report, answer``.
 
-    ``answer`` is one report row as JSON text; a request gets as many rows as
-    its report has (one for the single-row reports, zeros included).
-    Requests naming an unknown report are not answered.
+    ``answer`` is one report row as JSON text (NULL fields left out); a
+    request gets as many rows as its report has, and the single-row reports
+    answer an empty range with zeros. Requests naming an unknown report are
+    not answered. The shared per-request sums are computed eagerly and kept
+    as a checkpoint, so building the result runs one Spark job.
     """
-    asked = valid_requests(requests)
-    one = F.lit(1).cast("long")
+    family_of = F.create_map(*[x for kv in REPORT_FAMILIES.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
+    asked = valid_requests(requests).where(F.col("report").isin(list(REPORT_FAMILIES))).withColumn(
+        "family", family_of[F.col("report")]
+    )
+    daily = family_daily_sums(visits, as_of)
     span = day_span(visits.select(ingest_date().alias("ingest_date")))
-    out = []
+    sums = answer_ranges(
+        asked, daily, ["k1", "k2"], ["n", "s"], request_key=["request_id", "report"], span=span, match=["family"]
+    )
+    # Ten report-specific steps read these sums; a reliable checkpoint in the
+    # session's checkpoint folder computes them once and cuts the lineage, so
+    # no step re-runs the scan or the block join.
+    checkpoint_root(requests.sparkSession)
+    sums = sums.checkpoint(eager=True)
 
     def of(report: str) -> DataFrame:
-        return asked.where(F.col("report") == report)
+        return sums.where(F.col("report") == report)
 
-    q = of("total_patients")
-    totals = _answer(q, visits, [], {"n": one}, span)
-    out.append(
+    def asked_for(report: str) -> DataFrame:
+        return asked.where(F.col("report") == report).select("request_id")
+
+    out = [
         _as_answers(
             "total_patients",
-            q.join(totals, "request_id", "left"),
+            asked_for("total_patients").join(of("total_patients").select("request_id", "n"), "request_id", "left"),
             [F.coalesce(F.col("n"), F.lit(0)).alias("total_patients")],
-        )
-    )
-
-    for report, key in (("patients_per_doctor", "doctor_name"), ("patients_per_faculty", "faculty")):
-        r = _answer(of(report), visits.where(F.col(key).isNotNull()), [key], {"n": one}, span)
-        out.append(_as_answers(report, r, [F.col(key), F.col("n").alias("patient_count")]))
-
-    pair_counts_rate = _answer(
-        of("disease_rate_per_faculty"),
-        visits.where(F.col("faculty").isNotNull()),
-        ["faculty", "diagnosis"],
-        {"n": one},
-        span,
-    )
-    rate_totals = pair_counts_rate.groupBy("request_id", "faculty").agg(F.sum("n").alias("t"))
-    rates = pair_counts_rate.join(rate_totals, ["request_id", "faculty"])
-    out.append(
-        _as_answers(
-            "disease_rate_per_faculty",
-            rates,
-            [
-                F.col("faculty"),
-                F.col("diagnosis"),
-                F.col("n").alias("patient_count"),
-                F.col("t").alias("total_patients"),
-                share_of_total(F.col("n"), F.col("t")).alias("disease_rate"),
-            ],
-        )
-    )
-
-    pair_counts_top = _answer(
-        of("most_common_disease"), visits.where(F.col("faculty").isNotNull()), ["faculty", "diagnosis"], {"n": one}, span
-    )
-    top = top_one_per_group(pair_counts_top, ["request_id", "faculty"], "diagnosis", "n")
-    out.append(
-        _as_answers("most_common_disease", top, [F.col("faculty"), F.col("diagnosis"), F.col("n").alias("patient_count")])
-    )
-
-    q = of("age_band_counts")
-    banded = visits.withColumn("band", age_band(age_in_years(F.col("birth_date"), as_of))).where(
-        F.col("band").isNotNull()
-    )
-    bands = _answer(q, banded, ["band"], {"n": one}, span)
-    per_request = bands.groupBy("request_id").agg(
-        *[F.sum(F.when(F.col("band") == b, F.col("n")).otherwise(0)).alias(f"{b}_count") for b in ("children", "adults", "elders")]
+        ),
+        _as_answers("patients_per_doctor", of("patients_per_doctor"),
+                    [F.col("k1").alias("doctor_name"), F.col("n").alias("patient_count")]),
+        _as_answers("patients_per_faculty", of("patients_per_faculty"),
+                    [F.col("k1").alias("faculty"), F.col("n").alias("patient_count")]),
+        _as_answers("service_counts", of("service_counts"), [F.col("k1").alias("service"), F.col("n").alias("total")]),
+        _as_answers("service_gender_pivot", of("service_gender_pivot"),
+                    [F.col("k1").alias("service"), F.col("k2").alias("gender"), F.col("n").alias("total")]),
+        _as_answers("services_per_room", of("services_per_room"),
+                    [F.col("k1").alias("room"), F.col("n").alias("total_service")]),
+        _as_answers("average_age_by_diagnosis", of("average_age_by_diagnosis"),
+                    [F.col("k1").alias("diagnosis"), (F.col("s") / F.col("n")).cast("long").alias("average_age")]),
+    ]
+
+    rates = of("disease_rate_per_faculty").select("request_id", F.col("k1").alias("faculty"),
+                                                  F.col("k2").alias("diagnosis"), F.col("n").alias("patient_count"))
+    rates = attach_group_totals(rates, ["request_id", "faculty"], share="disease_rate")
+    out.append(_as_answers("disease_rate_per_faculty", rates,
+                           [F.col(c) for c in ("faculty", "diagnosis", "patient_count", "total_patients", "disease_rate")]))
+
+    pairs = of("most_common_disease").select("request_id", F.col("k1").alias("faculty"),
+                                             F.col("k2").alias("diagnosis"), F.col("n").alias("patient_count"))
+    top = top_one_per_group(pairs, ["request_id", "faculty"], "diagnosis", "patient_count")
+    out.append(_as_answers("most_common_disease", top, [F.col("faculty"), F.col("diagnosis"), F.col("patient_count")]))
+
+    bands = of("age_band_counts").groupBy("request_id").agg(
+        *[F.sum(F.when(F.col("k1") == b, F.col("n"))).alias(f"{b}_count") for b in ("children", "adults", "elders")]
     )
     out.append(
         _as_answers(
             "age_band_counts",
-            q.join(per_request, "request_id", "left"),
-            [F.coalesce(F.col(f"{b}_count"), F.lit(0)).alias(f"{b}_count") for b in ("children", "adults", "elders")],
-        )
-    )
-
-    aged = filter_aged_diagnosed(visits, as_of)
-    ages = _answer(
-        of("average_age_by_diagnosis"), aged, ["diagnosis"], {"age_sum": F.col("age").cast("long"), "n": one}, span
-    )
-    out.append(
-        _as_answers(
-            "average_age_by_diagnosis",
-            ages,
-            [F.col("diagnosis"), (F.col("age_sum") / F.col("n")).cast("long").alias("average_age")],
+            asked_for("age_band_counts").join(bands, "request_id", "left"),
+            [F.coalesce(F.col(f"{b}_count"), F.lit(0)).cast("long").alias(f"{b}_count") for b in ("children", "adults", "elders")],
         )
     )
 
-    labels = explode_services(visits.select("year", "month", "day", "gender", "services"), keep_empty=True)
-    services = _answer(of("service_counts"), labels, ["service"], {"n": one}, span)
-    out.append(_as_answers("service_counts", services, [F.col("service"), F.col("n").alias("total")]))
-
-    by_gender = _answer(
-        of("service_gender_pivot"), labels.where(F.col("gender").isNotNull()), ["service", "gender"], {"n": one}, span
-    )
-    out.append(
-        _as_answers("service_gender_pivot", by_gender, [F.col("service"), F.col("gender"), F.col("n").alias("total")])
-    )
-
-    rooms = _answer(
-        of("services_per_room"),
-        visits.where(F.col("room").isNotNull()),
-        ["room"],
-        {"n": service_rows(F.col("services"), 1).cast("long")},
-        span,
-    )
-    out.append(_as_answers("services_per_room", rooms, [F.col("room"), F.col("n").alias("total_service")]))
-
     result = out[0]
     for part in out[1:]:
         result = result.unionByName(part)
