@@ -16,9 +16,8 @@ from encounter_analytics.plans.reports import count_by
 
 
 def _daily(visits: DataFrame, keys: list[str], name: str = "day_count") -> DataFrame:
-    counts = visits.where(
-        F.lit(True) if not keys else F.col(keys[0]).isNotNull()
-    ).groupBy(*keys, "year", "month", "day").agg(F.count(F.lit(1)).alias(name))
+    """Rows per key and ingest date, dropping rows whose keys are NULL."""
+    counts = count_by(visits, [*keys, "year", "month", "day"], drop_null=keys, name=name)
     return counts.select(*keys, ingest_date().alias("ingest_date"), name)
 
 

@@ -28,9 +28,9 @@ def read_messages(spark: SparkSession, path: str, schema: StructType | None = No
 
 
 def read_landed_text(spark: SparkSession, path: str) -> DataFrame:
-    """Batch scan of landed JSON-lines files as raw lines in a ``body`` column."""
-    return spark.read.text(path).withColumnRenamed("value", "body").withColumn(
-        "source_file", F.input_file_name()
+    """Batch scan of landed JSON-lines files as raw lines: ``source_file, body``."""
+    return spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("body")
     )
 
 

@@ -1,7 +1,7 @@
 """Flattening landed messages into visits: hand-made messages and a brute-force check on real lines."""
 
-import datetime as dt
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -157,3 +157,16 @@ def test_flatten_matches_brute_force(spark, scale):
         (tuple(tuple(x) if isinstance(x, list) else x for x in r) for r in lines_to_visits(lines).collect()), key=repr
     )
     assert got == expected
+
+
+def test_landed_text_files_carry_their_path(spark, scratch):
+    from encounter_analytics.sources import read_landed_text
+
+    path = f"{scratch}/day/landing.jsonl"
+    os.makedirs(f"{scratch}/day")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("\n".join(MESSAGES) + "\n")
+    lines = read_landed_text(spark, f"{scratch}/day")
+    assert lines.columns == ["source_file", "body"]
+    assert {r.source_file.removeprefix("file:") for r in lines.collect()} == {path}
+    assert lines_to_visits(lines).count() == 5

@@ -15,7 +15,15 @@ from encounter_analytics.streaming import (
     start_update_log,
 )
 
-from test_flatten import MESSAGES
+from collections import Counter
+
+from encounter_analytics.operators import lines_to_visits
+from encounter_analytics.plans import reports
+from encounter_analytics.plans.landing_jobs import run_backfill_visits_by_landing_date
+from encounter_analytics.streaming import jobs
+
+from conftest import data_dir
+from test_flatten import MESSAGES, brute_force_visits
 
 INGEST = dt.date(2024, 6, 15)
 
@@ -114,15 +122,6 @@ def test_watermark_drops_lines_a_day_behind(spark, scratch):
 
 
 def test_stream_jobs_equal_batch_on_the_odd_tables(spark):
-    from collections import Counter
-
-    from encounter_analytics.operators import lines_to_visits
-    from encounter_analytics.plans import reports
-    from encounter_analytics.plans.landing_jobs import run_backfill_visits_by_landing_date
-    from encounter_analytics.streaming import jobs
-
-    from conftest import data_dir
-
     folder = data_dir("odd")
     lines = spark.read.parquet(f"{folder}/landing_lines.parquet")
     batch = {r.service: r.total for r in reports.service_counts(lines_to_visits(lines)).collect()}
@@ -138,8 +137,6 @@ def test_stream_jobs_equal_batch_on_the_odd_tables(spark):
     # Each backfilled row carries the UTC date on which its line landed.
     expected_days = Counter()
     for r in lines.select("landed_at", "body").collect():
-        from test_flatten import brute_force_visits
-
         n = len(brute_force_visits(r.body))
         if n:
             d = r.landed_at.astimezone(dt.timezone.utc) if r.landed_at.tzinfo else r.landed_at
