@@ -16,6 +16,7 @@ from encounter_analytics.functions.services import service_labels, service_rows
 from encounter_analytics.operators.ranges import answer_ranges, day_span
 from encounter_analytics.operators.ranking import top_one_per_group
 from encounter_analytics.operators.totals import attach_group_totals
+from encounter_analytics.plans.reports import count_by
 from encounter_analytics.workspace import checkpoint_root
 
 START_MISSING = "start_missing"
@@ -71,14 +72,8 @@ def valid_requests(requests: DataFrame, report: str | None = None) -> DataFrame:
 
 
 def _daily_counts(visits: DataFrame, keys: list[str]) -> DataFrame:
-    kept = visits
-    for k in keys:
-        kept = kept.where(F.col(k).isNotNull())
-    return (
-        kept.groupBy(*keys, "year", "month", "day")
-        .agg(F.count(F.lit(1)).alias("patient_count"))
-        .select(*keys, ingest_date().alias("ingest_date"), "patient_count")
-    )
+    counts = count_by(visits, [*keys, "year", "month", "day"], drop_null=keys)
+    return counts.select(*keys, ingest_date().alias("ingest_date"), "patient_count")
 
 
 def answer_total_patients_requests(requests: DataFrame, visits: DataFrame) -> DataFrame:

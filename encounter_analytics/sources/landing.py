@@ -35,9 +35,9 @@ def read_landed_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_landing_lines(spark: SparkSession, source: str) -> DataFrame:
-    """Batch scan of the landing-lines table (Parquet path or catalog table)."""
+    """Batch scan of the landing-lines table (Parquet path, read with the declared schema, or catalog table)."""
     if "/" in source or source.endswith(".parquet"):
-        return spark.read.parquet(source)
+        return spark.read.schema(LANDING_LINE_SCHEMA).parquet(source)
     return spark.table(source)
 
 

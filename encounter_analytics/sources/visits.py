@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encounter_analytics.schemas import PARTITION_COLUMNS, VISIT_COLUMNS
+from encounter_analytics.schemas import PARTITION_COLUMNS, VISIT_COLUMNS, VISIT_SCHEMA
 
 
 def read_visits(spark: SparkSession, source: str, columns: list[str] | None = None) -> DataFrame:
     """Scan the visit table from a Parquet path or a catalog table name.
 
     Reports select only the columns they use, and Catalyst prunes the scan to
-    them; ``columns`` narrows the projection explicitly when given.
+    them; ``columns`` narrows the projection explicitly when given. Paths are
+    read with the declared visit schema, so no file footer is read to
+    discover it.
     """
     if "/" in source or source.endswith(".parquet"):
-        df = spark.read.parquet(source)
+        df = spark.read.schema(VISIT_SCHEMA).parquet(source)
     else:
         df = spark.table(source)
     return df.select(*(columns or VISIT_COLUMNS))
