@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from encounter_analytics.functions.arrays import first_coding_displays, nth_value_present, pluck_field
 from encounter_analytics.functions.dates import utc_date
@@ -20,9 +21,9 @@ from encounter_analytics.functions.json_text import is_json_object, person_name
 from encounter_analytics.schemas import MESSAGE_SCHEMA, VISIT_DATA_COLUMNS
 
 
-def parse_message(body: Column) -> Column:
+def parse_message(body: Column, schema: StructType = MESSAGE_SCHEMA) -> Column:
     """The message struct of a line, or NULL when the line is not exactly one JSON object."""
-    return F.when(is_json_object(body), F.from_json(body, MESSAGE_SCHEMA))
+    return F.when(is_json_object(body), F.from_json(body, schema))
 
 
 def parse_messages(lines: DataFrame, body: str = "body") -> DataFrame:

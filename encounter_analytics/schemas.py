@@ -51,6 +51,31 @@ MESSAGE_SCHEMA = StructType(
     ]
 )
 
+# Only the shape of a message: its id, its bundles and each bundle's resource
+# list. Resources are read as a struct with one placeholder field, so the parser
+# skips their contents; checks that count bundles and resources use this
+# cheaper schema instead of the full one.
+MESSAGE_SHAPE_SCHEMA = StructType(
+    [
+        StructField("id", StringType()),
+        StructField(
+            "transactions",
+            StructType(
+                [
+                    StructField(
+                        "entry",
+                        ArrayType(
+                            StructType(
+                                [StructField("entry", ArrayType(StructType([StructField("placeholder", StringType())])))]
+                            )
+                        ),
+                    )
+                ]
+            ),
+        ),
+    ]
+)
+
 # The 15 data columns of a visit, in table order, followed by the partition columns.
 VISIT_DATA_COLUMNS = [
     "id",
