@@ -8,7 +8,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_HEADER = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+_HEADER = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 _BOUND = re.compile(r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}")
 _MICROS_PER_DAY = 86_400_000_000
 

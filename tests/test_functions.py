@@ -30,6 +30,7 @@ AGE_VECTORS = [
     ("31-02-2000", None), ("1990-05-17", None), ("17/05/1990", None), ("17-05-90", None),
     ("45.0", None), ("", None), ("  ", None), ("unknown", None), (None, None), (" 15-06-1964", None),
     ("00-01-2000", None), ("01-13-2000", None), ("01-01-0000", None),
+    ("45\n", None), ("\t45", None), ("15-06-1964\n", None),
 ]
 
 
@@ -99,11 +100,11 @@ def test_service_row_counts(spark):
 
 def test_date_headers(spark):
     texts = ["2024-01-09", "2024-1-9", "2024-02-30", "2023-02-29", "01-02-2024", "2024/01/02",
-             " 2024-01-02", "2024-01-02 10:00", "", None, "words", "0000-01-01", "0001-01-01"]
+             " 2024-01-02", "2024-01-02 10:00", "", None, "words", "0000-01-01", "0001-01-01", "2024-01-02\n"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.d for r in df.select(parse_date_header(F.col("t")).alias("d")).collect()]
     assert got == [dt.date(2024, 1, 9), dt.date(2024, 1, 9), None, None, None, None, None, None, None, None,
-                   None, None, dt.date(1, 1, 1)]
+                   None, None, dt.date(1, 1, 1), None]
 
 
 def test_range_bounds():
