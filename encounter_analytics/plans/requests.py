@@ -17,7 +17,7 @@ from encounter_analytics.operators.ranges import answer_ranges, day_span
 from encounter_analytics.operators.ranking import top_one_per_group
 from encounter_analytics.operators.totals import attach_group_totals
 from encounter_analytics.plans.reports import count_by
-from encounter_analytics.workspace import checkpoint_root
+from encounter_analytics.workspace import new_run_dir
 
 START_MISSING = "start_missing"
 START_INVALID = "start_invalid"
@@ -143,9 +143,14 @@ def family_daily_sums(visits: DataFrame, as_of) -> DataFrame:
     """
     col = F.col
     one = F.lit(1)
-    # Age and band are added as columns once; the family rows below refer to them several times.
-    visits = visits.withColumn("_age", age_in_years(col("birth_date"), as_of)).withColumn(
-        "_band", age_band(col("_age"))
+    # Age, band and service labels are added as columns once; the family rows
+    # below refer to them several times.
+    visits = (
+        visits.withColumn("_age", age_in_years(col("birth_date"), as_of))
+        .withColumn("_band", age_band(col("_age")))
+        .withColumn(
+            "_labels", F.coalesce(service_labels(col("services"), keep_empty=True), F.array().cast("array<string>"))
+        )
     )
     age, band = col("_age"), col("_band")
     diagnosed = col("diagnosis").isNotNull() & (col("diagnosis") != "")
@@ -165,7 +170,7 @@ def family_daily_sums(visits: DataFrame, as_of) -> DataFrame:
             ),
         )
     )
-    labels = F.coalesce(service_labels(col("services"), keep_empty=True), F.array().cast("array<string>"))
+    labels = col("_labels")
     per_service = F.transform(labels, lambda label: _family_row("service", label, None, one))
     per_service_gender = F.when(
         col("gender").isNotNull(),
@@ -191,8 +196,9 @@ def answer_report_requests(requests: DataFrame, visits: DataFrame, as_of) -> Dat
     ``answer`` is one report row as JSON text (NULL fields left out); a
     request gets as many rows as its report has, and the single-row reports
     answer an empty range with zeros. Requests naming an unknown report are
-    not answered. The shared per-request sums are computed eagerly and kept
-    as a checkpoint, so building the result runs one Spark job.
+    not answered. The shared per-request sums are computed eagerly and
+    written once under the session's checkpoint directory, so building the
+    result runs one Spark job.
     """
     family_of = F.create_map(*[x for kv in REPORT_FAMILIES.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
     asked = valid_requests(requests).where(F.col("report").isin(list(REPORT_FAMILIES))).withColumn(
@@ -203,11 +209,14 @@ def answer_report_requests(requests: DataFrame, visits: DataFrame, as_of) -> Dat
     sums = answer_ranges(
         asked, daily, ["k1", "k2"], ["n", "s"], request_key=["request_id", "report"], span=span, match=["family"]
     )
-    # Ten report-specific steps read these sums; a reliable checkpoint in the
-    # session's checkpoint folder computes them once and cuts the lineage, so
-    # no step re-runs the scan or the block join.
-    checkpoint_root(requests.sparkSession)
-    sums = sums.checkpoint(eager=True)
+    # Ten report-specific steps read these sums. Writing them once to a table
+    # in a fresh folder under the session's checkpoint directory cuts the
+    # lineage, so no step re-runs the scan or the block join (and, unlike an
+    # unpersisted checkpoint, the sums are computed only once).
+    spark = requests.sparkSession
+    sums_path = new_run_dir(spark, "request_sums")
+    sums.write.mode("errorifexists").parquet(sums_path)
+    sums = spark.read.parquet(sums_path)
 
     def of(report: str) -> DataFrame:
         return sums.where(F.col("report") == report)
