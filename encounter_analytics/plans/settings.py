@@ -26,5 +26,16 @@ TOP_SERVICES = 3
 
 
 def table_path(tables_dir: str, name: str) -> str:
-    """Path of a table stored as ``<tables_dir>/<name>.parquet``."""
+    """Path of a table stored as ``<tables_dir>/<name>.parquet`` (one file or a folder of files)."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def stream_table_path(tables_dir: str, name: str) -> str:
+    """A path a file stream can watch for the table, whether it is one file or a folder.
+
+    A file stream needs a folder or a glob; the one-character class turns the
+    table path into a glob that matches the file itself, or the folder and so
+    every file in it.
+    """
+    path = table_path(tables_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"

@@ -1,7 +1,7 @@
 """Scheduled streaming jobs over the tables folder.
 
-Each job watches the folder for its table's Parquet files, runs until every
-file present has been processed (an available-now trigger), and returns what
+Each job watches its table's Parquet files (one file or a folder of them),
+runs until every file present has been processed (an available-now trigger), and returns what
 its sink holds afterwards. Sinks and checkpoints go to a fresh folder under the
 session's checkpoint directory; rerunning a job on the same checkpoint would
 only pick up files that arrived since.
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encounter_analytics.plans.settings import STREAM_INGEST_DATE
+from encounter_analytics.plans.settings import STREAM_INGEST_DATE, stream_table_path
 from encounter_analytics.sources.landing import stream_landing_lines
 from encounter_analytics.sources.visits import read_visits
 from encounter_analytics.schemas import VISIT_SCHEMA
@@ -31,15 +31,11 @@ LATE_LINE_TOLERANCE = "1 day"
 
 
 def _line_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stream_landing_lines(spark, tables_dir, "landing_lines.parquet")
+    return stream_landing_lines(spark, stream_table_path(tables_dir, "landing_lines"))
 
 
 def _visit_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return (
-        spark.readStream.schema(VISIT_SCHEMA)
-        .option("pathGlobFilter", "visits.parquet")
-        .parquet(tables_dir)
-    )
+    return spark.readStream.schema(VISIT_SCHEMA).parquet(stream_table_path(tables_dir, "visits"))
 
 
 def run_ingest_stream_to_visits(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -143,3 +143,15 @@ def test_stream_jobs_equal_batch_on_the_odd_tables(spark):
             expected_days[(d.year, d.month, d.day)] += n
     got_days = Counter({tuple(r[:3]): r[3] for r in backfilled.groupBy("year", "month", "day").count().collect()})
     assert got_days == expected_days
+
+
+def test_stream_jobs_accept_a_folder_table(spark, scratch):
+    src = data_dir("sf0.001")
+    folder = f"{scratch}/tables"
+    spark.read.parquet(f"{src}/landing_lines.parquet").repartition(3).write.parquet(f"{folder}/landing_lines.parquet")
+    spark.read.parquet(f"{src}/visits.parquet").repartition(2).write.parquet(f"{folder}/visits.parquet")
+    assert jobs.run_stream_lines_per_hour(spark, folder).agg({"lines": "sum"}).first()[0] == 236
+    counts = jobs.run_stream_patients_per_faculty(spark, folder)
+    assert counts.agg({"patient_count": "sum"}).first()[0] == (
+        spark.read.parquet(f"{src}/visits.parquet").where("faculty IS NOT NULL").count()
+    )
