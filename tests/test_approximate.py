@@ -2,9 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
-from encounter_analytics.operators import explode_services, filter_aged_diagnosed, filter_date_range
+from encounter_analytics.operators import filter_aged_diagnosed, filter_date_range
 from encounter_analytics.plans import approximate, reports
 from encounter_analytics.sources import read_visits
 
