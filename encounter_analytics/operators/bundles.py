@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from encounter_analytics.functions.arrays import first_coding_displays, nth_value_present, pluck_field
 from encounter_analytics.functions.dates import utc_date
 from encounter_analytics.functions.json_text import is_json_object, person_name
-from encounter_analytics.schemas import MESSAGE_SCHEMA, VISIT_DATA_COLUMNS
+from encounter_analytics.schemas import MESSAGE_SCHEMA, VISIT_DATA_COLUMNS, message_schema_for
 
 
 def parse_message(body: Column, schema: StructType = MESSAGE_SCHEMA) -> Column:
@@ -26,9 +26,9 @@ def parse_message(body: Column, schema: StructType = MESSAGE_SCHEMA) -> Column:
     return F.when(is_json_object(body), F.from_json(body, schema))
 
 
-def parse_messages(lines: DataFrame, body: str = "body") -> DataFrame:
+def parse_messages(lines: DataFrame, body: str = "body", schema: StructType = MESSAGE_SCHEMA) -> DataFrame:
     """Add a ``message`` struct column parsed from the JSON text in ``body``."""
-    return lines.withColumn("message", parse_message(F.col(body)))
+    return lines.withColumn("message", parse_message(F.col(body), schema))
 
 
 def bundles_of(message: Column) -> Column:
@@ -50,42 +50,52 @@ def explode_bundles(messages: DataFrame, keep: list[str] | None = None) -> DataF
     )
 
 
-def flatten_bundle(bundle: Column) -> list[Column]:
-    """The 15 visit data columns of one bundle (message id excluded), in table order.
+def flatten_bundle(bundle: Column, columns: list[str] | None = None) -> list[Column]:
+    """Visit data columns of one bundle (message id excluded), in table order.
 
     ``f#k`` below means the k-th non-NULL value of field ``f`` among the
     bundle's resources. Names are positional: patient, doctor, hospital,
-    faculty, room, so a missing name shifts every later one.
+    faculty, room, so a missing name shifts every later one. ``columns``
+    selects a subset of the data columns (all of them by default).
     """
     resources = pluck_field(bundle, "entry.resource")
-    names = F.array_compact(resources.getField("name"))
-    identifiers = F.array_compact(resources.getField("identifier"))
-
-    def first_of(field: str) -> Column:
-        return nth_value_present(resources.getField(field), 0)
-
-    return [
-        first_of("subscriberId").alias("subscriber_id"),
-        F.get(F.get(identifiers, 0), 0).getField("value").alias("patient_id"),
-        F.get(F.get(identifiers, 1), 0).getField("value").alias("medical_record"),
-        person_name(F.get(names, 0)).alias("patient_name"),
-        first_of("gender").alias("gender"),
-        first_of("birthDate").alias("birth_date"),
-        F.get(first_of("address"), 0).getField("text").alias("address"),
-        person_name(F.get(names, 1)).alias("doctor_name"),
-        F.get(names, 3).alias("faculty"),
-        F.get(names, 4).alias("room"),
-        F.get(names, 2).alias("hospital_name"),
-        F.get(first_of("reasonCode"), 0).getField("text").alias("diagnosis"),
-        first_of("requester").getField("display").alias("requester"),
-        first_coding_displays(resources.getField("code")).alias("services"),
-    ]
-
-
-def flatten_bundles(bundles: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Project exploded bundles into the 15 visit data columns (plus any ``keep`` columns)."""
+
+    def field(name: str) -> Column:
+        return resources.getField(name)
+
+    def first_of(name: str) -> Column:
+        return nth_value_present(field(name), 0)
+
+    def names() -> Column:
+        return F.array_compact(field("name"))
+
+    def identifiers() -> Column:
+        return F.array_compact(field("identifier"))
+
+    builders = {
+        "subscriber_id": lambda: first_of("subscriberId"),
+        "patient_id": lambda: F.get(F.get(identifiers(), 0), 0).getField("value"),
+        "medical_record": lambda: F.get(F.get(identifiers(), 1), 0).getField("value"),
+        "patient_name": lambda: person_name(F.get(names(), 0)),
+        "gender": lambda: first_of("gender"),
+        "birth_date": lambda: first_of("birthDate"),
+        "address": lambda: F.get(first_of("address"), 0).getField("text"),
+        "doctor_name": lambda: person_name(F.get(names(), 1)),
+        "faculty": lambda: F.get(names(), 3),
+        "room": lambda: F.get(names(), 4),
+        "hospital_name": lambda: F.get(names(), 2),
+        "diagnosis": lambda: F.get(first_of("reasonCode"), 0).getField("text"),
+        "requester": lambda: first_of("requester").getField("display"),
+        "services": lambda: first_coding_displays(field("code")),
+    }
+    wanted = [c for c in VISIT_DATA_COLUMNS if c != "id" and (columns is None or c in columns)]
+    return [builders[c]().alias(c) for c in wanted]
+
+
+def flatten_bundles(bundles: DataFrame, keep: list[str] | None = None, columns: list[str] | None = None) -> DataFrame:
+    """Project exploded bundles into visit data columns (plus any ``keep`` columns)."""
     carried = [F.col(c) for c in (keep or [])]
-    return bundles.select(*carried, F.col("id"), *flatten_bundle(F.col("bundle")))
+    return bundles.select(*carried, F.col("id"), *flatten_bundle(F.col("bundle"), columns))
 
 
 def stamp_ingest_date(df: DataFrame, ingest_date: dt.date | str | None = None) -> DataFrame:
@@ -109,12 +119,17 @@ def stamp_landing_date(df: DataFrame, landed_at: str = "landed_at") -> DataFrame
     return df.withColumns({"year": F.year(day), "month": F.month(day), "day": F.dayofmonth(day)})
 
 
-def lines_to_visits(lines: DataFrame, body: str = "body", keep: list[str] | None = None) -> DataFrame:
+def lines_to_visits(
+    lines: DataFrame, body: str = "body", keep: list[str] | None = None, columns: list[str] | None = None
+) -> DataFrame:
     """Parse, explode and flatten landed lines into visit data columns.
 
     Lines that are not one JSON object, or carry no bundles, give no rows;
-    every bundle of a repeated line gives its rows again.
+    every bundle of a repeated line gives its rows again. With ``columns``
+    only those data columns (and ``id``) are produced, and the JSON parser
+    reads only the resource fields they need.
     """
     carried = keep or []
-    bundles = explode_bundles(parse_messages(lines, body), keep=carried)
-    return flatten_bundles(bundles, keep=carried).select(*carried, *VISIT_DATA_COLUMNS)
+    bundles = explode_bundles(parse_messages(lines, body, message_schema_for(columns)), keep=carried)
+    out = [c for c in VISIT_DATA_COLUMNS if columns is None or c == "id" or c in columns]
+    return flatten_bundles(bundles, keep=carried, columns=columns).select(*carried, *out)

@@ -17,7 +17,7 @@ from encounter_analytics.operators.bundles import lines_to_visits, stamp_landing
 from encounter_analytics.operators.filters import filter_date_range
 from encounter_analytics.plans import landing_checks, reports
 from encounter_analytics.plans.settings import REPORT_END, REPORT_START, table_path
-from encounter_analytics.schemas import VISIT_COLUMNS
+from encounter_analytics.schemas import PARTITION_COLUMNS, VISIT_COLUMNS
 from encounter_analytics.sources.landing import read_landing_lines
 from encounter_analytics.sources.visits import read_visits, write_partitioned
 from encounter_analytics.workspace import new_run_dir
@@ -27,10 +27,13 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_landing_lines(spark, table_path(tables_dir, "landing_lines"))
 
 
-def visits_by_landing_date(lines: DataFrame) -> DataFrame:
-    """Visit rows flattened from lines, stamped with the UTC date each line landed."""
-    flat = lines_to_visits(lines.select("landed_at", "body"), keep=["landed_at"])
-    return stamp_landing_date(flat).select(*VISIT_COLUMNS)
+def visits_by_landing_date(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Visit rows flattened from lines, stamped with the UTC date each line landed.
+
+    ``columns`` restricts the data columns produced (and parsed); all by default.
+    """
+    flat = lines_to_visits(lines.select("landed_at", "body"), keep=["landed_at"], columns=columns)
+    return stamp_landing_date(flat).select(*[c for c in VISIT_COLUMNS if c in flat.columns or c in PARTITION_COLUMNS])
 
 
 def landed_between(lines: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
@@ -54,7 +57,7 @@ def run_ingest_then_disease_rate(spark: SparkSession, tables_dir: str) -> DataFr
     timestamp filter), so only they are parsed.
     """
     lines = landed_between(_lines(spark, tables_dir), REPORT_START, REPORT_END)
-    visits = filter_date_range(visits_by_landing_date(lines), REPORT_START, REPORT_END)
+    visits = filter_date_range(visits_by_landing_date(lines, ["faculty", "diagnosis"]), REPORT_START, REPORT_END)
     return reports.disease_rate_per_faculty(visits)
 
 

@@ -51,6 +51,45 @@ MESSAGE_SCHEMA = StructType(
     ]
 )
 
+# The resource field each visit data column is read from.
+RESOURCE_FIELD_OF = {
+    "subscriber_id": "subscriberId",
+    "patient_id": "identifier",
+    "medical_record": "identifier",
+    "patient_name": "name",
+    "gender": "gender",
+    "birth_date": "birthDate",
+    "address": "address",
+    "doctor_name": "name",
+    "faculty": "name",
+    "room": "name",
+    "hospital_name": "name",
+    "diagnosis": "reasonCode",
+    "requester": "requester",
+    "services": "code",
+}
+
+
+def message_schema_for(columns: list[str] | None = None) -> StructType:
+    """The message schema narrowed to the resource fields that the given visit columns read.
+
+    Each field is counted on its own (the k-th non-NULL ``name``, the first
+    ``identifier`` and so on), so leaving other fields out never changes a
+    value; it only saves the parser work.
+    """
+    if columns is None:
+        return MESSAGE_SCHEMA
+    wanted = {RESOURCE_FIELD_OF[c] for c in columns if c in RESOURCE_FIELD_OF}
+    resource = StructType([f for f in RESOURCE_SCHEMA.fields if f.name in wanted] or RESOURCE_SCHEMA.fields[:1])
+    bundle = StructType([StructField("entry", ArrayType(StructType([StructField("resource", resource)])))])
+    return StructType(
+        [
+            StructField("id", StringType()),
+            StructField("transactions", StructType([StructField("entry", ArrayType(bundle))])),
+        ]
+    )
+
+
 # Only the shape of a message: its id, its bundles and each bundle's resource
 # list. Resources are read as a struct with one placeholder field, so the parser
 # skips their contents; checks that count bundles and resources use this

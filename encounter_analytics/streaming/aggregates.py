@@ -58,7 +58,7 @@ def lines_per_hour(lines: DataFrame, late_after: str | None = None) -> DataFrame
 
 def service_counts_from_lines(lines: DataFrame) -> DataFrame:
     """Running service label occurrences from landed lines (empty lists count under '')."""
-    visits = lines_to_visits(lines.select("body"))
+    visits = lines_to_visits(lines.select("body"), columns=["services"])
     return explode_services(visits.select("services"), keep_empty=True).groupBy("service").agg(
         F.count(F.lit(1)).alias("total")
     )

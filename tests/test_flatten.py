@@ -170,3 +170,12 @@ def test_landed_text_files_carry_their_path(spark, scratch):
     assert lines.columns == ["source_file", "body"]
     assert {r.source_file.removeprefix("file:") for r in lines.collect()} == {path}
     assert lines_to_visits(lines).count() == 5
+
+
+@pytest.mark.parametrize("columns", [["services"], ["faculty", "diagnosis"], ["patient_id", "room", "requester"]])
+def test_narrow_parse_gives_the_same_values(spark, columns):
+    lines = spark.read.parquet(f"{data_dir('odd')}/landing_lines.parquet")
+    full = lines_to_visits(lines).select("id", *columns)
+    narrow = lines_to_visits(lines, columns=columns)
+    assert narrow.columns == ["id", *columns]
+    assert sorted(map(repr, narrow.collect())) == sorted(map(repr, full.collect()))

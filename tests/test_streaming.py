@@ -155,3 +155,14 @@ def test_stream_jobs_accept_a_folder_table(spark, scratch):
     assert counts.agg({"patient_count": "sum"}).first()[0] == (
         spark.read.parquet(f"{src}/visits.parquet").where("faculty IS NOT NULL").count()
     )
+
+
+def test_end_to_end_rate_equals_rate_on_backfilled_table(spark):
+    from encounter_analytics.operators import filter_date_range
+    from encounter_analytics.plans.landing_jobs import run_ingest_then_disease_rate
+
+    folder = data_dir("odd")
+    backfilled = filter_date_range(run_backfill_visits_by_landing_date(spark, folder), "2024-01-01", "2024-03-31")
+    expected = reports.disease_rate_per_faculty(backfilled).collect()
+    got = run_ingest_then_disease_rate(spark, folder).collect()
+    assert sorted(map(repr, got)) == sorted(map(repr, expected))
