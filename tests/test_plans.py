@@ -48,3 +48,21 @@ def test_written_table_prunes_partitions(spark, capsys):
     text = plan(visits, capsys)
     assert "PartitionFilters: [isnotnull(year" in text and "(year#" in text
     assert visits.count() == table.where("year = 2024 AND month <= 3").count()
+
+
+ROW_LEVEL_JOBS = {"run_aged_diagnosed_visits", "run_visits_in_range", "run_service_occurrences", "run_dedupe_replayed_visits"}
+
+
+@pytest.mark.parametrize(
+    "job",
+    [getattr(visit_jobs, n) for n in dir(visit_jobs) if n.startswith("run_") and n not in ROW_LEVEL_JOBS],
+    ids=lambda f: f.__name__,
+)
+def test_aggregates_combine_before_shuffling(spark, job):
+    # A key holding a third of all rows is collapsed by the map-side partial
+    # aggregate, so each task ships at most one row per key.
+    text = job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    # A partial aggregate shows as partial_ functions, or (for distinct) as a
+    # second aggregate node below the exchange.
+    aggregates = text.count("HashAggregate(") + text.count("SortAggregate(")
+    assert "partial_" in text or aggregates >= 2
