@@ -55,6 +55,7 @@ def test_number_birth_dates_and_missing_id(spark):
 
 
 def test_quarantine_reasons(spark):
+    # The invented messages plus made-up malformed bodies.
     bodies = MESSAGES + ["", "  ", "null", "[]", '"text"', "{}", '{"id":"x"}', '{"transactions":null}']
     lines = spark.createDataFrame([(i, "f", i + 1, b) for i, b in enumerate(bodies)],
                                   "line_id long, source_file string, line_no int, body string")

@@ -117,6 +117,7 @@ def test_range_bounds():
 
 
 def test_json_object_check(spark):
+    # Made-up bodies for the test, including deliberately broken JSON.
     bodies = ['{"a":1}', "{}", " {} \t\n", "[]", "null", '"s"', "12", "", "  ", '{"a":', '{"a":1} junk', '[{"a":1}]', None]
     df = spark.createDataFrame([(b,) for b in bodies], "b string")
     got = [r.ok for r in df.select(is_json_object(F.col("b")).alias("ok")).collect()]

@@ -94,6 +94,7 @@ def test_watermark_drops_lines_a_day_behind(spark, scratch):
     folder = f"{scratch}/lines"
     os.makedirs(folder)
     t = lambda d, h: dt.datetime(2024, 1, d, h, 30, tzinfo=dt.timezone.utc)
+    # Made-up landing lines for the test ("bad" is a deliberately malformed body).
     # Spark drops late rows by the watermark of the previous micro-batch, so the
     # newest time seen in the first batch governs the third.
     batches = [
