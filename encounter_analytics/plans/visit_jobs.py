@@ -577,6 +577,28 @@ def run_birth_date_ages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.birth_date_ages(_visits(spark, tables_dir), AGE_AS_OF)
 
 
+def _birth_sql(col: str) -> str:
+    """Birth date read from a birth-date text on the standing date, as a SQL expression (NULL when no age)."""
+    y, m, d = AGE_AS_OF.year, AGE_AS_OF.month, AGE_AS_OF.day
+    n = f"TRY_CAST(trim({col}) AS BIGINT)"
+    dd = f"CAST(split_part({col}, '-', 1) AS INT)"
+    mm = f"CAST(split_part({col}, '-', 2) AS INT)"
+    yy = f"CAST(split_part({col}, '-', 3) AS INT)"
+    return (
+        f"CASE WHEN ({_age_sql(col)}) IS NULL THEN NULL "
+        f"WHEN regexp_full_match({col}, ' *[+-]?[0-9]+ *') THEN "
+        f"CASE WHEN {n} < 200 THEN CAST(DATE '{AGE_AS_OF}' - to_years(CAST({n} AS INT)) AS DATE) "
+        f"ELSE make_date(CAST({n} AS INT), 1, 1) END "
+        f"ELSE make_date({yy}, {mm}, {dd}) END"
+    )
+
+
+BIRTH_DATE_AGES_SQL = f"""
+SELECT birth_date, {_birth_sql('birth_date')} AS birth, {_age_sql('birth_date')} AS age,
+       {_band_sql(_age_sql('birth_date'))} AS band
+FROM (SELECT DISTINCT birth_date FROM visits WHERE birth_date IS NOT NULL)"""
+
+
 def run_services_per_visit_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many visits list each number of services."""
     return quality.services_per_visit_histogram(_visits(spark, tables_dir))
