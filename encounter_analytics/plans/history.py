@@ -72,18 +72,14 @@ def most_common_disease_by_month(visits: DataFrame) -> DataFrame:
 def visits_per_patient(visits: DataFrame) -> DataFrame:
     """Visit history size per non-NULL patient id: rows, distinct days, first and last date.
 
-    The distinct-day count is planned as a two-level aggregation keyed by
-    (patient, day) first, so a placeholder id shared by many visits is spread
-    over many tasks instead of landing in one.
+    A two-level aggregation: rows per (patient, day) first, then per patient.
+    A placeholder id shared by many visits is thus spread over many tasks by
+    day, and no row is duplicated for the distinct count.
     """
-    day = ingest_date()
-    return (
-        visits.where(F.col("patient_id").isNotNull())
-        .groupBy("patient_id")
-        .agg(
-            F.count(F.lit(1)).alias("visit_count"),
-            F.count_distinct(day).alias("distinct_days"),
-            F.min(day).alias("first_date"),
-            F.max(day).alias("last_date"),
-        )
+    per_day = _daily(visits, ["patient_id"], "n")
+    return per_day.groupBy("patient_id").agg(
+        F.sum("n").alias("visit_count"),
+        F.count(F.lit(1)).alias("distinct_days"),
+        F.min("ingest_date").alias("first_date"),
+        F.max("ingest_date").alias("last_date"),
     )

@@ -94,7 +94,8 @@ def resent_message_ids(lines: DataFrame) -> DataFrame:
     the id is read as a variant so its JSON type is known without building a
     variant of the whole body. Distinct bodies are counted on the SHA-256
     digest of the text, computed map-side, so only 32-byte digests are
-    shuffled instead of whole bodies.
+    shuffled instead of whole bodies. Lines are counted per (id, digest) first
+    and then per id, so no row is duplicated for the distinct count.
     """
     id_value = F.from_json(F.col("body"), "id variant").getField("id")
     candidates = lines.where(is_json_object(F.col("body"))).select(
@@ -102,13 +103,17 @@ def resent_message_ids(lines: DataFrame) -> DataFrame:
         F.when(F.schema_of_variant(id_value) == "STRING", F.try_variant_get(id_value, "$", "string")).alias("id"),
         F.sha2(F.col("body"), 256).alias("body_key"),
     )
-    return (
+    per_body = (
         candidates.where(F.col("id").isNotNull())
-        .groupBy("id")
+        .groupBy("id", "body_key")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("line_id").alias("first_line_id"))
+    )
+    return (
+        per_body.groupBy("id")
         .agg(
-            F.count(F.lit(1)).alias("line_count"),
-            F.count_distinct("body_key").alias("distinct_bodies"),
-            F.min("line_id").alias("first_line_id"),
+            F.sum("n").alias("line_count"),
+            F.count(F.lit(1)).alias("distinct_bodies"),
+            F.min("first_line_id").alias("first_line_id"),
         )
         .where(F.col("line_count") >= 2)
     )

@@ -252,11 +252,15 @@ def gender_counts_per_faculty(visits: DataFrame) -> DataFrame:
 
 
 def distinct_patients_per_faculty(visits: DataFrame) -> DataFrame:
-    """Distinct non-NULL patient ids and visit rows per non-NULL faculty."""
-    return (
-        visits.where(F.col("faculty").isNotNull())
-        .groupBy("faculty")
-        .agg(F.count_distinct("patient_id").alias("patients"), F.count(F.lit(1)).alias("visits"))
+    """Distinct non-NULL patient ids and visit rows per non-NULL faculty.
+
+    A two-level aggregation: rows per (faculty, patient) first, then per
+    faculty, where each non-NULL patient counts once. A large faculty is
+    spread over many tasks by patient.
+    """
+    per_patient = count_by(visits, ["faculty", "patient_id"], drop_null=["faculty"], name="n")
+    return per_patient.groupBy("faculty").agg(
+        F.count("patient_id").alias("patients"), F.sum("n").alias("visits")
     )
 
 
