@@ -136,3 +136,67 @@ SELECT json_extract_string(body, '$.id') AS id, CAST(count(*) AS BIGINT) AS line
 FROM landing_lines
 WHERE CASE WHEN {_IS_OBJECT} THEN json_type(body, '$.id') = 'VARCHAR' ELSE false END
 GROUP BY 1 HAVING count(*) >= 2"""
+
+
+def _text_sql(j: str) -> str:
+    """A JSON value as text: strings unquoted, other values as their JSON."""
+    return f"(CASE json_type({j}) WHEN 'VARCHAR' THEN json_extract_string({j}, '$') WHEN 'NULL' THEN NULL ELSE CAST({j} AS VARCHAR) END)"
+
+
+def _nth_sql(field: str, k: int) -> str:
+    """The k-th (0-based) non-NULL value of a resource field among a bundle's resources."""
+    values = f"list_transform(rs, lambda r: json_extract(r, '$.{field}'))"
+    present = f"list_filter({values}, lambda x: x IS NOT NULL AND json_type(x) <> 'NULL')"
+    return f"({present})[{k + 1}]"
+
+
+def flattened_lines_sql(stamp: str) -> str:
+    """Visit rows flattened from a ``landing_lines`` view; ``stamp`` is the SQL date of each row."""
+    first_value = lambda arr, path: f"json_extract_string({arr}, '{path}')"
+    return f"""
+WITH good AS (
+  SELECT landed_at, body FROM (SELECT * FROM landing_lines WHERE {_IS_OBJECT})
+  WHERE json_type(body, '$.transactions.entry') = 'ARRAY'),
+bundles AS (
+  SELECT landed_at,
+         CASE WHEN json_type(body, '$.id') IN ('NULL') THEN NULL ELSE {_text_sql("json_extract(body, '$.id')")} END AS id,
+         unnest(CAST(json_extract(body, '$.transactions.entry') AS JSON[])) AS bundle
+  FROM good),
+res AS (
+  SELECT landed_at, id,
+         CASE WHEN json_type(bundle, '$.entry') = 'ARRAY'
+              THEN list_transform(CAST(json_extract(bundle, '$.entry') AS JSON[]), lambda e: json_extract(e, '$.resource'))
+         END AS rs
+  FROM bundles)
+SELECT id,
+       {_text_sql(_nth_sql('subscriberId', 0))} AS subscriber_id,
+       {first_value(_nth_sql('identifier', 0), '$[0].value')} AS patient_id,
+       {first_value(_nth_sql('identifier', 1), '$[0].value')} AS medical_record,
+       {first_value(_nth_sql('name', 0), '$[0].text')} AS patient_name,
+       {_text_sql(_nth_sql('gender', 0))} AS gender,
+       {_text_sql(_nth_sql('birthDate', 0))} AS birth_date,
+       {first_value(_nth_sql('address', 0), '$[0].text')} AS address,
+       {first_value(_nth_sql('name', 1), '$[0].text')} AS doctor_name,
+       {_text_sql(_nth_sql('name', 3))} AS faculty,
+       {_text_sql(_nth_sql('name', 4))} AS room,
+       {_text_sql(_nth_sql('name', 2))} AS hospital_name,
+       {first_value(_nth_sql('reasonCode', 0), '$[0].text')} AS diagnosis,
+       {first_value(_nth_sql('requester', 0), '$.display')} AS requester,
+       CASE WHEN rs IS NOT NULL THEN list_transform(
+         list_filter(rs, lambda r: json_type(r, '$.code') IS NOT NULL AND json_type(r, '$.code') <> 'NULL'),
+         lambda r: json_extract_string(r, '$.code.coding[0].display')) END AS services,
+       CAST(year({stamp}) AS INT) AS year, CAST(month({stamp}) AS INT) AS month, CAST(day({stamp}) AS INT) AS day
+FROM res"""
+
+
+BACKFILL_VISITS_BY_LANDING_DATE_SQL = flattened_lines_sql("CAST(timezone('UTC', landed_at) AS DATE)")
+
+INGEST_THEN_DISEASE_RATE_SQL = f"""
+WITH v AS ({flattened_lines_sql("CAST(timezone('UTC', landed_at) AS DATE)")}),
+c AS (SELECT faculty, diagnosis, count(*) AS n FROM v
+      WHERE make_date(year, month, day) BETWEEN DATE '{REPORT_START}' AND DATE '{REPORT_END}' AND faculty IS NOT NULL
+      GROUP BY faculty, diagnosis)
+SELECT faculty, diagnosis, CAST(n AS BIGINT) AS patient_count,
+       CAST(sum(n) OVER (PARTITION BY faculty) AS BIGINT) AS total_patients,
+       CAST(n AS DOUBLE) / CAST(sum(n) OVER (PARTITION BY faculty) AS DOUBLE) AS disease_rate
+FROM c"""

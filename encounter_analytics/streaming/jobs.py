@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from encounter_analytics.plans.landing_jobs import flattened_lines_sql
 from encounter_analytics.plans.settings import STREAM_INGEST_DATE, stream_table_path
 from encounter_analytics.sources.landing import stream_landing_lines
 from encounter_analytics.sources.visits import read_visits
@@ -90,6 +91,35 @@ def run_stream_service_counts_from_landing(spark: SparkSession, tables_dir: str)
 STREAM_PATIENTS_PER_FACULTY_SQL = """
 SELECT faculty, CAST(count(*) AS BIGINT) AS patient_count FROM visits WHERE faculty IS NOT NULL GROUP BY faculty"""
 
+INGEST_STREAM_TO_VISITS_SQL = flattened_lines_sql(f"DATE '{STREAM_INGEST_DATE}'")
+
+_IS_OBJECT = "(CASE WHEN coalesce(json_valid(body), false) THEN json_type(body) = 'OBJECT' ELSE false END)"
+
+STREAM_SERVICE_COUNTS_FROM_LANDING_SQL = f"""
+WITH good AS (
+  SELECT body FROM (SELECT body FROM landing_lines WHERE {_IS_OBJECT})
+  WHERE json_type(body, '$.transactions.entry') = 'ARRAY'),
+bundles AS (SELECT unnest(CAST(json_extract(body, '$.transactions.entry') AS JSON[])) AS bundle FROM good),
+entries AS (
+  SELECT row_number() OVER () AS bundle_no, bundle,
+         CASE WHEN json_type(bundle, '$.entry') = 'ARRAY'
+              THEN CAST(json_extract(bundle, '$.entry') AS JSON[]) END AS items
+  FROM bundles),
+labels AS (
+  SELECT bundle_no,
+         list_transform(
+           list_filter(
+             list_transform(
+               list_filter(items, lambda e: json_type(e, '$.resource.code') IS NOT NULL
+                                            AND json_type(e, '$.resource.code') <> 'NULL'),
+               lambda e: json_extract_string(e, '$.resource.code.coding[0].display')),
+             lambda d: d IS NOT NULL),
+           lambda d: replace(d, '"', '')) AS l
+  FROM entries WHERE items IS NOT NULL)
+SELECT service, CAST(count(*) AS BIGINT) AS total
+FROM (SELECT unnest(CASE WHEN len(l) = 0 THEN [''] ELSE l END) AS service FROM labels)
+GROUP BY service"""
+
 STREAM_LINES_PER_HOUR_SQL = """
 SELECT timezone('UTC', date_trunc('hour', timezone('UTC', landed_at))) AS window_start,
        timezone('UTC', date_trunc('hour', timezone('UTC', landed_at)) + INTERVAL 1 HOUR) AS window_end,
