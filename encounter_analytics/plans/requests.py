@@ -139,22 +139,24 @@ def _family_row(family: str, k1: Column | None, k2: Column | None, n: Column, s:
 def family_daily_sums(visits: DataFrame, as_of) -> DataFrame:
     """Per family, key pair and ingest day: the summed ``n`` and ``s`` every report needs.
 
-    Columns: ``family, k1, k2, ingest_date, n, s``.
+    Columns: ``family, k1, k2, ingest_date, n, s``. The family rows come from
+    two projections over disjoint columns (people and diagnoses; rooms,
+    genders and services), so a columnar scan reads each column once while
+    the two halves run as separate tasks.
     """
     col = F.col
     one = F.lit(1)
-    # Age, band and service labels are added as columns once; the family rows
-    # below refer to them several times.
-    visits = (
-        visits.withColumn("_age", age_in_years(col("birth_date"), as_of))
+    date_cols = ["year", "month", "day"]
+
+    # Age and band are added as columns once; the family rows refer to them several times.
+    people = (
+        visits.select(*date_cols, "doctor_name", "faculty", "diagnosis", "birth_date")
+        .withColumn("_age", age_in_years(col("birth_date"), as_of))
         .withColumn("_band", age_band(col("_age")))
-        .withColumn(
-            "_labels", F.coalesce(service_labels(col("services"), keep_empty=True), F.array().cast("array<string>"))
-        )
     )
     age, band = col("_age"), col("_band")
     diagnosed = col("diagnosis").isNotNull() & (col("diagnosis") != "")
-    fixed = F.array_compact(
+    people_rows = F.array_compact(
         F.array(
             _family_row("total", None, None, one),
             F.when(col("doctor_name").isNotNull(), _family_row("doctor", col("doctor_name"), None, one)),
@@ -164,21 +166,28 @@ def family_daily_sums(visits: DataFrame, as_of) -> DataFrame:
             ),
             F.when(band.isNotNull(), _family_row("band", band, None, one)),
             F.when(age.isNotNull() & diagnosed, _family_row("diagnosis_age", col("diagnosis"), None, one, age)),
-            F.when(
-                col("room").isNotNull(),
-                _family_row("room", col("room"), None, service_rows(col("services"), 1)),
-            ),
         )
     )
+
+    # Service labels are added as a column once; both service families read it.
+    services = visits.select(*date_cols, "room", "gender", "services").withColumn(
+        "_labels", F.coalesce(service_labels(col("services"), keep_empty=True), F.array().cast("array<string>"))
+    )
     labels = col("_labels")
+    room_rows = F.array_compact(
+        F.array(F.when(col("room").isNotNull(), _family_row("room", col("room"), None, service_rows(col("services"), 1))))
+    )
     per_service = F.transform(labels, lambda label: _family_row("service", label, None, one))
     per_service_gender = F.when(
         col("gender").isNotNull(),
         F.transform(labels, lambda label: _family_row("service_gender", label, col("gender"), one)),
     ).otherwise(F.array().cast(_FAMILY_ROWS))
-    rows = visits.select("year", "month", "day", F.inline(F.concat(fixed, per_service, per_service_gender)))
+
+    rows = people.select(*date_cols, F.inline(people_rows)).unionByName(
+        services.select(*date_cols, F.inline(F.concat(room_rows, per_service, per_service_gender)))
+    )
     return (
-        rows.groupBy("family", "k1", "k2", "year", "month", "day")
+        rows.groupBy("family", "k1", "k2", *date_cols)
         .agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
         .select("family", "k1", "k2", ingest_date().alias("ingest_date"), "n", "s")
     )
