@@ -123,3 +123,17 @@ def test_invariants(in_range):
     assert rows(totals) == rows(reports.patients_per_faculty(in_range))
     top = set(rows(reports.most_common_disease(in_range)))
     assert top <= set(rows(reports.faculty_diagnosis_counts(in_range)))
+
+
+def test_attach_faculty_totals_and_sorted_report(in_range):
+    counts = reports.faculty_diagnosis_counts(in_range)
+    attached = reports.attach_faculty_totals(counts)
+    assert {(r.faculty, r.diagnosis, r.patient_count, r.total_patients) for r in attached.collect()} == {
+        ("Cardiology", "Hypertension", 2, 3), ("Cardiology", "Arrhythmia", 1, 3),
+        ("Pediatrics", "Asthma", 1, 2), ("Pediatrics", "Flu", 1, 2), ("Surgery", None, 1, 1),
+    }
+    ordered = reports.sorted_report(reports.faculty_diagnosis_counts(in_range), "faculty", "diagnosis").collect()
+    assert [(r.faculty, r.diagnosis) for r in ordered] == [
+        ("Cardiology", "Arrhythmia"), ("Cardiology", "Hypertension"), ("Pediatrics", "Asthma"),
+        ("Pediatrics", "Flu"), ("Surgery", None), (None, "Flu"),
+    ]
