@@ -22,12 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LEXICON_WORDS = 50_000
-CACHED_WORDS = 200_000
+CACHED_WORDS = 300_000
 ROWS_AT_ONCE = 500
 
 # The split into words that byte-level vocabularies of this kind use. White space is spelled out, since
 # regex libraries disagree on a few control characters.
-SPACE = r"\t-\r \x85\xa0  -     　"
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPLIT = (
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+"
     rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
@@ -57,31 +57,49 @@ class Vocabulary:
         self.first = [0] * 256
         for letter, byte in letters.items():
             self.first[byte] = ids[letter]
-        self.merges = {}
+        self.ranks: dict[tuple[int, int], int] = {}
+        self.joined: list[int] = []
         for rank, pair in enumerate(file["model"]["merges"]):
             a, b = pair.split(" ") if isinstance(pair, str) else pair
-            self.merges[ids[a], ids[b]] = rank, ids[a + b]
+            self.ranks[ids[a], ids[b]] = rank
+            self.joined.append(ids[a + b])
 
     def merge(self, word: bytes) -> list[int]:
         """Token ids of one word: always join the pair with the lowest rank, leftmost first."""
+        if len(word) > 100:
+            return self.merge_long(word)
+        first, rank_of, joined = self.first, self.ranks.get, self.joined
+        never = len(joined)
+        ids = [first[b] for b in word]
+        ranks = [rank_of(pair, never) for pair in zip(ids, ids[1:])]
+        while ranks and (rank := min(ranks)) < never:
+            i = ranks.index(rank)
+            ids[i] = joined[rank]
+            del ids[i + 1], ranks[i]
+            if i:
+                ranks[i - 1] = rank_of((ids[i - 1], ids[i]), never)
+            if i < len(ranks):
+                ranks[i] = rank_of((ids[i], ids[i + 1]), never)
+        return ids
+
+    def merge_long(self, word: bytes) -> list[int]:
+        """The same for words of any length, in n log n steps: pairs wait in a queue by rank."""
         ids: list[int | None] = [self.first[b] for b in word]
         after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
-        queue = [(*self.merges[p], i, p) for i, p in enumerate(zip(ids, ids[1:])) if p in self.merges]
-        queue = [(rank, i, pair, joined) for rank, joined, i, pair in queue]
+        queue = [(self.ranks[p], i, p) for i, p in enumerate(zip(ids, ids[1:])) if p in self.ranks]
         heapq.heapify(queue)
         while queue:
-            _, i, pair, joined = heapq.heappop(queue)
+            rank, i, pair = heapq.heappop(queue)
             j = after[i]
             if j >= len(ids) or (ids[i], ids[j]) != pair:
                 continue
-            ids[i], ids[j], after[i] = joined, None, after[j]
+            ids[i], ids[j], after[i] = self.joined[rank], None, after[j]
             if after[j] < len(ids):
                 before[after[j]] = i
             for left in (before[i], i):
                 right = after[left] if left >= 0 else len(ids)
-                if right < len(ids) and (pair := (ids[left], ids[right])) in self.merges:
-                    rank, joined = self.merges[pair]
-                    heapq.heappush(queue, (rank, left, pair, joined))
+                if right < len(ids) and (pair := (ids[left], ids[right])) in self.ranks:
+                    heapq.heappush(queue, (self.ranks[pair], left, pair))
         return [i for i in ids if i is not None]
 
 
@@ -130,8 +148,8 @@ def compile_lexicon(entries: dict[bytes, list[int]]) -> bytes:
     offsets = np.cumsum([0, *(len(entries[w]) for w in ordered)])
     ids = [i for w in ordered for i in entries[w]]
     finals = [int(s[0]) for s in states]
-    parts = [np.array(x, dtype="<i4") for x in (first, targets, skipped, finals, offsets, ids)]
-    head = np.array([root, len(labels), *map(len, parts)], dtype="<i4")
+    parts = [np.array(x, dtype="int32") for x in (first, targets, skipped, finals, offsets, ids)]
+    head = np.array([root, len(labels), *map(len, parts)], dtype="int32")
     return head.tobytes() + b"".join(p.tobytes() for p in parts) + bytes(labels)
 
 
@@ -143,26 +161,24 @@ class Lexicon:
             file.write(compiled)
             file.flush()
             self.memory = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
-        head = np.frombuffer(self.memory, dtype="<i4", count=8)
-        self.root, at, parts = int(head[0]), 32, []
+        view = memoryview(self.memory)
+        head = view[:32].cast("i")
+        self.root, at, parts = head[0], 32, []
         for length in head[2:]:
-            parts.append(np.frombuffer(self.memory, dtype="<i4", count=length, offset=at))
-            at += 4 * int(length)
+            parts.append(view[at : at + 4 * length].cast("i"))
+            at += 4 * length
         self.first, self.targets, self.skipped, self.finals, self.offsets, self.ids = parts
         self.labels = at
 
     def find(self, word: bytes) -> list[int] | None:
         """The token ids of a word, or None if the lexicon does not hold it."""
-        state, number = self.root, 0
+        state, number, labels, first, search = self.root, 0, self.labels, self.first, self.memory.find
         for i in range(len(word)):
-            arc = self.memory.find(
-                word[i : i + 1], self.labels + int(self.first[state]), self.labels + int(self.first[state + 1])
-            )
+            arc = search(word[i : i + 1], labels + first[state], labels + first[state + 1]) - labels
             if arc < 0:
                 return None
-            arc -= self.labels
-            number += int(self.skipped[arc])
-            state = int(self.targets[arc])
+            number += self.skipped[arc]
+            state = self.targets[arc]
         if not self.finals[state]:
             return None
         return self.ids[self.offsets[number] : self.offsets[number + 1]].tolist()
@@ -220,10 +236,11 @@ def encode_documents(documents: DataFrame, tokenizer: str, words: list[str]) ->
     """
     vocabulary = Vocabulary(tokenizer)
     compiled = compile_lexicon({w.encode(): vocabulary.merge(w.encode()) for w in words})
-    shared = documents.sparkSession.sparkContext.broadcast((vocabulary, compiled))
+    shared = documents.sparkSession.sparkContext.broadcast((tokenizer, compiled))
 
     def encode(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder(*shared.value)
+        tokenizer, compiled = shared.value
+        encoder = Encoder(Vocabulary(tokenizer), compiled)
         for batch in batches:
             for at in range(0, len(batch), ROWS_AT_ONCE):
                 rows = batch.iloc[at : at + ROWS_AT_ONCE]
