@@ -36,14 +36,16 @@ def connected_components(links: DataFrame) -> DataFrame:
         while moved:
             jump += 1
             above = parents.select(F.col("a").alias("root"), F.col("root").alias("next"))
-            nearer = parents.join(above, "root").select("a", F.col("next").alias("root"), (F.col("next") != F.col("root")).alias("moved"))
+            moves = (F.col("next") != F.col("root")).alias("moved")
+            nearer = parents.join(above, "root").select("a", F.col("next").alias("root"), moves)
             nearer = written(nearer, f"{folder}/parents-{turn}-{jump}")
             moved = not nearer.where("moved").isEmpty()
             parents = nearer.select("a", "root")
         if labels is None:
             labels = parents.select(F.col("a").alias("node"), "root")
         else:
-            merged = labels.join(parents.withColumnsRenamed({"a": "root", "root": "next"}), "root", "left")
+            above = parents.select(F.col("root").alias("next"), F.col("a").alias("root"))
+            merged = labels.join(above, "root", "left")
             labels = written(merged.select("node", F.coalesce("next", "root").alias("root")), f"{folder}/labels-{turn}")
         near = edges.join(parents, "a").select(F.col("root").alias("from"), F.col("b").alias("a"))
         far = near.join(parents, "a").select(F.col("from").alias("a"), F.col("root").alias("b"))

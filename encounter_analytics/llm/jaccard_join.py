@@ -1,16 +1,16 @@
 """Exact Jaccard join of documents on word shingles, as a join in metric space.
 
 Jaccard distance is a metric. Documents are first brought together in regions, such that two
-linked documents always share one. In every region pivots are chosen, and all documents measure
-their exact distance to them. A region that still holds documents that are not connected falls
-into the Voronoi cells of its pivots. By the triangle inequality a link can cross the border
-between two cells only near that border, so documents within that window are copied into the
-other cell as well. Cells are joined like regions, with pivots of their own, until no two
-documents are left that could be linked, are not connected, and have not been compared.
+linked documents always share one. Every region has a pivot, its most central document, and all
+others measure their exact distance to it. That alone connects most regions. Where unconnected
+documents remain, the region is cut into rings around its pivot, each as wide as the link
+distance. By the triangle inequality, linked documents lie in one ring or in neighbouring ones, so
+each document is also copied into the next ring. Rings are then joined exactly, in blocks of a
+bounded size.
 
 The first regions use the pigeonhole principle, since unrelated documents are all at distance 1
-from any pivot and no border would ever separate them. Two linked sets of a given size differ in
-at most t shingles. If all shingles are dealt into t + 2 classes by a hash, at least two classes
+from any pivot and no ring would ever separate them. Two linked sets of a given size differ in at
+most t shingles. If all shingles are dealt into t + 2 classes by a hash, at least two classes
 hold exactly the same shingles in both sets. Unrelated documents therefore hardly ever meet, even
 if they share a long passage.
 
@@ -34,8 +34,9 @@ from .components import connected_components, written
 
 WORDS = 3
 PERCENT = 90
-# Regions up to this size compare their unconnected documents directly.
-SMALL_REGION = 64
+# Rings are joined in pairs of blocks of about this many documents.
+BLOCK = 1_000
+TOKENS_AT_ONCE = 4_096
 
 U = np.uint64
 
@@ -134,53 +135,81 @@ def measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return sized.select("a", "b", "shared", (F.col("sizes") - F.col("shared")).alias("total"))
 
 
-def next_pairs(members: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
-    """The comparisons of one turn: (region, point, pivot), and further pairs (a, b).
+def central_pivots(members: DataFrame) -> DataFrame:
+    """``region``, ``point`` and ``pivot`` for every point but the pivot itself.
 
-    First, the pivot of a region is its most central point: the one that meets most others over all
-    its regions. Most regions are connected after that. Later, small regions compare all points that
-    are not connected, and large ones take about as many pivots as the square root of their size.
+    The pivot is the point that meets most others over all its regions.
     """
-    sizes = members.groupBy("region").agg(F.count("*").alias("n"), F.min("point").alias("least"))
-    sized = members.join(sizes, "region")
-    if turn == 1:
-        met = sized.groupBy("point").agg(F.sum("n").alias("met"))
-        pivots = sized.join(met, "point").groupBy("region").agg(F.max_by("point", F.struct("met", "point")).alias("pivot"))
-        return members.join(pivots, "region").where("point != pivot").select("region", "point", "pivot"), None
-    large = sized.where(F.col("n") > SMALL_REGION)
-    drawn = F.pmod(F.xxhash64("region", "point"), F.ceil(F.sqrt("n"))) == 0
-    pivots = large.where(drawn | (F.col("point") == F.col("least"))).select("region", F.col("point").alias("pivot"))
-    small = sized.where(F.col("n") <= SMALL_REGION).select("region", "point", "root")
-    other = small.select("region", F.col("point").alias("other"), F.col("root").alias("other_root"))
-    pairs = small.join(other, "region").where("root < other_root").select(F.col("point").alias("a"), F.col("other").alias("b"))
-    return large.join(pivots, "region").where("point != pivot").select("region", "point", "pivot"), pairs
-
-
-def ordered(pairs: DataFrame, a: str, b: str) -> DataFrame:
-    return pairs.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-
-
-def cells(asked: DataFrame, distances: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Members of the next regions: ``region``, ``point`` and ``root``, its component so far.
-
-    A point goes to its nearest pivot's cell, and to every other whose distance is larger by at most
-    twice the link distance. Pivots have been compared with their whole region and are left out, as
-    are cells that are connected throughout.
-    """
-    pivots = asked.select("region", F.col("pivot").alias("point")).distinct()
-    away = (1 - F.col("shared") / F.col("total")).alias("away")
+    sized = members.join(members.groupBy("region").agg(F.count("*").alias("n")), "region")
+    met = sized.groupBy("point").agg(F.sum("n").alias("met"))
+    central = F.max_by("point", F.struct("met", "point")).alias("pivot")
+    pivots = sized.join(met, "point").groupBy("region").agg(central)
+    return members.join(pivots, "region").where("point != pivot")
+
+
+def rings(asked: DataFrame, distances: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """The rings that still hold unconnected points: ``region``, ``point``, ``root`` (its component)."""
     far = asked.withColumns({"a": F.least("point", "pivot"), "b": F.greatest("point", "pivot")})
-    far = far.join(distances, ["a", "b"]).select("region", "point", "pivot", away)
-    far = far.join(pivots, ["region", "point"], "left_anti")
-    nearest = far.groupBy("region", "point").agg(F.min("away").alias("nearest"))
-    # A little wider than needed, so that rounding never cuts a window short.
-    window = 2 * (100 - percent) / 100 + 1e-9
-    inside = far.join(nearest, ["region", "point"]).where(F.col("away") <= F.col("nearest") + window)
-    placed = inside.select(F.xxhash64("region", "pivot").alias("region"), "point")
+    # A little wider than needed, so that rounding never separates a link.
+    width = (100 - percent) / 100 + 1e-9
+    ring = F.floor((1 - F.col("shared") / F.col("total")) / width)
+    placed = far.join(distances, ["a", "b"]).select("region", "point", F.explode(F.array(ring, ring + 1)).alias("ring"))
+    placed = placed.select(F.xxhash64("region", "ring").alias("region"), "point")
     known = placed.join(roots.withColumnRenamed("node", "point"), "point", "left")
     known = known.select("region", "point", F.coalesce("root", "point").alias("root"))
-    open_cells = known.groupBy("region").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    return known.join(open_cells.select("region"), "region", "left_semi")
+    unjoined = known.groupBy("region").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
+    return known.join(unjoined.where("low < high").select("region", "n"), "region")
+
+
+def new_links(percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Finds links between components inside one pair of blocks; links that add nothing are left out."""
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        points, sizes = rows["point"].to_numpy(), rows["shingles"].map(len).to_numpy()
+        if rows["root"].nunique() < 2:
+            return pd.DataFrame({"a": [], "b": []})
+        tokens, inverse, counts = np.unique(np.concatenate(rows["shingles"].to_numpy()), return_inverse=True, return_counts=True)
+        owner, common = np.repeat(np.arange(len(rows)), sizes), counts[inverse] > 1
+        column = (np.cumsum(counts > 1) - 1)[inverse[common]]
+        owner = owner[common]
+        shared = np.zeros((len(rows), len(rows)), dtype="float32")
+        order = np.argsort(column, kind="stable")
+        owner, column = owner[order], column[order]
+        for low in range(0, int(column[-1]) + 1 if len(column) else 0, TOKENS_AT_ONCE):
+            first, last = np.searchsorted(column, (low, low + TOKENS_AT_ONCE))
+            held = np.zeros((len(rows), TOKENS_AT_ONCE), dtype="float32")
+            held[owner[first:last], column[first:last] - low] = 1
+            shared += held @ held.T
+        total = sizes[:, None] + sizes[None, :] - shared
+        parent = {r: r for r in rows["root"]}
+
+        def top(x: int) -> int:
+            while parent[x] != x:
+                parent[x] = x = parent[parent[x]]
+            return x
+
+        found, of = [], rows["root"].to_numpy()
+        linked = np.triu(100 * shared.astype(float) >= percent * total, 1) & (of[:, None] != of[None, :])
+        for i, j in np.argwhere(linked):
+            a, b = top(of[i]), top(of[j])
+            if a != b:
+                parent[a] = b
+                found.append((points[i], points[j]))
+        return pd.DataFrame(found, columns=["a", "b"])
+
+    return compare
+
+
+def join_rings(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between points of one ring that are in different components so far.
+
+    Each ring is dealt into blocks, and every two blocks meet in one group of bounded size.
+    """
+    parts = F.ceil(F.col("n") / BLOCK).cast("int")
+    dealt = members.withColumn("parts", parts).withColumn("own", F.pmod(F.xxhash64("point"), "parts").cast("int"))
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    met = met.select("region", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "point", "root")
+    return met.join(sets, "point").groupBy("region", "i", "j").applyInPandas(new_links(percent), "a long, b long")
 
 
 def near_duplicates(documents: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -202,30 +231,25 @@ def near_duplicates(documents: DataFrame, words: int = WORDS, percent: int = PER
     placed = full.select("point", F.explode("regions").alias("region"))
     crowded = placed.groupBy("region").agg(F.min("point").alias("least"), F.max("point").alias("most"))
     members = placed.join(crowded.where("least < most").select("region"), "region").distinct()
-    members = written(members, f"{folder}/members-0")
+    members = written(members, f"{folder}/members")
 
     firsts = full.groupBy("point").agg(F.min("doc_id").alias("doc_id"))
     needed = firsts.join(members.select("point").distinct(), "point", "left_semi")
     kept = texts.join(needed, "doc_id").select("point", "text").dropDuplicates(["point"])
     sets = written(kept.mapInPandas(shingle_sets(words), "point long, shingles array<long>"), f"{folder}/sets")
 
-    links, roots, turn = None, None, 0
-    while not members.isEmpty():
-        turn += 1
-        asked, more = next_pairs(members, turn)
-        asked = written(asked, f"{folder}/asked-{turn}")
-        pairs = ordered(asked, "point", "pivot")
-        pairs = pairs.union(ordered(more, "a", "b")) if more is not None else pairs
-        distances = written(measured(pairs.distinct(), sets), f"{folder}/distances-{turn}")
-        near = distances.where(100 * F.col("shared") >= percent * F.col("total")).select("a", "b")
-        links = near if links is None else links.union(near)
-        roots = connected_components(links)
-        members = written(cells(asked, distances, roots, percent), f"{folder}/members-{turn}")
+    asked = written(central_pivots(members), f"{folder}/asked")
+    pairs = asked.select(F.least("point", "pivot").alias("a"), F.greatest("point", "pivot").alias("b")).distinct()
+    distances = written(measured(pairs, sets), f"{folder}/distances")
+    links = distances.where(100 * F.col("shared") >= percent * F.col("total")).select("a", "b")
+    roots = connected_components(links)
+    open_rings = written(rings(asked, distances, roots, percent), f"{folder}/rings")
+    more = written(join_rings(open_rings, sets, percent), f"{folder}/links")
+    roots = connected_components(links.union(more))
 
     result = full.select("doc_id", "n_shingles", "point")
-    if roots is not None:
-        result = result.join(roots.withColumnRenamed("node", "point"), "point", "left")
-        result = result.withColumn("point", F.coalesce("root", "point"))
+    result = result.join(roots.withColumnRenamed("node", "point"), "point", "left")
+    result = result.withColumn("point", F.coalesce("root", "point"))
     smallest = result.groupBy("point").agg(F.min("doc_id").alias("component_id"))
     grouped = result.join(smallest, "point").select("doc_id", "n_shingles", "component_id")
     alone = profiles.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
