@@ -3,7 +3,7 @@
 Jaccard distance is a metric. Documents are first brought together in regions, such that two
 linked documents always share one. Every region has a pivot, its most central document, and all
 others measure their exact distance to it. That alone connects most regions. Where unconnected
-documents remain, the region is cut into rings around its pivot, each as wide as the link
+documents remain, the regions of that pivot are cut into rings around it, each as wide as the link
 distance. By the triangle inequality, linked documents lie in one ring or in neighbouring ones, so
 each document is also copied into the next ring. Rings are then joined exactly, in blocks of a
 bounded size.
@@ -148,13 +148,17 @@ def central_pivots(members: DataFrame) -> DataFrame:
 
 
 def rings(asked: DataFrame, distances: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """The rings that still hold unconnected points: ``region``, ``point``, ``root`` (its component)."""
-    far = asked.withColumns({"a": F.least("point", "pivot"), "b": F.greatest("point", "pivot")})
+    """The rings that still hold unconnected points: ``region``, ``point``, ``root`` (its component).
+
+    Regions with one pivot are pooled first, as they mostly hold the same points.
+    """
+    far = asked.select("point", "pivot").distinct()
+    far = far.withColumns({"a": F.least("point", "pivot"), "b": F.greatest("point", "pivot")})
     # A little wider than needed, so that rounding never separates a link.
     width = (100 - percent) / 100 + 1e-9
     ring = F.floor((1 - F.col("shared") / F.col("total")) / width)
-    placed = far.join(distances, ["a", "b"]).select("region", "point", F.explode(F.array(ring, ring + 1)).alias("ring"))
-    placed = placed.select(F.xxhash64("region", "ring").alias("region"), "point")
+    placed = far.join(distances, ["a", "b"]).select("pivot", "point", F.explode(F.array(ring, ring + 1)).alias("ring"))
+    placed = placed.select(F.xxhash64("pivot", "ring").alias("region"), "point")
     known = placed.join(roots.withColumnRenamed("node", "point"), "point", "left")
     known = known.select("region", "point", F.coalesce("root", "point").alias("root"))
     unjoined = known.groupBy("region").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
