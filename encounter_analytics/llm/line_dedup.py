@@ -22,7 +22,11 @@ from .components import connected_components, written
 from .words import WORD, let
 
 SIMILAR_PERCENT = 80
-SIGNATURE = 4
+# Bands are the first few values of a signature. Candidates that agree in one value of the whole signature
+# only share a phrase; similar lines agree in more.
+SIGNATURE = 8
+BANDS = 4
+MIN_AGREED = 2
 # Shingles for signatures: 20 characters from the start of a word, so that common phrases rarely make a
 # candidate. Lines too short for that use 8 characters, and lines of under 8 characters only match when equal.
 LONG_LINE = 40
@@ -50,9 +54,11 @@ def lines_of(documents: DataFrame) -> DataFrame:
 
 
 def similar_lines(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of line keys whose lines are similar enough; ``texts`` has key and line."""
-    left = pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("line_a")), "a")
-    both = left.join(texts.select(F.col("key").alias("b"), F.col("line").alias("line_b")), "b")
+    """The pairs (a, b) of line keys whose lines are similar enough; ``texts`` has key, line and signature."""
+    left = pairs.join(texts.withColumnsRenamed({"key": "a", "line": "line_a", "signature": "signature_a"}), "a")
+    both = left.join(texts.withColumnsRenamed({"key": "b", "line": "line_b", "signature": "signature_b"}), "b")
+    least = F.least(F.lit(MIN_AGREED), F.size("signature_a"), F.size("signature_b"))
+    both = both.where(F.size(F.array_intersect("signature_a", "signature_b")) >= least)
 
     def close(sets: Column) -> Column:
         sizes = F.size(sets["a"]) + F.size(sets["b"])
@@ -70,7 +76,7 @@ def repeated_lines(documents: DataFrame, percent: int = SIMILAR_PERCENT) -> Data
     """
     folder = new_run_dir(documents.sparkSession, "line-dedup")
     lines = lines_of(documents)
-    keyed = lines.select("doc_id", "line_no", F.xxhash64("line").alias("key"), signature(F.col("line")).alias("bands"))
+    keyed = lines.select("doc_id", "line_no", F.xxhash64("line").alias("key"), F.slice(signature(F.col("line")), 1, BANDS).alias("bands"))
     keyed = written(keyed, f"{folder}/lines")
 
     bands = keyed.select("key", F.explode("bands").alias("band"))
@@ -80,7 +86,8 @@ def repeated_lines(documents: DataFrame, percent: int = SIMILAR_PERCENT) -> Data
     pairs = written(pairs.distinct(), f"{folder}/pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     texts = lines.select(F.xxhash64("line").alias("key"), "line").join(wanted, "key", "left_semi").dropDuplicates(["key"])
-    links = similar_lines(written(texts, f"{folder}/texts"), pairs, percent)
+    texts = written(texts.withColumn("signature", signature(F.col("line"))), f"{folder}/texts")
+    links = similar_lines(texts, pairs, percent)
     roots = connected_components(written(links, f"{folder}/links"))
 
     place = F.struct("doc_id", "line_no")
