@@ -38,6 +38,8 @@ PERCENT = 90
 BLOCK = 1_000
 TOKENS_AT_ONCE = 4_096
 
+SETS = "point long, shingles array<long>, classes array<int>"
+
 U = np.uint64
 
 
@@ -117,11 +119,14 @@ def profile(words: int, percent: int) -> Callable[[Iterable[pd.DataFrame]], Iter
     return rows
 
 
-def shingle_sets(words: int) -> Callable[[Iterable[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def shingle_sets(words: int, percent: int) -> Callable[[Iterable[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """The shingle set of every point, and the first sizes of its size classes."""
+
     def rows(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingles(text, words).view("int64") for text in batch["text"]]
-            yield pd.DataFrame({"point": batch["point"], "shingles": sets})
+            classes = [[low for low, _ in size_classes(len(s), percent)] for s in sets]
+            yield pd.DataFrame({"point": batch["point"], "shingles": sets, "classes": classes})
 
     return rows
 
@@ -147,10 +152,11 @@ def central_pivots(members: DataFrame) -> DataFrame:
     return members.join(pivots, "region").where("point != pivot")
 
 
-def rings(asked: DataFrame, distances: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+def rings(asked: DataFrame, distances: DataFrame, classes: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """The rings that still hold unconnected points: ``region``, ``point``, ``root`` (its component).
 
-    Regions with one pivot are pooled first, as they mostly hold the same points.
+    Regions with one pivot are pooled first, as they mostly hold the same points. Sets of too different
+    sizes cannot be linked, so each size class has rings of its own.
     """
     far = asked.select("point", "pivot").distinct()
     far = far.withColumns({"a": F.least("point", "pivot"), "b": F.greatest("point", "pivot")})
@@ -158,7 +164,8 @@ def rings(asked: DataFrame, distances: DataFrame, roots: DataFrame, percent: int
     width = (100 - percent) / 100 + 1e-9
     ring = F.floor((1 - F.col("shared") / F.col("total")) / width)
     placed = far.join(distances, ["a", "b"]).select("pivot", "point", F.explode(F.array(ring, ring + 1)).alias("ring"))
-    placed = placed.select(F.xxhash64("pivot", "ring").alias("region"), "point")
+    placed = placed.join(classes, "point").withColumn("class", F.explode("classes"))
+    placed = placed.select(F.xxhash64("pivot", "ring", "class").alias("region"), "point")
     known = placed.join(roots.withColumnRenamed("node", "point"), "point", "left")
     known = known.select("region", "point", F.coalesce("root", "point").alias("root"))
     unjoined = known.groupBy("region").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
@@ -240,14 +247,15 @@ def near_duplicates(documents: DataFrame, words: int = WORDS, percent: int = PER
     firsts = full.groupBy("point").agg(F.min("doc_id").alias("doc_id"))
     needed = firsts.join(members.select("point").distinct(), "point", "left_semi")
     kept = texts.join(needed, "doc_id").select("point", "text").dropDuplicates(["point"])
-    sets = written(kept.mapInPandas(shingle_sets(words), "point long, shingles array<long>"), f"{folder}/sets")
+    sets = written(kept.mapInPandas(shingle_sets(words, percent), SETS), f"{folder}/sets")
+    classes, sets = sets.select("point", "classes"), sets.select("point", "shingles")
 
     asked = written(central_pivots(members), f"{folder}/asked")
     pairs = asked.select(F.least("point", "pivot").alias("a"), F.greatest("point", "pivot").alias("b")).distinct()
     distances = written(measured(pairs, sets), f"{folder}/distances")
     links = distances.where(100 * F.col("shared") >= percent * F.col("total")).select("a", "b")
     roots = connected_components(links)
-    open_rings = written(rings(asked, distances, roots, percent), f"{folder}/rings")
+    open_rings = written(rings(asked, distances, classes, roots, percent), f"{folder}/rings")
     more = written(join_rings(open_rings, sets, percent), f"{folder}/links")
     roots = connected_components(links.union(more))
 
