@@ -34,11 +34,13 @@ from .components import connected_components, written
 
 WORDS = 3
 PERCENT = 90
-# Rings are joined in pairs of blocks of about this many documents.
+# Rings of up to this many documents compare them pair by pair.
+SMALL_RING = 64
+# Larger ones are joined in pairs of blocks of about this many documents.
 BLOCK = 1_000
 TOKENS_AT_ONCE = 4_096
 
-SETS = "point long, shingles array<long>, classes array<int>"
+SETS = "point long, shingles array<long>, size int"
 
 U = np.uint64
 
@@ -119,14 +121,13 @@ def profile(words: int, percent: int) -> Callable[[Iterable[pd.DataFrame]], Iter
     return rows
 
 
-def shingle_sets(words: int, percent: int) -> Callable[[Iterable[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """The shingle set of every point, and the first sizes of its size classes."""
+def shingle_sets(words: int) -> Callable[[Iterable[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """The shingle set of every point, and its size."""
 
     def rows(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingles(text, words).view("int64") for text in batch["text"]]
-            classes = [[low for low, _ in size_classes(len(s), percent)] for s in sets]
-            yield pd.DataFrame({"point": batch["point"], "shingles": sets, "classes": classes})
+            yield pd.DataFrame({"point": batch["point"], "shingles": sets, "size": [len(s) for s in sets]})
 
     return rows
 
@@ -152,11 +153,10 @@ def central_pivots(members: DataFrame) -> DataFrame:
     return members.join(pivots, "region").where("point != pivot")
 
 
-def rings(asked: DataFrame, distances: DataFrame, classes: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """The rings that still hold unconnected points: ``region``, ``point``, ``root`` (its component).
+def rings(asked: DataFrame, distances: DataFrame, sizes: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """The rings that still hold unconnected points: ``region``, ``point``, ``size``, ``root`` (its component).
 
-    Regions with one pivot are pooled first, as they mostly hold the same points. Sets of too different
-    sizes cannot be linked, so each size class has rings of its own.
+    Regions with one pivot are pooled first, as they mostly hold the same points.
     """
     far = asked.select("point", "pivot").distinct()
     far = far.withColumns({"a": F.least("point", "pivot"), "b": F.greatest("point", "pivot")})
@@ -164,10 +164,9 @@ def rings(asked: DataFrame, distances: DataFrame, classes: DataFrame, roots: Dat
     width = (100 - percent) / 100 + 1e-9
     ring = F.floor((1 - F.col("shared") / F.col("total")) / width)
     placed = far.join(distances, ["a", "b"]).select("pivot", "point", F.explode(F.array(ring, ring + 1)).alias("ring"))
-    placed = placed.join(classes, "point").withColumn("class", F.explode("classes"))
-    placed = placed.select(F.xxhash64("pivot", "ring", "class").alias("region"), "point")
+    placed = placed.select(F.xxhash64("pivot", "ring").alias("region"), "point").join(sizes, "point")
     known = placed.join(roots.withColumnRenamed("node", "point"), "point", "left")
-    known = known.select("region", "point", F.coalesce("root", "point").alias("root"))
+    known = known.select("region", "point", "size", F.coalesce("root", "point").alias("root"))
     unjoined = known.groupBy("region").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
     return known.join(unjoined.where("low < high").select("region", "n"), "region")
 
@@ -211,13 +210,22 @@ def new_links(percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     return compare
 
 
+def small_ring_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs (a, b) of small rings that are not connected and whose sizes allow a link."""
+    small = members.where(F.col("n") <= SMALL_RING).select("region", "point", "size", "root")
+    other = small.toDF("region", "point_b", "size_b", "root_b")
+    near = 100 * F.least("size", "size_b") >= percent * F.greatest("size", "size_b")
+    pairs = small.join(other, "region").where((F.col("root") < F.col("root_b")) & near)
+    return pairs.select(F.least("point", "point_b").alias("a"), F.greatest("point", "point_b").alias("b")).distinct()
+
+
 def join_rings(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between points of one ring that are in different components so far.
+    """Links (a, b) between points of one large ring that are in different components so far.
 
     Each ring is dealt into blocks, and every two blocks meet in one group of bounded size.
     """
     parts = F.ceil(F.col("n") / BLOCK).cast("int")
-    dealt = members.withColumn("parts", parts).withColumn("own", F.pmod(F.xxhash64("point"), "parts").cast("int"))
+    dealt = members.where(F.col("n") > SMALL_RING).withColumn("parts", parts).withColumn("own", F.pmod(F.xxhash64("point"), "parts").cast("int"))
     met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     met = met.select("region", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "point", "root")
     return met.join(sets, "point").groupBy("region", "i", "j").applyInPandas(new_links(percent), "a long, b long")
@@ -247,16 +255,18 @@ def near_duplicates(documents: DataFrame, words: int = WORDS, percent: int = PER
     firsts = full.groupBy("point").agg(F.min("doc_id").alias("doc_id"))
     needed = firsts.join(members.select("point").distinct(), "point", "left_semi")
     kept = texts.join(needed, "doc_id").select("point", "text").dropDuplicates(["point"])
-    sets = written(kept.mapInPandas(shingle_sets(words, percent), SETS), f"{folder}/sets")
-    classes, sets = sets.select("point", "classes"), sets.select("point", "shingles")
+    sets = written(kept.mapInPandas(shingle_sets(words), SETS), f"{folder}/sets")
+    sizes, sets = sets.select("point", "size"), sets.select("point", "shingles")
 
     asked = written(central_pivots(members), f"{folder}/asked")
     pairs = asked.select(F.least("point", "pivot").alias("a"), F.greatest("point", "pivot").alias("b")).distinct()
     distances = written(measured(pairs, sets), f"{folder}/distances")
     links = distances.where(100 * F.col("shared") >= percent * F.col("total")).select("a", "b")
     roots = connected_components(links)
-    open_rings = written(rings(asked, distances, classes, roots, percent), f"{folder}/rings")
-    more = written(join_rings(open_rings, sets, percent), f"{folder}/links")
+    open_rings = written(rings(asked, distances, sizes, roots, percent), f"{folder}/rings")
+    few = measured(small_ring_pairs(open_rings, percent).join(distances, ["a", "b"], "left_anti"), sets)
+    few = few.where(100 * F.col("shared") >= percent * F.col("total")).select("a", "b")
+    more = written(join_rings(open_rings, sets, percent).union(few), f"{folder}/links")
     roots = connected_components(links.union(more))
 
     result = full.select("doc_id", "n_shingles", "point")
