@@ -5,10 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Whitespace characters allowed around JSON values: space, tab, line feed, carriage return.
-_JSON_WHITESPACE = " \t\n\r"
-
-
 def person_name(json_text: Column) -> Column:
     """Text of the first entry of a JSON array of names; NULL for a plain string."""
     return F.get_json_object(json_text, "$[0].text")
@@ -17,9 +13,11 @@ def person_name(json_text: Column) -> Column:
 def is_json_object(body: Column) -> Column:
     """True when the text is exactly one JSON object (and not an array, scalar or fragment).
 
-    ``json_object_keys`` is NULL for anything but a well-formed object; the
-    trailing-brace test (after trimming JSON whitespace) rejects text that
-    continues after the object closes.
+    ``json_object_keys`` is NULL for arrays and scalars. The text must also be one
+    element of an array that ends right after it, which rejects text after the
+    object; single quotes and raw control characters are not JSON.
     """
-    closes = F.endswith(F.rtrim(body, F.lit(_JSON_WHITESPACE)), F.lit("}"))
-    return F.coalesce(F.json_object_keys(body).isNotNull() & closes, F.lit(False))
+    elements = F.from_json(
+        F.concat(F.lit("["), body, F.lit(",0]")), "array<string>", {"allowSingleQuotes": "false"}
+    )
+    return F.coalesce(F.json_object_keys(body).isNotNull() & (F.size(elements) == 2), F.lit(False))

@@ -203,26 +203,21 @@ def service_gender_counts(visits: DataFrame, keep_empty: bool = True) -> DataFra
 def service_gender_pivot(visits: DataFrame, genders: list[str] | None = None, keep_empty: bool = True) -> DataFrame:
     """Service x gender counts: one row per service, one zero-filled column per gender.
 
-    Columns are the given ``genders`` or else the observed genders in code-point
-    order (found with one small distinct query, as a pivot does). Column names
-    are the gender values exactly, so values differing only in case get
-    separate columns; each is computed inside one aggregation, never looked up
-    by name afterwards.
+    Columns are the given ``genders`` or else all observed ones. They are named
+    ``gender_<value>``; where names differ only in case, later ones get a number,
+    so that the result can be written to any table.
     """
-    long = service_gender_counts(visits, keep_empty)
-    if genders is None:
-        # Like Spark's own pivot, refuse (rather than truncate) more values than
-        # spark.sql.pivotMaxValues; at most that many plus one reach the driver.
-        limit = int(visits.sparkSession.conf.get("spark.sql.pivotMaxValues", "10000"))
-        found = [r[0] for r in long.select("gender").distinct().limit(limit + 1).collect()]
-        if len(found) > limit:
-            raise ValueError(f"more than {limit} distinct genders; pass the gender list explicitly")
-        genders = sorted(found)
-    cells = [
-        F.coalesce(F.sum(F.when(F.col("gender") == F.lit(g), F.col("total"))), F.lit(0)).cast("long").alias(g)
-        for g in genders
-    ]
-    return long.groupBy("service").agg(*cells) if cells else long.select("service").distinct()
+    pivoted = service_gender_counts(visits, keep_empty).groupBy("service").pivot("gender", genders).sum("total")
+    names: list[str] = []
+    taken: set[str] = set()
+    for value in pivoted.columns[1:]:
+        name, number = f"gender_{value}", 1
+        while name.lower() in taken:
+            number += 1
+            name = f"gender_{value}_{number}"
+        taken.add(name.lower())
+        names.append(name)
+    return pivoted.toDF("service", *names).fillna(0, names) if names else pivoted
 
 
 def top_services_per_room(visits: DataFrame, n: int = 3) -> DataFrame:

@@ -131,3 +131,11 @@ def test_utc_date_ignores_session_time_zone(spark):
         assert df.select(utc_date(F.col("t")).alias("d")).first().d == dt.date(2024, 1, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_json_object_rejects_near_misses(spark):
+    # Broken lines made up for the test.
+    bodies = ['{"a":1}{"b":2}', '{"a":1}}', "{'a':1}", '{"a":"x\ty"}', ' {"a":1}\n', "[]", "null", "", None]
+    df = spark.createDataFrame(list(enumerate(bodies)), "n int, b string")
+    got = [r.ok for r in df.select("n", is_json_object(F.col("b")).alias("ok")).orderBy("n").collect()]
+    assert got == [False, False, False, False, True, False, False, False, False]

@@ -92,18 +92,20 @@ def test_services(in_range):
 def test_gender_pivot(in_range):
     pivot = reports.service_gender_pivot(in_range)
     # v8 ('other') lists no services, so it gives no column.
-    assert pivot.columns == ["service", "female", "male"]
+    assert pivot.columns == ["service", "gender_female", "gender_male"]
     assert rows(pivot) == [("", 1, 0), ("Blood test", 0, 2), ("ECG", 2, 1), ("X-ray", 0, 1)]
     fixed = reports.service_gender_pivot(in_range, genders=["female", "male"], keep_empty=False)
     assert rows(fixed) == [("Blood test", 0, 2), ("ECG", 2, 1), ("X-ray", 0, 1)]
 
 
-def test_gender_pivot_keeps_case_variants_apart(spark):
+def test_gender_pivot_keeps_case_variants_apart(spark, scratch):
     df = spark.createDataFrame([("a", "male"), ("a", "Male"), ("b", "male")], "service string, gender string")
     visits = df.select(F.array("service").alias("services"), "gender")
     pivot = reports.service_gender_pivot(visits)
-    assert pivot.columns == ["service", "Male", "male"]
+    assert pivot.columns == ["service", "gender_Male", "gender_male_2"]
     assert rows(pivot) == [("a", 1, 1), ("b", 0, 1)]
+    pivot.write.parquet(f"{scratch}/pivot")
+    assert rows(spark.read.parquet(f"{scratch}/pivot")) == [("a", 1, 1), ("b", 0, 1)]
 
 
 def test_empty_range(visits):
