@@ -35,7 +35,7 @@ from .components import connected_components, written
 WORDS = 3
 PERCENT = 90
 # Rings of up to this many documents compare them pair by pair.
-SMALL_RING = 64
+SMALL_RING = 32
 # Larger ones are joined in pairs of blocks of about this many documents.
 BLOCK = 1_000
 TOKENS_AT_ONCE = 4_096
