@@ -7,8 +7,12 @@ similarity of all their character shingles. Union-find over the verified links g
 lines that say the same, and the first line of each group in the corpus stays.
 
 Signatures use the shingles that start a word, which is a sample that edits elsewhere do not
-shift. Everything runs as DataFrame operations. Equal lines are one line throughout, and in a
-crowded band every line is compared with two of its members, never with all.
+shift. Everything runs as DataFrame operations, and equal lines are one line throughout.
+
+A band that many lines share mostly stands for a common phrase. Its lines meet again by their
+rare shingles: with shingles ordered from rare to common, two similar lines always share one of
+the first few. Only lines that consist of common shingles almost entirely are left after that.
+They are compared in blocks of a bounded size, except where links already connect them.
 """
 
 from __future__ import annotations
@@ -27,6 +31,10 @@ SIMILAR_PERCENT = 80
 SIGNATURE = 8
 BANDS = 4
 MIN_AGREED = 2
+# Bands and shingles of up to this many lines compare them pair by pair.
+SMALL_GROUP = 32
+# Lines of common shingles are compared in pairs of blocks of about this many.
+BLOCK = 500
 # Shingles for signatures: 20 characters from the start of a word, so that common phrases rarely make a
 # candidate. Lines too short for that use 8 characters, and lines of under 8 characters only match when equal.
 LONG_LINE = 40
@@ -53,19 +61,89 @@ def lines_of(documents: DataFrame) -> DataFrame:
     return lines.where(F.col("line").rlike(WORD))
 
 
+def agree(a: Column, b: Column) -> Column:
+    """Whether two signatures have enough values in common for their lines to be compared."""
+    return F.size(F.array_intersect(a, b)) >= F.least(F.lit(MIN_AGREED), F.size(a), F.size(b))
+
+
+def close(shared: Column, sizes: Column, percent: int) -> Column:
+    """Whether two sets are similar, by the size of their intersection and the sum of their sizes."""
+    return 100 * shared >= percent * (sizes - shared)
+
+
 def similar_lines(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of line keys whose lines are similar enough; ``texts`` has key, line and signature."""
-    left = pairs.join(texts.withColumnsRenamed({"key": "a", "line": "line_a", "signature": "signature_a"}), "a")
-    both = left.join(texts.withColumnsRenamed({"key": "b", "line": "line_b", "signature": "signature_b"}), "b")
-    least = F.least(F.lit(MIN_AGREED), F.size("signature_a"), F.size("signature_b"))
-    both = both.where(F.size(F.array_intersect("signature_a", "signature_b")) >= least)
+    """The pairs (a, b) of line keys whose lines are similar enough; ``texts`` has key and line."""
+    texts = texts.select("key", "line")
+    left = pairs.join(texts.withColumnsRenamed({"key": "a", "line": "line_a"}), "a")
+    both = left.join(texts.withColumnsRenamed({"key": "b", "line": "line_b"}), "b")
 
-    def close(sets: Column) -> Column:
-        sizes = F.size(sets["a"]) + F.size(sets["b"])
-        return let(F.size(F.array_intersect(sets["a"], sets["b"])), lambda n: 100 * n >= percent * (sizes - n))
+    def similar(sets: Column) -> Column:
+        return close(F.size(F.array_intersect(sets["a"], sets["b"])), F.size(sets["a"]) + F.size(sets["b"]), percent)
 
     sets = F.struct(shingle_set(F.col("line_a")).alias("a"), shingle_set(F.col("line_b")).alias("b"))
-    return both.where(let(sets, close)).select("a", "b")
+    return both.where(let(sets, similar)).select("a", "b")
+
+
+def band_pairs(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) with agreeing signatures: all of a small band; in a crowded one, each line with two others."""
+    small = members.where(F.col("n") <= SMALL_GROUP).select("band", F.col("key").alias("a"), F.col("signature").alias("of_a"))
+    other = small.toDF("band", "b", "of_b")
+    pairs = small.join(other, "band").where((F.col("a") < F.col("b")) & agree(F.col("of_a"), F.col("of_b")))
+    crowded = members.where(F.col("n") > SMALL_GROUP)
+    met = crowded.select("key", "signature", F.explode(F.array("low", "high")).alias("other"))
+    met = met.where((F.col("key") != F.col("other")["key"]) & agree(F.col("signature"), F.col("other")["signature"]))
+    ends = F.least("key", "other.key").alias("a"), F.greatest("key", "other.key").alias("b")
+    return pairs.select("a", "b").union(met.select(*ends)).distinct()
+
+
+def ranked_shingles(texts: DataFrame, percent: int) -> DataFrame:
+    """``key``, ``size`` of the shingle set, ``rare`` and ``common`` shingles of every line, as hashes.
+
+    ``rare`` holds those among the first of the line, from rare to common, that few other lines have.
+    ``common`` is null for lines that can only be similar to another one by a rare shingle.
+    """
+    hashes = F.transform(shingle_set(F.col("line")), lambda s: F.xxhash64(s))
+    each = texts.select("key", F.explode(hashes).alias("shingle"))
+    counted = each.join(each.groupBy("shingle").agg(F.count("*").alias("n")), "shingle")
+    sets = counted.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("found"))
+    size = F.size("found")
+    first = F.slice("found", 1, size - F.ceil(size * percent / 100).cast("int") + 1)
+    rare = F.filter(first, lambda s: (s["n"] > 1) & (s["n"] <= SMALL_GROUP))["shingle"]
+    common = F.filter("found", lambda s: s["n"] > SMALL_GROUP)["shingle"]
+    ranked = sets.select("key", size.alias("size"), rare.alias("rare"), common.alias("common"))
+    return ranked.withColumn("common", F.when(100 * F.size("common") >= percent * F.col("size"), F.col("common")))
+
+
+def rare_pairs(ranked: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of lines that share a rare shingle and whose sizes allow a link."""
+    one = ranked.select(F.explode("rare").alias("shingle"), F.col("key").alias("a"), F.col("size").alias("size_a"))
+    pairs = one.join(one.toDF("shingle", "b", "size_b"), "shingle").where("a < b")
+    near = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
+    return pairs.where(near).select("a", "b").distinct()
+
+
+def common_links(crowded: DataFrame, ranked: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) by common shingles alone, between lines of one band that are not connected so far.
+
+    Each band is dealt into blocks, and every two blocks meet in one group of bounded size.
+    """
+    common = ranked.where("common is not null").select("key", "size", "common")
+    known = crowded.join(common.select("key"), "key").join(roots.withColumnRenamed("node", "key"), "key", "left")
+    known = known.select("band", "key", F.coalesce("root", "key").alias("root"))
+    bands = known.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
+    parts = F.ceil(F.col("n") / BLOCK).cast("int").alias("parts")
+    dealt = known.join(bands.where("low < high").select("band", parts), "band").join(common, "key")
+    dealt = dealt.withColumn("own", F.pmod(F.xxhash64("key"), "parts").cast("int"))
+    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    one = dealt.select("band", F.col("own").alias("i"), every.alias("j"), "key", "root", "size", "common")
+    two = dealt.select("band", every.alias("i"), F.col("own").alias("j"), "key", "root", "size", "common")
+    one, two = one.alias("one"), two.alias("two")
+    sizes = F.col("one.size") + F.col("two.size")
+    near = 100 * F.least("one.size", "two.size") >= percent * F.greatest("one.size", "two.size")
+    similar = close(F.size(F.array_intersect("one.common", "two.common")), sizes, percent)
+    same_group = F.expr("one.band = two.band and one.i = two.i and one.j = two.j")
+    met = one.join(two, same_group & (F.col("one.root") < F.col("two.root")) & near & similar)
+    return met.select(F.col("one.key").alias("a"), F.col("two.key").alias("b")).distinct()
 
 
 def repeated_lines(documents: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -76,19 +154,28 @@ def repeated_lines(documents: DataFrame, percent: int = SIMILAR_PERCENT) -> Data
     """
     folder = new_run_dir(documents.sparkSession, "line-dedup")
     lines = lines_of(documents)
-    keyed = lines.select("doc_id", "line_no", F.xxhash64("line").alias("key"), F.slice(signature(F.col("line")), 1, BANDS).alias("bands"))
+    keyed = lines.select("doc_id", "line_no", F.xxhash64("line").alias("key"), signature(F.col("line")).alias("signature"))
     keyed = written(keyed, f"{folder}/lines")
 
-    bands = keyed.select("key", F.explode("bands").alias("band"))
-    crowded = bands.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
-    met = bands.join(crowded, "band").select("key", F.explode(F.array("low", "high")).alias("other"))
-    pairs = met.where("key != other").select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b"))
-    pairs = written(pairs.distinct(), f"{folder}/pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    one = F.struct("key", "signature")
+    bands = keyed.select("key", "signature").distinct()
+    bands = bands.select("key", "signature", F.explode(F.slice("signature", 1, BANDS)).alias("band"))
+    shared = bands.groupBy("band").agg(F.count("*").alias("n"), F.min(one).alias("low"), F.max(one).alias("high")).where("n > 1")
+    members = written(bands.join(shared, "band"), f"{folder}/members")
+    pairs = written(band_pairs(members), f"{folder}/pairs")
+    crowded = members.where(F.col("n") > SMALL_GROUP).select("band", "key")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).union(crowded.select("key")).distinct()
     texts = lines.select(F.xxhash64("line").alias("key"), "line").join(wanted, "key", "left_semi").dropDuplicates(["key"])
-    texts = written(texts.withColumn("signature", signature(F.col("line"))), f"{folder}/texts")
-    links = similar_lines(texts, pairs, percent)
-    roots = connected_components(written(links, f"{folder}/links"))
+    texts = written(texts, f"{folder}/texts")
+
+    ranked = ranked_shingles(texts.join(crowded.select("key").distinct(), "key", "left_semi"), percent)
+    ranked = written(ranked, f"{folder}/ranked")
+    pairs = pairs.union(rare_pairs(ranked, percent)).distinct()
+    links = written(similar_lines(texts, pairs, percent), f"{folder}/links")
+    roots = connected_components(links)
+    more = written(common_links(crowded, ranked, roots, percent), f"{folder}/common-links")
+    if not more.isEmpty():
+        roots = connected_components(links.union(more))
 
     place = F.struct("doc_id", "line_no")
     firsts = keyed.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("n"))
