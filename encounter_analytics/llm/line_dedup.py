@@ -6,8 +6,8 @@ band is a single value, which favours recall), and candidates are verified by th
 similarity of all their character shingles. Union-find over the verified links gives groups of
 lines that say the same, and the first line of each group in the corpus stays.
 
-Signatures use the shingles that start a word, which is a sample that edits elsewhere do not
-shift. Everything runs as DataFrame operations, and equal lines are one line throughout.
+Signatures of long lines use the shingles that start a word, which is a sample that edits
+elsewhere do not shift; short lines use all shingles. Everything runs as DataFrame operations, and equal lines are one line throughout.
 
 A band that many lines share mostly stands for a common phrase. Its lines meet again by their
 rare shingles: with shingles ordered from rare to common, two similar lines always share one of
@@ -36,17 +36,24 @@ SMALL_GROUP = 32
 # Lines of common shingles are compared in pairs of blocks of about this many.
 BLOCK = 500
 # Shingles for signatures: 20 characters from the start of a word, so that common phrases rarely make a
-# candidate. Lines too short for that use 8 characters, and lines of under 8 characters only match when equal.
+# candidate. Short lines hold too few of those and use all their shingles of 8 characters; lines of under 8
+# characters only match when equal. Lines from LONG_LINE to SHORT_LINE characters have both kinds, as similar
+# lines may lie on either side: one of under 40 characters is never similar to one of over 50.
 LONG_LINE = 40
+SHORT_LINE = 50
 LONG_STARTS = r"(?s)(?<!\S)(?=(\S.{19}))"
-SHORT_STARTS = r"(?s)(?<!\S)(?=(\S.{7}))"
+SHORT_SHINGLES = r"(?s)(?=(.{8}))"
 
 
-def signature(line: Column) -> Column:
-    """The smallest distinct hashes of the line's shingles at word starts."""
-    long, short = (F.regexp_extract_all(line, F.lit(p), F.lit(1)) for p in (LONG_STARTS, SHORT_STARTS))
-    found = F.when(F.char_length(line) >= LONG_LINE, long).otherwise(short)
-    return F.slice(F.sort_array(F.array_distinct(F.transform(found, lambda s: F.xxhash64(s)))), 1, SIGNATURE)
+def signatures(line: Column) -> Column:
+    """The smallest distinct hashes of the line's shingles, one array for each kind of shingle."""
+
+    def smallest(pattern: str, used: Column) -> Column:
+        found = F.when(used, F.regexp_extract_all(line, F.lit(pattern), F.lit(1))).otherwise(F.array().cast("array<string>"))
+        return F.slice(F.sort_array(F.array_distinct(F.transform(found, lambda s: F.xxhash64(s)))), 1, SIGNATURE)
+
+    size = F.char_length(line)
+    return F.array(smallest(LONG_STARTS, size >= LONG_LINE), smallest(SHORT_SHINGLES, size <= SHORT_LINE))
 
 
 def shingle_set(line: Column) -> Column:
@@ -154,12 +161,12 @@ def repeated_lines(documents: DataFrame, percent: int = SIMILAR_PERCENT) -> Data
     """
     folder = new_run_dir(documents.sparkSession, "line-dedup")
     lines = lines_of(documents)
-    keyed = lines.select("doc_id", "line_no", F.xxhash64("line").alias("key"), signature(F.col("line")).alias("signature"))
+    keyed = lines.select("doc_id", "line_no", F.xxhash64("line").alias("key"), signatures(F.col("line")).alias("signatures"))
     keyed = written(keyed, f"{folder}/lines")
 
     one = F.struct("key", "signature")
-    bands = keyed.select("key", "signature").distinct()
-    bands = bands.select("key", "signature", F.explode(F.slice("signature", 1, BANDS)).alias("band"))
+    bands = F.flatten(F.transform("signatures", lambda s: F.slice(s, 1, BANDS)))
+    bands = keyed.select("key", "signatures").distinct().select("key", F.flatten("signatures").alias("signature"), F.explode(bands).alias("band"))
     shared = bands.groupBy("band").agg(F.count("*").alias("n"), F.min(one).alias("low"), F.max(one).alias("high")).where("n > 1")
     members = written(bands.join(shared, "band"), f"{folder}/members")
     pairs = written(band_pairs(members), f"{folder}/pairs")
