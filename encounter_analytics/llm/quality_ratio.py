@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from .words import WORD, double_array, let, plain_spaces, words_of
 
 BUCKETS = 1 << 16
-TRUSTED_DOCUMENTS = 20_000
 THRESHOLD = -0.1
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -67,25 +66,19 @@ def repeated_words(words: Column) -> Column:
     return let(windows, count).cast("long")
 
 
-def trusted_ids(labels: DataFrame, most: int = TRUSTED_DOCUMENTS) -> DataFrame:
-    """``doc_id`` of at most ``most`` documents labelled good and not toxic.
-
-    The choice follows a hash of the id, so it is spread evenly and repeats exactly.
-    """
+def trusted_ids(labels: DataFrame) -> DataFrame:
+    """``doc_id`` of all documents labelled good and not toxic."""
     good = (F.col("quality") == 1) & (F.coalesce(F.col("toxic"), F.lit(0)) == 0) & F.col("doc_id").isNotNull()
-    return labels.where(good).select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    return labels.where(good).select("doc_id").distinct()
 
 
 def bucket_log_ratios(documents: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> list[float]:
     """Log of trusted over raw probability for every bucket, from one pass over all documents.
 
-    ``trusted`` holds a bounded number of ids, which makes it safe to broadcast. The trusted
-    counts are smoothed towards the raw distribution, so a bucket that trusted text says
+    ``trusted`` holds the distinct ids of the trusted documents. Their counts are smoothed towards the raw distribution, so a bucket that trusted text says
     little about counts for little. Without trusted text every ratio is 0.
     """
-    marked = documents.select("doc_id", "text").join(
-        F.broadcast(trusted.withColumn("trusted", F.lit(1))), "doc_id", "left"
-    )
+    marked = documents.select("doc_id", "text").join(trusted.withColumn("trusted", F.lit(1)), "doc_id", "left")
     counts = (
         marked.select(F.coalesce("trusted", F.lit(0)).alias("trusted"), word_hashes(F.col("text")).alias("words"))
         .select("trusted", F.explode(F.concat("words", pair_hashes(F.col("words")))).alias("ngram"))
