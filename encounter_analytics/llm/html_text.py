@@ -91,7 +91,8 @@ def blocks_of(page: str) -> Iterator[Block]:
                 parts.append(" ")
             continue
         yield from close_block()
-        tags += 1
+        # Tags of a surrounding nested in the article say nothing about where the article ends.
+        tags += not (open_tags and open_tags[-1][1] and open_tags[-1][2])
         own = tag if tag in PLAIN_PLACES and not m[2] else "div"
         if tag not in CONTAINERS:
             continue
@@ -144,7 +145,10 @@ def main_text(page: str | None, weights: Weights) -> str:
     """The blocks of the best-scoring region, one a line, without surroundings nested in it."""
     blocks = list(blocks_of(page or ""))
     best, first, last, total, start = 0.0, 0, 0, 0.0, 0
-    for i, (text, place, tags, _) in enumerate(blocks):
+    for i, (text, place, tags, inside) in enumerate(blocks):
+        if inside and place in SURROUNDINGS:
+            # Left out below in any case; a long one must not part the article.
+            continue
         total += tags * weights["<tag>"]
         if total <= 0:
             total, start = 0.0, i
