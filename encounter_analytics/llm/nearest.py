@@ -22,6 +22,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from encounter_analytics.workspace import new_run_dir
+
+from .components import written
+
 TABLES = 12
 AXES = 16
 PROBES = 4
@@ -102,25 +106,11 @@ def best_in_blocks(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFram
     return rank
 
 
-def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, probes: int = PROBES) -> DataFrame:
-    """The ``k`` nearest other rows of every query row: query_id, rank, vec_id, score.
+def compare_buckets(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+    """The best ``k`` candidates of each query in every pair of blocks: query_id, vec_id, score.
 
-    ``vectors`` needs vec_id and embedding; ``is_query`` is a condition on vec_id. Ties go to the
-    smaller vec_id. Unusable vectors, and those that are not as long as the longest, take no part. A
-    vec_id that occurs in several rows with one vector counts once.
+    Both sides have vec_id, vector and bucket, and meet where they share a bucket.
     """
-    rows = vectors.where(usable(F.col("embedding"))).select("vec_id", F.col("embedding").alias("vector"))
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
-    size, longest = rows.agg(F.max(F.size("vector")), F.max(norm)).first()
-    rows = rows.where(F.size("vector") == (size or 0))
-    kind = dict(rows.dtypes)["vector"]
-    schema = f"vec_id long, vector {kind}, buckets array<int>"
-
-    def in_buckets(side: DataFrame, probes: int, query: bool) -> DataFrame:
-        hashed = side.mapInPandas(hasher(longest or 1.0, probes, query), schema)
-        return hashed.select("vec_id", "vector", F.explode("buckets").alias("bucket"))
-
-    candidates, queries = in_buckets(rows, 1, False), in_buckets(rows.where(is_query), probes, True)
 
     def blocks(side: DataFrame, name: str, most: int) -> DataFrame:
         return side.groupBy("bucket").agg(F.ceil(F.count("*") / most).cast("int").alias(name))
@@ -138,12 +128,42 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS
     left = queries.join(cuts, "bucket").withColumn("turn", own("turns")).withColumn("part", every("parts"))
     right = candidates.join(cuts, "bucket").withColumn("part", own("parts")).withColumn("turn", every("turns"))
     keys = ("bucket", "part", "turn")
-    found = (
+    return (
         left.select(*keys, "vec_id", "vector")
         .groupBy(*keys)
         .cogroup(right.select(*keys, "vec_id", "vector").groupBy(*keys))
         .applyInPandas(best_in_blocks(k), "query_id long, vec_id long, score double")
     )
+
+
+def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, probes: int = PROBES) -> DataFrame:
+    """The ``k`` nearest other rows of every query row: query_id, rank, vec_id, score.
+
+    ``vectors`` needs vec_id and embedding; ``is_query`` is a condition on vec_id. Ties go to the
+    smaller vec_id. Unusable vectors, and those that are not as long as the longest, take no part. A
+    vec_id that occurs in several rows with one vector counts once.
+    """
+    rows = vectors.where(usable(F.col("embedding"))).select("vec_id", F.col("embedding").alias("vector"))
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
+    size, longest = rows.agg(F.max(F.size("vector")), F.max(norm)).first()
+    rows = rows.where(F.size("vector") == (size or 0))
+    kind = dict(rows.dtypes)["vector"]
+    schema = f"vec_id long, vector {kind}, buckets array<int>"
+
+    def in_buckets(side: DataFrame, probes: int, query: bool) -> DataFrame:
+        hashed = side.mapInPandas(hasher(longest or 1.0, probes, query), schema)
+        return hashed.select("vec_id", "vector", F.explode("buckets").alias("bucket"))
+
+    candidates, queries = in_buckets(rows, 1, False), in_buckets(rows.where(is_query), probes, True)
+
+    folder = new_run_dir(vectors.sparkSession, "nearest")
+    found = written(compare_buckets(queries, candidates, k), f"{folder}/found")
+    # Queries that met fewer than k others in their buckets are compared with all rows.
+    full = found.groupBy("query_id").agg(F.count_distinct("vec_id").alias("n")).where(F.col("n") >= k)
+    short = rows.where(is_query).join(full.select(F.col("query_id").alias("vec_id")), "vec_id", "left_anti")
+    short = written(short, f"{folder}/short")
+    if not short.isEmpty():
+        found = found.union(compare_buckets(short.withColumn("bucket", F.lit(0)), rows.withColumn("bucket", F.lit(0)), k))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     return once.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
