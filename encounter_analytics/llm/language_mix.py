@@ -12,7 +12,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SAMPLE_DOCUMENTS = 10_000
@@ -92,10 +92,16 @@ def mixture(likelihood: np.ndarray, counts: np.ndarray, total: float) -> tuple[n
 
 
 def learn_languages(labelled: DataFrame, most: int = SAMPLE_DOCUMENTS) -> LanguageModels:
-    """Trigram models from the text and lang of at most ``most`` labelled documents, chosen by a hash."""
+    """Trigram models from the text and lang of at most ``most`` labelled documents.
+
+    All languages have an equal part in the sample, as far as they have documents, so a rare one is learned
+    from a large table too. Within a language, documents are chosen by a hash.
+    """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(HAS_LETTER))
-    chosen = usable.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    rows = usable.select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    ranked = usable.select("doc_id", "lang").distinct().withColumn("turn", turn).where(F.col("turn") <= most)
+    chosen = ranked.orderBy("turn", F.xxhash64("doc_id"), "doc_id", "lang").limit(most).select("doc_id", "lang")
+    rows = usable.select("doc_id", "lang", "text").join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi")
     counted = rows.select("lang", "text").mapInPandas(count_languages, "lang string, bucket int, n long")
     counts: dict[str, np.ndarray] = {}
     for r in counted.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).collect():
