@@ -6,7 +6,7 @@ go first. Bins are ordered by the room they have left; the search starts at the
 that fits and moves on to the next larger one until a bin without a conflict is found. That
 is the tightest compatible bin.
 
-Only ids and lengths are shuffled, never texts. Documents are dealt at random to tasks of a
+Packing shuffles only ids and lengths, never texts. Documents are dealt at random to tasks of a
 bounded size, and every task packs its own bins.
 """
 
@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .jaccard_join import near_duplicates
 from .words import words_of
 
 CAPACITY = 2048
@@ -134,17 +135,13 @@ def pack_documents(
     return rows.groupBy("task").applyInPandas(lambda rows: pack(rows, capacity), PLAN)
 
 
-def same_text(text: Column) -> Column:
-    """A cluster key for documents whose words agree apart from case; null without words."""
-    words = F.lower(F.array_join(words_of(text), " "))
-    return F.when(words != "", F.xxhash64(words))
-
-
 def run_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack every document of the documents table into sequences of 2,048 words."""
     return pack_table(spark.read.parquet(f"{tables_dir}/documents.parquet"))
 
 
 def pack_table(documents: DataFrame) -> DataFrame:
-    """Pack documents by their number of words; documents with the same words form a cluster."""
-    return pack_documents(documents, F.size(words_of(F.col("text"))), same_text(F.col("text")))
+    """Pack documents by their number of words; near duplicates form a cluster."""
+    groups = near_duplicates(documents, words=5, percent=80).groupBy("doc_id").agg(F.min("component_id").alias("cluster"))
+    sized = documents.select("doc_id", "source", F.size(words_of(F.col("text"))).alias("length"))
+    return pack_documents(sized.join(groups, "doc_id", "left"), F.col("length"), F.col("cluster"))
