@@ -26,9 +26,9 @@ def compact_values(array: Column) -> Column:
 
 def nth_value_present(array: Column, k: int) -> Column:
     """The k-th (0-based) non-NULL element of an array; NULL when there are fewer."""
-    return F.get(F.array_compact(array), k)
+    return F.get(compact_values(array), k)
 
 
 def first_coding_displays(codes: Column) -> Column:
-    """For every non-NULL code, the display of its first coding (NULL when it has none)."""
-    return F.transform(F.array_compact(codes), lambda c: F.get(c.getField("coding"), 0).getField("display"))
+    """For every non-NULL code, given as JSON text, the display of its first coding (NULL when it has none)."""
+    return F.transform(compact_values(codes), lambda c: F.get_json_object(c, "$.coding[0].display"))

@@ -1,9 +1,9 @@
 """From landed message lines to flat visit rows.
 
-``parse_messages`` reads the JSON text of each line with the declared message
-schema; ``explode_bundles`` makes one row per bundle; ``flatten_bundles``
-projects a bundle's resources into the visit columns; ``stamp_ingest_date``
-adds the partition columns. All steps are narrow, so the whole chain runs as a
+``parse_messages`` finds the id and the bundles of each line's message;
+``explode_bundles`` makes one row per bundle; ``flatten_bundles`` reads a bundle
+with the declared schema and projects its resources into the visit columns;
+``stamp_ingest_date`` adds the partition columns. All steps are narrow, so the whole chain runs as a
 single pipelined stage with no shuffle, in batch and in streaming alike.
 """
 
@@ -13,31 +13,30 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from encounter_analytics.functions.arrays import first_coding_displays, nth_value_present, pluck_field
+from encounter_analytics.functions.arrays import compact_values, first_coding_displays, nth_value_present, pluck_field
 from encounter_analytics.functions.dates import utc_date
 from encounter_analytics.functions.json_text import is_json_object, person_name
-from encounter_analytics.schemas import MESSAGE_SCHEMA, VISIT_DATA_COLUMNS, message_schema_for
+from encounter_analytics.schemas import ENVELOPE_SCHEMA, VISIT_DATA_COLUMNS, bundle_schema_for
 
 
-def parse_message(body: Column, schema: StructType = MESSAGE_SCHEMA) -> Column:
-    """The message struct of a line, or NULL when the line is not exactly one JSON object."""
-    return F.when(is_json_object(body), F.from_json(body, schema))
+def parse_message(body: Column) -> Column:
+    """The message id and bundle texts of a line, or NULL when the line is not exactly one JSON object."""
+    return F.when(is_json_object(body), F.from_json(body, ENVELOPE_SCHEMA))
 
 
-def parse_messages(lines: DataFrame, body: str = "body", schema: StructType = MESSAGE_SCHEMA) -> DataFrame:
+def parse_messages(lines: DataFrame, body: str = "body") -> DataFrame:
     """Add a ``message`` struct column parsed from the JSON text in ``body``."""
-    return lines.withColumn("message", parse_message(F.col(body), schema))
+    return lines.withColumn("message", parse_message(F.col(body)))
 
 
 def bundles_of(message: Column) -> Column:
-    """The bundle array of a message; NULL when missing or not an array."""
+    """The bundles of a message as JSON texts; NULL when missing or not an array."""
     return message.getField("transactions").getField("entry")
 
 
 def explode_bundles(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per bundle, with the message ``id``, the bundle's 0-based index and the bundle.
+    """One row per bundle, with the message ``id``, the bundle's 0-based index and its JSON text.
 
     Messages without bundles (unparsed, no ``transactions.entry``, or an empty
     array) give no rows. Columns named in ``keep`` are carried along.
@@ -50,15 +49,34 @@ def explode_bundles(messages: DataFrame, keep: list[str] | None = None) -> DataF
     )
 
 
-def flatten_bundle(bundle: Column, columns: list[str] | None = None) -> list[Column]:
-    """Visit data columns of one bundle (message id excluded), in table order.
+def bundle_texts(bundle: Column) -> Column:
+    """The resource entries of a bundle as JSON texts; NULL when it has no entry array."""
+    return F.from_json(bundle, "entry array<string>").getField("entry")
+
+
+def bundle_entries(bundle: Column, columns: list[str] | None = None) -> Column:
+    """The resource entries of a bundle, read with the declared schema.
+
+    If one entry is not an object, the whole array fails to parse; only then is every
+    entry parsed by itself.
+    """
+    schema = bundle_schema_for(columns)
+    entry = schema["entry"].dataType.elementType
+    return F.coalesce(
+        F.from_json(bundle, schema).getField("entry"),
+        F.transform(bundle_texts(bundle), lambda text: F.from_json(text, entry)),
+    )
+
+
+def flatten_bundle(entries: Column, columns: list[str] | None = None) -> list[Column]:
+    """Visit data columns of one bundle's entries (message id excluded), in table order.
 
     ``f#k`` below means the k-th non-NULL value of field ``f`` among the
     bundle's resources. Names are positional: patient, doctor, hospital,
     faculty, room, so a missing name shifts every later one. ``columns``
     selects a subset of the data columns (all of them by default).
     """
-    resources = pluck_field(bundle, "entry.resource")
+    resources = pluck_field(entries, "resource")
 
     def field(name: str) -> Column:
         return resources.getField(name)
@@ -67,10 +85,10 @@ def flatten_bundle(bundle: Column, columns: list[str] | None = None) -> list[Col
         return nth_value_present(field(name), 0)
 
     def names() -> Column:
-        return F.array_compact(field("name"))
+        return compact_values(field("name"))
 
     def identifiers() -> Column:
-        return F.array_compact(field("identifier"))
+        return compact_values(field("identifier"))
 
     builders = {
         "subscriber_id": lambda: first_of("subscriberId"),
@@ -95,7 +113,8 @@ def flatten_bundle(bundle: Column, columns: list[str] | None = None) -> list[Col
 def flatten_bundles(bundles: DataFrame, keep: list[str] | None = None, columns: list[str] | None = None) -> DataFrame:
     """Project exploded bundles into visit data columns (plus any ``keep`` columns)."""
     carried = [F.col(c) for c in (keep or [])]
-    return bundles.select(*carried, F.col("id"), *flatten_bundle(F.col("bundle"), columns))
+    parsed = bundles.select(*carried, "id", bundle_entries(F.col("bundle"), columns).alias("entries"))
+    return parsed.select(*carried, "id", *flatten_bundle(F.col("entries"), columns))
 
 
 def stamp_ingest_date(df: DataFrame, ingest_date: dt.date | str | None = None) -> DataFrame:
@@ -130,6 +149,6 @@ def lines_to_visits(
     reads only the resource fields they need.
     """
     carried = keep or []
-    bundles = explode_bundles(parse_messages(lines, body, message_schema_for(columns)), keep=carried)
+    bundles = explode_bundles(parse_messages(lines, body), keep=carried)
     out = [c for c in VISIT_DATA_COLUMNS if columns is None or c == "id" or c in columns]
     return flatten_bundles(bundles, keep=carried, columns=columns).select(*carried, *out)

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from encounter_analytics.functions.dates import parse_date_header, utc_date
 from encounter_analytics.functions.json_text import is_json_object
-from encounter_analytics.operators.bundles import bundles_of, parse_message
-from encounter_analytics.schemas import MESSAGE_SCHEMA, MESSAGE_SHAPE_SCHEMA
+from encounter_analytics.operators.bundles import bundle_texts, bundles_of, explode_bundles, parse_message, parse_messages
+from encounter_analytics.schemas import MESSAGE_SCHEMA
 
 NOT_JSON_OBJECT = "not_json_object"
 NO_BUNDLES = "no_bundles"
@@ -23,7 +23,7 @@ _FOLDER_DATE = r"(^|/)([0-9]{4})/([0-9]{2})/([0-9]{2})(/|$)"
 
 def quarantine_reason(body: F.Column) -> F.Column:
     """Why a line gives no visits: 'not_json_object', 'no_bundles', or NULL for a good line."""
-    bundles = bundles_of(parse_message(body, MESSAGE_SHAPE_SCHEMA))
+    bundles = bundles_of(parse_message(body))
     return (
         F.when(~is_json_object(body), F.lit(NOT_JSON_OBJECT))
         .when(bundles.isNull() | (F.size(bundles) == 0), F.lit(NO_BUNDLES))
@@ -44,14 +44,8 @@ def explode_message_bundles(lines: DataFrame) -> DataFrame:
 
     ``n_resources`` is the length of the bundle's resource array, NULL when it has none.
     """
-    msg = parse_message(F.col("body"), MESSAGE_SHAPE_SCHEMA)
-    exploded = lines.select(
-        "line_id",
-        msg.getField("id").alias("id"),
-        F.posexplode(bundles_of(msg)).alias("bundle_index", "bundle"),
-    )
-    entries = F.col("bundle").getField("entry")
-    return exploded.select(
+    entries = bundle_texts(F.col("bundle"))
+    return explode_bundles(parse_messages(lines), keep=["line_id"]).select(
         "line_id",
         F.col("bundle_index").cast("int").alias("bundle_index"),
         "id",

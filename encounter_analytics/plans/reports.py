@@ -217,7 +217,9 @@ def service_gender_pivot(visits: DataFrame, genders: list[str] | None = None, ke
             name = f"gender_{value}_{number}"
         taken.add(name.lower())
         names.append(name)
-    return pivoted.toDF("service", *names).fillna(0, names) if names else pivoted
+    # Zeros are filled in under plain names, since a gender may hold any character.
+    plain = pivoted.toDF("service", *[f"c{i}" for i in range(len(names))])
+    return plain.fillna(0).toDF("service", *names)
 
 
 def top_services_per_room(visits: DataFrame, n: int = 3) -> DataFrame:

@@ -29,12 +29,7 @@ RESOURCE_SCHEMA = StructType(
         StructField("address", ArrayType(StructType([StructField("text", StringType())]))),
         StructField("reasonCode", ArrayType(StructType([StructField("text", StringType())]))),
         StructField("requester", StructType([StructField("display", StringType())])),
-        StructField(
-            "code",
-            StructType(
-                [StructField("coding", ArrayType(StructType([StructField("display", StringType())])))]
-            ),
-        ),
+        StructField("code", StringType()),
     ]
 )
 
@@ -70,48 +65,26 @@ RESOURCE_FIELD_OF = {
 }
 
 
-def message_schema_for(columns: list[str] | None = None) -> StructType:
-    """The message schema narrowed to the resource fields that the given visit columns read.
+def bundle_schema_for(columns: list[str] | None = None) -> StructType:
+    """The bundle schema narrowed to the resource fields that the given visit columns read.
 
     Each field is counted on its own (the k-th non-NULL ``name``, the first
     ``identifier`` and so on), so leaving other fields out never changes a
     value; it only saves the parser work.
     """
     if columns is None:
-        return MESSAGE_SCHEMA
+        return BUNDLE_SCHEMA
     wanted = {RESOURCE_FIELD_OF[c] for c in columns if c in RESOURCE_FIELD_OF}
     resource = StructType([f for f in RESOURCE_SCHEMA.fields if f.name in wanted] or RESOURCE_SCHEMA.fields[:1])
-    bundle = StructType([StructField("entry", ArrayType(StructType([StructField("resource", resource)])))])
-    return StructType(
-        [
-            StructField("id", StringType()),
-            StructField("transactions", StructType([StructField("entry", ArrayType(bundle))])),
-        ]
-    )
-
-
-# Only the shape of a message: its id, its bundles and each bundle's resource
-# list. Resources are read as a struct with one placeholder field, so the parser
-# skips their contents; checks that count bundles and resources use this
-# cheaper schema instead of the full one.
-MESSAGE_SHAPE_SCHEMA = StructType(
+    return StructType([StructField("entry", ArrayType(StructType([StructField("resource", resource)])))])
+
+
+# A message with its bundles left as JSON text. Every bundle is parsed by itself, so one
+# that is not what it should be cannot take the others of its message with it.
+ENVELOPE_SCHEMA = StructType(
     [
         StructField("id", StringType()),
-        StructField(
-            "transactions",
-            StructType(
-                [
-                    StructField(
-                        "entry",
-                        ArrayType(
-                            StructType(
-                                [StructField("entry", ArrayType(StructType([StructField("placeholder", StringType())])))]
-                            )
-                        ),
-                    )
-                ]
-            ),
-        ),
+        StructField("transactions", StructType([StructField("entry", ArrayType(StringType()))])),
     ]
 )
 

@@ -10,21 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from encounter_analytics.schemas import LANDING_LINE_SCHEMA, MESSAGE_SCHEMA
+from encounter_analytics.operators.bundles import parse_messages
+from encounter_analytics.schemas import LANDING_LINE_SCHEMA
 
 
-def read_messages(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Batch scan of landed JSON-lines files as messages.
+def read_messages(spark: SparkSession, path: str) -> DataFrame:
+    """Batch scan of landed JSON-lines files as messages: ``source_file, body, message``.
 
-    Without a schema Spark infers one from every file, as a start-up pass over
-    the landing folder would; with one, the scan parses only declared fields.
+    ``message`` is what ``explode_bundles`` takes; it is NULL for a line that is not one JSON object.
     """
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)
+    return parse_messages(read_landed_text(spark, path))
 
 
 def read_landed_text(spark: SparkSession, path: str) -> DataFrame:
@@ -49,9 +45,9 @@ def stream_landed_text(spark: SparkSession, path: str, max_files_per_trigger: in
     return reader.text(path).withColumnRenamed("value", "body")
 
 
-def stream_messages(spark: SparkSession, path: str, schema: StructType = MESSAGE_SCHEMA) -> DataFrame:
-    """Stream newly landed JSON-lines files as messages under a fixed schema."""
-    return spark.readStream.schema(schema).json(path)
+def stream_messages(spark: SparkSession, path: str) -> DataFrame:
+    """Stream newly landed JSON-lines files as messages: ``body, message``."""
+    return parse_messages(stream_landed_text(spark, path))
 
 
 def stream_landing_lines(

@@ -6,11 +6,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from encounter_analytics.operators import lines_to_visits
-from encounter_analytics.plans.landing_checks import quarantine_malformed_lines
+from encounter_analytics.operators import explode_bundles, lines_to_visits
+from encounter_analytics.plans.landing_checks import explode_message_bundles, quarantine_malformed_lines
 from encounter_analytics.schemas import VISIT_DATA_COLUMNS
 from encounter_analytics.sources import read_messages
-from encounter_analytics.schemas import MESSAGE_SCHEMA
 
 from conftest import data_dir
 
@@ -54,6 +53,18 @@ def test_number_birth_dates_and_missing_id(spark):
     assert len(got) == 1 and got[0].id is None and got[0].birth_date == "1980" and got[0].patient_name is None
 
 
+def test_damaged_parts_leave_the_rest_of_a_message_alone(spark):
+    # Invented messages whose bundles, entries or codes are not objects.
+    good = '{"entry":[{"resource":{"gender":"male","code":"plain text"}},{"resource":{"code":{"coding":[{"display":"ECG"}]}}}]}'
+    bodies = ['{"id":"a","transactions":{"entry":[5,%s,null]}}' % good, '{"id":"b","transactions":{"entry":[{"entry":[5,{"resource":{"gender":"x"}}]},[5]]}}']
+    got = sorted((r.id, r.gender or "", r.services) for r in _flat(spark, bodies))
+    assert got == [("a", "", None), ("a", "", None), ("a", "male", [None, "ECG"]), ("b", "", None), ("b", "x", [])]
+    lines = spark.createDataFrame([(1, bodies[0]), (2, bodies[1])], "line_id long, body string")
+    sizes = sorted((r.line_id, r.bundle_index, -1 if r.n_resources is None else r.n_resources) for r in explode_message_bundles(lines).collect())
+    assert sizes == [(1, 0, -1), (1, 1, 2), (1, 2, -1), (2, 0, 2), (2, 1, -1)]
+    assert quarantine_malformed_lines(lines.selectExpr("*", "'f' source_file", "1 line_no")).count() == 0
+
+
 def test_quarantine_reasons(spark):
     # The invented messages plus made-up malformed bodies.
     bodies = MESSAGES + ["", "  ", "null", "[]", '"text"', "{}", '{"id":"x"}', '{"transactions":null}']
@@ -72,9 +83,9 @@ def test_json_file_reader_with_declared_schema(spark, scratch):
     path = f"{scratch}/landing.jsonl"
     with open(path, "w", encoding="utf-8") as fh:
         fh.write("\n".join(MESSAGES[:4]) + "\n")
-    messages = read_messages(spark, path, MESSAGE_SCHEMA)
-    assert messages.schema == MESSAGE_SCHEMA
-    assert messages.where(F.size("transactions.entry") > 0).count() == 3
+    messages = read_messages(spark, path)
+    assert messages.where(F.size("message.transactions.entry") > 0).count() == 3
+    assert explode_bundles(messages, keep=["source_file"]).count() == 5
 
 
 # --- brute force: the same rules written as plain Python over json.loads --------

@@ -139,3 +139,12 @@ def test_attach_faculty_totals_and_sorted_report(in_range):
         ("Cardiology", "Arrhythmia"), ("Cardiology", "Hypertension"), ("Pediatrics", "Asthma"),
         ("Pediatrics", "Flu"), ("Surgery", None), (None, "Flu"),
     ]
+
+
+def test_gender_pivot_takes_any_gender_text(spark):
+    # Made-up gender values with characters that mean something in column names.
+    rows = [("f.m", ["ECG"]), ("a`b", ["ECG", "ECG"]), ("F.M", ["X-ray"])]
+    visits = spark.createDataFrame(rows, "gender string, services array<string>")
+    got = reports.service_gender_pivot(visits)
+    assert {tuple(r) for r in got.collect()} == {("ECG", 0, 2, 1), ("X-ray", 1, 0, 0)}
+    assert got.columns == ["service", "gender_F.M", "gender_a`b", "gender_f.m_2"]
