@@ -74,45 +74,18 @@ def services_per_visit_histogram(visits: DataFrame) -> DataFrame:
     )
 
 
-def _with_row_digest(visits: DataFrame) -> DataFrame:
-    """Add a 96-bit digest of all visit columns (two independent hashes)."""
-    cols = [F.col(c) for c in VISIT_COLUMNS]
-    return visits.select(*VISIT_COLUMNS).withColumn(
-        "_digest", F.struct(F.xxhash64(*cols).alias("h64"), F.hash(*cols).alias("h32"))
-    )
-
-
-def _repeated_digests(keyed: DataFrame) -> DataFrame:
-    """Digests seen on two or more rows; only digests (12 bytes each) are shuffled to find them."""
-    return keyed.groupBy("_digest").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select("_digest")
-
-
 def duplicate_visit_rows(visits: DataFrame) -> DataFrame:
     """Rows stored two or more times (all columns equal, NULL matching NULL), with their copies.
 
-    A first pass counts row digests, so only digests are shuffled. The exact
-    comparison then runs on the rows whose digest repeats, which are the
-    replayed rows plus any digest collisions; rows differing in any column stay
-    apart there, so the result is exact. Copies of a row collapse map-side.
+    Copies within a task are counted before the shuffle, so a row replayed very often stays cheap.
     """
-    keyed = _with_row_digest(visits)
-    candidates = keyed.join(_repeated_digests(keyed), "_digest", "left_semi")
     return (
-        candidates.groupBy(*VISIT_COLUMNS)
+        visits.groupBy(*VISIT_COLUMNS)
         .agg(F.count(F.lit(1)).cast(LongType()).alias("copies"))
         .where(F.col("copies") >= 2)
     )
 
 
 def distinct_visit_rows(visits: DataFrame) -> DataFrame:
-    """Each distinct visit row exactly once, columns unchanged.
-
-    Rows whose digest occurs once are certainly distinct and pass through
-    without a shuffle of their columns; only rows with a repeated digest go
-    through an exact ``distinct``.
-    """
-    keyed = _with_row_digest(visits)
-    repeated = _repeated_digests(keyed)
-    unique = keyed.join(repeated, "_digest", "left_anti").drop("_digest")
-    collapsed = keyed.join(repeated, "_digest", "left_semi").drop("_digest").distinct()
-    return unique.unionByName(collapsed)
+    """Each distinct visit row exactly once, columns unchanged."""
+    return visits.select(*VISIT_COLUMNS).distinct()

@@ -9,7 +9,7 @@ from encounter_analytics.sources.landing import (
     stream_messages,
 )
 from encounter_analytics.sources.requests import read_report_requests
-from encounter_analytics.sources.visits import append_visits, read_visits, write_partitioned
+from encounter_analytics.sources.visits import append_visits, read_visits, replace_days, write_partitioned
 
 __all__ = [
     "append_visits",
@@ -18,6 +18,7 @@ __all__ = [
     "read_messages",
     "read_report_requests",
     "read_visits",
+    "replace_days",
     "stream_landed_text",
     "stream_landing_lines",
     "stream_messages",

@@ -44,3 +44,18 @@ def write_partitioned(df: DataFrame, target: str, mode: str = "append", table: b
 def append_visits(visits: DataFrame, target: str, table: bool = False) -> None:
     """Append visits to the partitioned table, creating it on the first write."""
     write_partitioned(visits.select(*VISIT_COLUMNS), target, mode="append", table=table)
+
+
+def replace_days(rows: DataFrame, target: str) -> None:
+    """Replace the days of a partitioned table that ``rows`` has, leaving all other days' files alone.
+
+    ``target`` is a Parquet path partitioned by ``year, month, day``. The new files are complete before the
+    old ones go; after an interruption the same call finishes the replacement.
+    """
+    (
+        rows.hint("rebalance", *PARTITION_COLUMNS)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*PARTITION_COLUMNS)
+        .parquet(target)
+    )

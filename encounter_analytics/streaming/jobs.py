@@ -9,22 +9,25 @@ only pick up files that arrived since.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from encounter_analytics.plans.landing_jobs import flattened_lines_sql
-from encounter_analytics.plans.settings import STREAM_INGEST_DATE, stream_table_path
+from encounter_analytics.plans.settings import STREAM_INGEST_DATE, stream_table_path, table_path
 from encounter_analytics.sources.landing import stream_landing_lines
 from encounter_analytics.sources.visits import read_visits
-from encounter_analytics.schemas import VISIT_SCHEMA
+from encounter_analytics.schemas import VISIT_COLUMNS, VISIT_SCHEMA
 from encounter_analytics.streaming.aggregates import (
     lines_per_hour,
     patients_per_faculty_counts,
     service_counts_from_lines,
     start_update_log,
 )
-from encounter_analytics.streaming.ingest import ingest_stream, run_until_caught_up
+from encounter_analytics.streaming.ingest import ingest_stream, run_until_caught_up, visits_from_lines
 from encounter_analytics.streaming.quarantine import quarantine_stream
 from encounter_analytics.streaming.sinks import latest_rows
+from encounter_analytics.streaming.tables import append_to_table, create_visit_table
 from encounter_analytics.workspace import new_run_dir
 
 # Lines landing more than this far behind the newest landing time seen are dropped.
@@ -47,6 +50,22 @@ def run_ingest_stream_to_visits(spark: SparkSession, tables_dir: str) -> DataFra
     return read_visits(spark, f"{run}/visits")
 
 
+def run_stream_append_to_named_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store all visits under a new table name, stream the landed lines into it and read it by that name."""
+    run, name = new_run_dir(spark, "named_table"), f"visits_{uuid.uuid4().hex}"
+    create_visit_table(read_visits(spark, table_path(tables_dir, "visits")), name, f"{run}/visits")
+    visits = visits_from_lines(_line_stream(spark, tables_dir), STREAM_INGEST_DATE)
+    run_until_caught_up(append_to_table(visits, name, f"{run}/checkpoint"))
+    return read_visits(spark, name)
+
+
+def run_stream_ingest_by_batch_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream landed lines into a visit table, stamping each micro-batch with the date it is written."""
+    run = new_run_dir(spark, "ingest_by_batch_date")
+    run_until_caught_up(ingest_stream(_line_stream(spark, tables_dir), f"{run}/visits", f"{run}/checkpoint"))
+    return read_visits(spark, f"{run}/visits")
+
+
 def run_stream_quarantine_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream landed lines and divert those that cannot yield visits to a quarantine table."""
     run = new_run_dir(spark, "quarantine_stream")
@@ -93,6 +112,9 @@ SELECT faculty, CAST(count(*) AS BIGINT) AS patient_count FROM visits WHERE facu
 
 INGEST_STREAM_TO_VISITS_SQL = flattened_lines_sql(f"DATE '{STREAM_INGEST_DATE}'")
 
+STREAM_APPEND_TO_NAMED_TABLE_SQL = f"""
+SELECT {", ".join(VISIT_COLUMNS)} FROM visits UNION ALL SELECT * FROM ({INGEST_STREAM_TO_VISITS_SQL})"""
+
 _IS_OBJECT = "(CASE WHEN coalesce(json_valid(body), false) THEN json_type(body) = 'OBJECT' ELSE false END)"
 
 STREAM_SERVICE_COUNTS_FROM_LANDING_SQL = f"""
