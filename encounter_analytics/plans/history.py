@@ -6,13 +6,18 @@ aggregated rows only (one row per key and day), never over raw visits.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from encounter_analytics.functions.dates import ingest_date
+from encounter_analytics.functions.dates import ingest_date, parse_range_bounds
+from encounter_analytics.operators.filters import filter_date_range
 from encounter_analytics.operators.ranking import top_one_per_group
 from encounter_analytics.operators.totals import attach_group_totals
+from encounter_analytics.plans.quality import distinct_visit_rows
 from encounter_analytics.plans.reports import count_by
+from encounter_analytics.schemas import UNIDENTIFIED_PATIENT
 
 
 def _daily(visits: DataFrame, keys: list[str], name: str = "day_count") -> DataFrame:
@@ -83,3 +88,72 @@ def visits_per_patient(visits: DataFrame) -> DataFrame:
         F.min("ingest_date").alias("first_date"),
         F.max("ingest_date").alias("last_date"),
     )
+
+
+def return_visits_per_faculty(visits: DataFrame, start, end, within_days: int = 30) -> DataFrame:
+    """Per faculty: its stays in ``[start, end]``, and those whose patient came back within some days.
+
+    A stay is one faculty, identified patient and ingest date. A later visit counts in any faculty
+    or none, also after ``end``. The days of a patient are made distinct first, so the search for
+    the next one looks at one row per patient and day and needs no join of visits with visits.
+    """
+    lo, hi = parse_range_bounds(start, end)
+    known = F.col("patient_id").isNotNull() & (F.col("patient_id") != UNIDENTIFIED_PATIENT)
+    days = (
+        filter_date_range(visits, lo, hi + dt.timedelta(days=within_days))
+        .where(known)
+        .groupBy("patient_id", ingest_date().alias("ingest_date"))
+        .agg(F.collect_set("faculty").alias("faculties"))
+    )
+    following = F.lead("ingest_date").over(Window.partitionBy("patient_id").orderBy("ingest_date"))
+    returned = F.coalesce(F.date_diff(following, F.col("ingest_date")) <= within_days, F.lit(False))
+    stays = days.withColumn("back", returned).where(F.col("ingest_date") <= F.lit(hi))
+    return (
+        stays.select(F.explode("faculties").alias("faculty"), "back")
+        .groupBy("faculty")
+        .agg(F.count(F.lit(1)).alias("stays"), F.count_if("back").alias("returned"))
+        .withColumn("return_rate", F.col("returned") / F.col("stays"))
+    )
+
+
+def weekly_diagnosis_excess(visits: DataFrame, weeks: int = 8) -> DataFrame:
+    """Per week and diagnosis: visits, their average over the weeks before, and the difference.
+
+    Weeks start on Monday. Repeated rows count once, as replayed batches would look like outbreaks. The
+    first ``weeks`` weeks of the table have no full comparison and give no rows.
+    """
+    monday = F.date_trunc("week", ingest_date()).cast("date")
+    first = visits.agg(F.date_add(F.min(monday), 7 * weeks)).scalar()
+    named = F.col("diagnosis").isNotNull() & (F.col("diagnosis") != "")
+    counts = (
+        distinct_visit_rows(visits).where(named).groupBy(monday.alias("week_start"), "diagnosis").agg(F.count(F.lit(1)).alias("visit_count"))
+    )
+    before = Window.partitionBy("diagnosis").orderBy(F.unix_date("week_start")).rangeBetween(-7 * weeks, -1)
+    expected = F.coalesce(F.sum("visit_count").over(before), F.lit(0)) / weeks
+    return (
+        counts.withColumn("expected", expected)
+        .withColumn("excess", F.col("visit_count") - F.col("expected"))
+        .where(F.col("week_start") >= first)
+    )
+
+
+def patient_register(visits: DataFrame) -> DataFrame:
+    """One record per identified patient: the latest known value of each personal column, and all record numbers.
+
+    Each column is taken from the latest day that has a value for it (not NULL, empty or only spaces), so a
+    record may combine several visits. Of several values on that day the first in code-point order is taken.
+    """
+    age = -F.unix_date(ingest_date())
+
+    def latest(name: str):
+        value = F.when(F.trim(name) != "", F.struct(age.alias("age"), F.col(name).alias("value")))
+        return F.min(value).getField("value").alias(name)
+
+    return (
+        visits.where(F.col("patient_id") != UNIDENTIFIED_PATIENT)
+        .groupBy("patient_id")
+        .agg(
+            *[latest(c) for c in ("subscriber_id", "patient_name", "gender", "birth_date", "address")],
+            F.sort_array(F.collect_set("medical_record")).alias("medical_records"),
+        )
+    )

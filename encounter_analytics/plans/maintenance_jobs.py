@@ -10,10 +10,10 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encounter_analytics.plans import maintenance
-from encounter_analytics.plans.landing_jobs import BACKFILL_VISITS_BY_LANDING_DATE_SQL, landed_between, visits_by_landing_date
+from encounter_analytics.plans import landing_jobs, maintenance, migration
+from encounter_analytics.plans.landing_jobs import landed_between, visits_by_landing_date
 from encounter_analytics.plans.settings import AGE_AS_OF, REPORT_END, REPORT_START, table_path
-from encounter_analytics.schemas import VISIT_COLUMNS
+from encounter_analytics.schemas import STORED_LINE_SCHEMA, VISIT_COLUMNS
 from encounter_analytics.sources.landing import read_landing_lines
 from encounter_analytics.sources.visits import read_visits, write_partitioned
 from encounter_analytics.workspace import new_run_dir
@@ -59,13 +59,22 @@ def run_deidentify_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(copy.schema).parquet(run).select(*copy.columns)
 
 
-# --- reference statements over ``visits`` and ``landing_lines`` views ------------------
+def run_migrate_stored_text_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the visits of the old text files as a typed table, and damaged lines to a table beside it."""
+    lines = spark.read.schema(STORED_LINE_SCHEMA).parquet(table_path(tables_dir, "stored_lines"))
+    target = new_run_dir(spark, "migrated_visits")
+    write_partitioned(migration.stored_visits(lines), target, mode="errorifexists")
+    migration.unreadable_stored_lines(lines).write.mode("errorifexists").parquet(f"{target}-set-aside")
+    return read_visits(spark, target)
+
+
+# --- reference statements over ``visits``, ``landing_lines`` and ``stored_lines`` views ---
 
 _COLUMNS = ", ".join(VISIT_COLUMNS)
 
 REINGEST_VISIT_DAYS_SQL = f"""
 WITH fresh AS (
-  SELECT * FROM ({BACKFILL_VISITS_BY_LANDING_DATE_SQL})
+  SELECT * FROM ({landing_jobs.BACKFILL_VISITS_BY_LANDING_DATE_SQL})
   WHERE make_date(year, month, day) BETWEEN DATE '{REPORT_START}' AND DATE '{REPORT_END}')
 SELECT {_COLUMNS} FROM visits WHERE (year, month, day) NOT IN (SELECT (year, month, day) FROM fresh)
 UNION ALL SELECT {_COLUMNS} FROM fresh"""
@@ -73,7 +82,7 @@ UNION ALL SELECT {_COLUMNS} FROM fresh"""
 REFRESH_DAILY_DIAGNOSIS_SUMMARY_SQL = f"""
 SELECT year, month, day, faculty, diagnosis, CAST(count(*) AS BIGINT) AS patient_count
 FROM (SELECT year, month, day, faculty, diagnosis FROM visits
-      UNION ALL SELECT year, month, day, faculty, diagnosis FROM ({BACKFILL_VISITS_BY_LANDING_DATE_SQL}))
+      UNION ALL SELECT year, month, day, faculty, diagnosis FROM ({landing_jobs.BACKFILL_VISITS_BY_LANDING_DATE_SQL}))
 GROUP BY ALL"""
 
 REPAIR_SHIFTED_VISITS_SQL = f"""
@@ -90,3 +99,19 @@ SELECT {_COLUMNS} FROM (
                     CASE WHEN shifted THEN hospital_name ELSE faculty END AS faculty,
                     CASE WHEN NOT shifted THEN hospital_name END AS hospital_name)
   FROM marked)"""
+
+_STORED_DATE = "'(^|/)year=0*([0-9]{1,4})/month=0*([0-9]{1,2})/day=0*([0-9]{1,2})/'"
+_STORED_TEXTS = ", ".join(f"nullif(f[{i + 1}], '\\N') AS {c}" for i, c in enumerate(VISIT_COLUMNS[:14]))
+
+MIGRATE_STORED_TEXT_VISITS_SQL = f"""
+WITH l AS (
+  SELECT string_split(line, chr(1)) AS f,
+         try_cast(lpad(regexp_extract(source_file, {_STORED_DATE}, 2), 4, '0') || '-' ||
+                  regexp_extract(source_file, {_STORED_DATE}, 3) || '-' ||
+                  regexp_extract(source_file, {_STORED_DATE}, 4) AS DATE) AS d
+  FROM stored_lines)
+SELECT {_STORED_TEXTS},
+       CASE WHEN f[15] = '\\N' THEN NULL WHEN f[15] = '' THEN []
+            ELSE list_transform(string_split(f[15], chr(2)), lambda s: nullif(s, '\\N')) END AS services,
+       CAST(year(d) AS INT) AS year, CAST(month(d) AS INT) AS month, CAST(day(d) AS INT) AS day
+FROM l WHERE len(f) = 15 AND d IS NOT NULL"""

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from encounter_analytics.functions.ages import age_band
 from encounter_analytics.functions.math import truncated_mean
-from encounter_analytics.functions.services import service_rows
+from encounter_analytics.functions.services import service_labels, service_rows
 from encounter_analytics.operators.filters import filter_aged_diagnosed, with_age
 from encounter_analytics.operators.ranking import top_n_per_group, top_one_per_group
 from encounter_analytics.operators.services import explode_services
@@ -269,3 +269,30 @@ def service_occurrences(visits: DataFrame) -> DataFrame:
     return explode_services(
         visits.select("year", "month", "day", "faculty", "room", "gender", "services"), keep_empty=True, outer=True
     )
+
+
+def visits_per_hospital(visits: DataFrame) -> DataFrame:
+    """Visit rows per non-NULL hospital name, as stored."""
+    return count_by(visits, ["hospital_name"], drop_null=["hospital_name"])
+
+
+def services_ordered_together(visits: DataFrame) -> DataFrame:
+    """Pairs of services listed in one visit, and how much more often than by chance (``lift``).
+
+    Visits with the same set of services are merged first, so an order set that is used every day is
+    taken apart once. Pairs are then counted map-side.
+    """
+    labels = F.array_sort(F.array_distinct(service_labels(F.col("services"), keep_empty=False)))
+    sets = visits.select(labels.alias("labels")).where(F.size("labels") > 0).groupBy("labels").agg(F.count(F.lit(1)).alias("n"))
+    total = sets.agg(F.sum("n")).scalar()
+    single = sets.select(F.explode("labels").alias("service"), "n").groupBy("service").agg(F.sum("n").alias("visits"))
+    first = sets.select("labels", "n", F.posexplode("labels").alias("place", "service_a"))
+    others = F.slice("labels", F.col("place") + 2, F.size("labels"))
+    pairs = first.select("service_a", F.explode(others).alias("service_b"), "n")
+    both = pairs.groupBy("service_a", "service_b").agg(F.sum("n").alias("visits_both"))
+    of_a = single.select(F.col("service").alias("service_a"), F.col("visits").alias("visits_a"))
+    of_b = single.select(F.col("service").alias("service_b"), F.col("visits").alias("visits_b"))
+    lift = F.col("visits_both").cast("double") * total / (F.col("visits_a").cast("double") * F.col("visits_b"))
+    return both.join(of_a, "service_a").join(of_b, "service_b").select(
+        "service_a", "service_b", "visits_both", "visits_a", "visits_b", lift.alias("lift")
+    )

@@ -7,7 +7,9 @@ in one distributed job instead of one query per request.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encounter_analytics.functions.ages import age_band, age_in_years
@@ -122,6 +124,10 @@ REPORT_FAMILIES = {
 }
 
 
+AGE_BANDS = ("children", "adults", "elders")
+# The column of each report's answers that holds its count or average.
+ANSWER_VALUES = ("total_patients", "patient_count", "count", "average_age", "total", "total_service")
+
 _FAMILY_ROWS = "array<struct<family:string,k1:string,k2:string,n:bigint,s:bigint>>"
 
 
@@ -193,21 +199,13 @@ def family_daily_sums(visits: DataFrame, as_of) -> DataFrame:
     )
 
 
-def _as_answers(report: str, df: DataFrame, fields: list[Column]) -> DataFrame:
-    return df.select(
-        "request_id", F.lit(report).alias("report"), F.to_json(F.struct(*fields)).alias("answer")
-    )
-
-
-def answer_report_requests(requests: DataFrame, visits: DataFrame, as_of) -> DataFrame:
-    """Answer every valid request with the report it names: ``request_id, report, answer``.
+def report_answers(requests: DataFrame, visits: DataFrame, as_of) -> dict[str, DataFrame]:
+    """The answers to all valid requests, one frame per report: ``request_id`` and that report's own columns.
 
-    ``answer`` is one report row as JSON text (NULL fields left out); a
-    request gets as many rows as its report has, and the single-row reports
-    answer an empty range with zeros. Requests naming an unknown report are
-    not answered. The shared per-request sums are computed eagerly and
-    written once under the session's checkpoint directory, so building the
-    result runs one Spark job.
+    A request gets as many rows as its report has; the single-row reports answer an empty range with
+    zeros. Requests naming an unknown report are not answered. The shared per-request sums are
+    computed eagerly and written once under the session's checkpoint directory, so none of the ten
+    frames scans the visits again.
     """
     family_of = F.create_map(*[x for kv in REPORT_FAMILIES.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
     asked = valid_requests(requests).where(F.col("report").isin(list(REPORT_FAMILIES))).withColumn(
@@ -218,63 +216,91 @@ def answer_report_requests(requests: DataFrame, visits: DataFrame, as_of) -> Dat
     sums = answer_ranges(
         asked, daily, ["k1", "k2"], ["n", "s"], request_key=["request_id", "report"], span=span, match=["family"]
     )
-    # Ten report-specific steps read these sums. Writing them once to a table
-    # in a fresh folder under the session's checkpoint directory cuts the
-    # lineage, so no step re-runs the scan or the block join (and, unlike an
-    # unpersisted checkpoint, the sums are computed only once).
     spark = requests.sparkSession
     sums_path = new_run_dir(spark, "request_sums")
     sums.write.mode("errorifexists").parquet(sums_path)
     sums = spark.read.parquet(sums_path)
 
-    def of(report: str) -> DataFrame:
-        return sums.where(F.col("report") == report)
+    def of(report: str, key1: str = "k1", key2: str = "k2", count: str = "n") -> DataFrame:
+        named = [F.col("k1").alias(key1), F.col("k2").alias(key2), F.col("n").alias(count)]
+        return sums.where(F.col("report") == report).select("request_id", *named, "s")
 
     def asked_for(report: str) -> DataFrame:
         return asked.where(F.col("report") == report).select("request_id")
 
-    out = [
-        _as_answers(
-            "total_patients",
-            asked_for("total_patients").join(of("total_patients").select("request_id", "n"), "request_id", "left"),
-            [F.coalesce(F.col("n"), F.lit(0)).alias("total_patients")],
+    totals = of("total_patients", count="total_patients").select("request_id", "total_patients")
+    pairs = of("disease_rate_per_faculty", "faculty", "diagnosis", "patient_count").drop("s")
+    most_common = of("most_common_disease", "faculty", "diagnosis", "patient_count").drop("s")
+    bands = of("age_band_counts").groupBy("request_id").agg(
+        *[F.sum(F.when(F.col("k1") == b, F.col("n"))).alias(f"{b}_count") for b in AGE_BANDS]
+    )
+    ages = of("average_age_by_diagnosis", "diagnosis").withColumn("average_age", (F.col("s") / F.col("n")).cast("long"))
+    return {
+        "total_patients": asked_for("total_patients").join(totals, "request_id", "left").fillna(0),
+        "patients_per_doctor": of("patients_per_doctor", "doctor_name", count="patient_count").select(
+            "request_id", "doctor_name", "patient_count"
+        ),
+        "patients_per_faculty": of("patients_per_faculty", "faculty", count="patient_count").select(
+            "request_id", "faculty", "patient_count"
+        ),
+        "disease_rate_per_faculty": attach_group_totals(pairs, ["request_id", "faculty"], share="disease_rate").select(
+            "request_id", "faculty", "diagnosis", "patient_count", "total_patients", "disease_rate"
+        ),
+        "most_common_disease": top_one_per_group(
+            most_common, ["request_id", "faculty"], "diagnosis", "patient_count"
+        ).select("request_id", "faculty", "diagnosis", "patient_count"),
+        "age_band_counts": asked_for("age_band_counts").join(bands, "request_id", "left").fillna(0),
+        "average_age_by_diagnosis": ages.select("request_id", "diagnosis", "average_age"),
+        "service_counts": of("service_counts", "service", count="total").select("request_id", "service", "total"),
+        "service_gender_pivot": of("service_gender_pivot", "service", "gender", "total").select(
+            "request_id", "service", "gender", "total"
+        ),
+        "services_per_room": of("services_per_room", "room", count="total_service").select(
+            "request_id", "room", "total_service"
         ),
-        _as_answers("patients_per_doctor", of("patients_per_doctor"),
-                    [F.col("k1").alias("doctor_name"), F.col("n").alias("patient_count")]),
-        _as_answers("patients_per_faculty", of("patients_per_faculty"),
-                    [F.col("k1").alias("faculty"), F.col("n").alias("patient_count")]),
-        _as_answers("service_counts", of("service_counts"), [F.col("k1").alias("service"), F.col("n").alias("total")]),
-        _as_answers("service_gender_pivot", of("service_gender_pivot"),
-                    [F.col("k1").alias("service"), F.col("k2").alias("gender"), F.col("n").alias("total")]),
-        _as_answers("services_per_room", of("services_per_room"),
-                    [F.col("k1").alias("room"), F.col("n").alias("total_service")]),
-        _as_answers("average_age_by_diagnosis", of("average_age_by_diagnosis"),
-                    [F.col("k1").alias("diagnosis"), (F.col("s") / F.col("n")).cast("long").alias("average_age")]),
+    }
+
+
+def answer_report_requests(requests: DataFrame, visits: DataFrame, as_of) -> DataFrame:
+    """Answer every valid request with the report it names: ``request_id, report, answer``.
+
+    ``answer`` is one report row as JSON text (NULL fields left out).
+    """
+    parts = [
+        answers.select("request_id", F.lit(report).alias("report"), F.to_json(F.struct(*answers.columns[1:])).alias("answer"))
+        for report, answers in report_answers(requests, visits, as_of).items()
     ]
+    return reduce(DataFrame.unionByName, parts)
 
-    rates = of("disease_rate_per_faculty").select("request_id", F.col("k1").alias("faculty"),
-                                                  F.col("k2").alias("diagnosis"), F.col("n").alias("patient_count"))
-    rates = attach_group_totals(rates, ["request_id", "faculty"], share="disease_rate")
-    out.append(_as_answers("disease_rate_per_faculty", rates,
-                           [F.col(c) for c in ("faculty", "diagnosis", "patient_count", "total_patients", "disease_rate")]))
 
-    pairs = of("most_common_disease").select("request_id", F.col("k1").alias("faculty"),
-                                             F.col("k2").alias("diagnosis"), F.col("n").alias("patient_count"))
-    top = top_one_per_group(pairs, ["request_id", "faculty"], "diagnosis", "patient_count")
-    out.append(_as_answers("most_common_disease", top, [F.col("faculty"), F.col("diagnosis"), F.col("patient_count")]))
+def write_report_answers(requests: DataFrame, visits: DataFrame, as_of, folder: str) -> None:
+    """Write the answers as one table per report, ``<folder>/<report>``, with the report's own columns."""
+    for report, answers in report_answers(requests, visits, as_of).items():
+        answers.write.mode("errorifexists").parquet(f"{folder}/{report}")
 
-    bands = of("age_band_counts").groupBy("request_id").agg(
-        *[F.sum(F.when(F.col("k1") == b, F.col("n"))).alias(f"{b}_count") for b in ("children", "adults", "elders")]
-    )
-    out.append(
-        _as_answers(
-            "age_band_counts",
-            asked_for("age_band_counts").join(bands, "request_id", "left"),
-            [F.coalesce(F.col(f"{b}_count"), F.lit(0)).cast("long").alias(f"{b}_count") for b in ("children", "adults", "elders")],
+
+def stack_report_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """The answer tables as one: ``request_id, report, key1, key2, value, disease_rate``.
+
+    The keys are the report's grouping columns, or the age band; ``value`` is its count or average.
+    """
+
+    def stacked(report: str) -> DataFrame:
+        table = spark.read.parquet(f"{folder}/{report}")
+        if report == "age_band_counts":
+            bands = [F.struct(F.lit(b).alias("band"), F.col(f"{b}_count").alias("count")) for b in AGE_BANDS]
+            table = table.select("request_id", F.inline(F.array(*bands)))
+        value = next(c for c in table.columns if c in ANSWER_VALUES)
+        keys = table.columns[1 : table.columns.index(value)]
+        key1, key2 = [*(F.col(k) for k in keys), F.lit(None), F.lit(None)][:2]
+        rate = F.col("disease_rate") if "disease_rate" in table.columns else F.lit(None)
+        return table.select(
+            "request_id",
+            F.lit(report).alias("report"),
+            key1.cast("string").alias("key1"),
+            key2.cast("string").alias("key2"),
+            F.col(value).cast("long").alias("value"),
+            rate.cast("double").alias("disease_rate"),
         )
-    )
 
-    result = out[0]
-    for part in out[1:]:
-        result = result.unionByName(part)
-    return result
+    return reduce(DataFrame.unionByName, map(stacked, REPORT_FAMILIES))

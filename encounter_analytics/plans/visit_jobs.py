@@ -628,3 +628,81 @@ def run_dedupe_replayed_visits(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 DEDUPE_REPLAYED_VISITS_SQL = f"SELECT DISTINCT {_ALL_COLUMNS} FROM visits"
+
+
+def run_visits_per_hospital(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits per hospital in the report quarter."""
+    return reports.visits_per_hospital(_quarter(spark, tables_dir))
+
+
+VISITS_PER_HOSPITAL_SQL = f"""
+SELECT hospital_name, CAST(count(*) AS BIGINT) AS patient_count FROM visits
+WHERE {_IN_QUARTER} AND hospital_name IS NOT NULL GROUP BY hospital_name"""
+
+
+def run_services_ordered_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Services ordered in the same visit in the report quarter."""
+    return reports.services_ordered_together(_quarter(spark, tables_dir))
+
+
+SERVICES_ORDERED_TOGETHER_SQL = f"""
+WITH v AS (
+  SELECT row_number() OVER () AS visit, list_distinct(list_transform(
+           list_filter(services, lambda s: s IS NOT NULL), lambda s: replace(s, '"', ''))) AS labels
+  FROM visits WHERE {_IN_QUARTER}),
+s AS (SELECT visit, unnest(labels) AS service FROM v),
+c AS (SELECT service, count(*) AS n FROM s GROUP BY service)
+SELECT a.service AS service_a, b.service AS service_b, CAST(count(*) AS BIGINT) AS visits_both,
+       CAST(any_value(ca.n) AS BIGINT) AS visits_a, CAST(any_value(cb.n) AS BIGINT) AS visits_b,
+       CAST(count(*) AS DOUBLE) * (SELECT count(DISTINCT visit) FROM s) / (any_value(ca.n) * any_value(cb.n)) AS lift
+FROM s a JOIN s b ON a.visit = b.visit AND a.service < b.service
+JOIN c ca ON ca.service = a.service JOIN c cb ON cb.service = b.service
+GROUP BY a.service, b.service"""
+
+
+def run_return_visits_per_faculty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients of each faculty who came back within 30 days of a stay in the report quarter."""
+    return history.return_visits_per_faculty(_visits(spark, tables_dir), REPORT_START, REPORT_END)
+
+
+RETURN_VISITS_PER_FACULTY_SQL = f"""
+WITH p AS (SELECT DISTINCT faculty, patient_id, make_date(year, month, day) AS d FROM visits
+           WHERE patient_id IS NOT NULL AND patient_id <> 'P999999999999'),
+s AS (SELECT *, EXISTS (SELECT 1 FROM p q WHERE q.patient_id = p.patient_id AND q.d > p.d AND q.d <= p.d + 30) AS back
+      FROM p WHERE faculty IS NOT NULL AND d BETWEEN DATE '{REPORT_START}' AND DATE '{REPORT_END}')
+SELECT faculty, CAST(count(*) AS BIGINT) AS stays, CAST(count(*) FILTER (WHERE back) AS BIGINT) AS returned,
+       CAST(count(*) FILTER (WHERE back) AS DOUBLE) / count(*) AS return_rate
+FROM s GROUP BY faculty"""
+
+
+def run_weekly_diagnosis_excess(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits per week and diagnosis against the eight weeks before."""
+    return history.weekly_diagnosis_excess(_visits(spark, tables_dir))
+
+
+WEEKLY_DIAGNOSIS_EXCESS_SQL = """
+WITH c AS (
+  SELECT CAST(date_trunc('week', make_date(year, month, day)) AS DATE) AS w, diagnosis, count(*) AS n
+  FROM (SELECT DISTINCT * FROM visits) WHERE diagnosis <> '' GROUP BY ALL),
+e AS (SELECT a.w, a.diagnosis, a.n, coalesce((SELECT sum(b.n) FROM c b WHERE b.diagnosis = a.diagnosis
+             AND b.w < a.w AND b.w >= a.w - 56), 0) / 8.0 AS expected
+      FROM c a WHERE a.w >= (SELECT min(date_trunc('week', make_date(year, month, day))) + INTERVAL 56 DAY FROM visits))
+SELECT w AS week_start, diagnosis, CAST(n AS BIGINT) AS visit_count, CAST(expected AS DOUBLE) AS expected,
+       CAST(n - expected AS DOUBLE) AS excess
+FROM e"""
+
+
+def run_patient_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current record per identified patient."""
+    return history.patient_register(_visits(spark, tables_dir))
+
+
+def _latest_sql(column: str) -> str:
+    order = f"ORDER BY make_date(year, month, day) DESC, {column}"
+    return f"first({column} {order}) FILTER (WHERE trim({column}, ' ') <> '') AS {column}"
+
+
+PATIENT_REGISTER_SQL = f"""
+SELECT patient_id, {", ".join(map(_latest_sql, ("subscriber_id", "patient_name", "gender", "birth_date", "address")))},
+       coalesce(list_sort(list(DISTINCT medical_record) FILTER (WHERE medical_record IS NOT NULL)), []) AS medical_records
+FROM visits WHERE patient_id <> 'P999999999999' GROUP BY patient_id"""

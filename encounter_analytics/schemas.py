@@ -88,6 +88,9 @@ ENVELOPE_SCHEMA = StructType(
     ]
 )
 
+# Patient id that the hospitals send for people whom they could not identify.
+UNIDENTIFIED_PATIENT = "P999999999999"
+
 # The 15 data columns of a visit, in table order, followed by the partition columns.
 VISIT_DATA_COLUMNS = [
     "id",
@@ -136,3 +139,11 @@ REPORT_REQUEST_SCHEMA = StructType(
         StructField("requested_at", TimestampType()),
     ]
 )
+
+STORED_LINE_SCHEMA = StructType(
+    [
+        StructField("line_id", LongType()),
+        StructField("source_file", StringType()),
+        StructField("line", StringType()),
+    ]
+)

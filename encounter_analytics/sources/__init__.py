@@ -1,6 +1,7 @@
 """Sources and sinks: landed lines, the visit table and the request log."""
 
 from encounter_analytics.sources.landing import (
+    latest_landing,
     read_landed_text,
     read_landing_lines,
     read_messages,
@@ -13,6 +14,7 @@ from encounter_analytics.sources.visits import append_visits, read_visits, repla
 
 __all__ = [
     "append_visits",
+    "latest_landing",
     "read_landed_text",
     "read_landing_lines",
     "read_messages",

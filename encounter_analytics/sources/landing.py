@@ -67,3 +67,12 @@ def stream_landing_lines(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
+
+
+def latest_landing(lines: DataFrame) -> DataFrame:
+    """Each line of each landed file once: where a file landed again, the line that landed last.
+
+    Of lines that landed at the same time, the one with the greatest ``line_id`` is kept.
+    """
+    newest = F.max_by(F.struct("line_id", "landed_at", "body"), F.struct("landed_at", "line_id")).alias("line")
+    return lines.groupBy("source_file", "line_no").agg(newest).select("line.line_id", "source_file", "line_no", "line.landed_at", "line.body")

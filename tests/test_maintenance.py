@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from encounter_analytics.plans import maintenance
+from encounter_analytics.plans import maintenance, migration
 from encounter_analytics.schemas import VISIT_COLUMNS, VISIT_SCHEMA
 from encounter_analytics.sources import read_visits, write_partitioned
 from encounter_analytics.streaming import append_to_table, create_visit_table, run_until_caught_up, store_batch
@@ -104,3 +104,19 @@ def test_a_repeated_batch_adds_nothing_to_the_named_table(spark, frame, scratch)
     run_until_caught_up(append_to_table(stream, name, f"{scratch}/two"))
     assert rows(read_visits(spark, name)) == Counter({k: n * f for part, f in ((old, 3), (new, 4)) for k, n in rows(part).items()})
     assert {r.batch[-2:] for r in spark.table(name).select("batch").collect()} == {"al", "-0", "-1"}
+
+
+def test_every_stored_line_becomes_a_visit_or_is_set_aside(spark):
+    # Made-up stored lines: good ones, one with a field too many, one cut off, and bad paths.
+    good = "\x01".join(["m1", "\\N", "P1", "", " ", "\\n", *["x"] * 8, "a\x02\\N\x02\x02b"])
+    path = "old/year=2024/month=05/day=7/part-0"
+    lines = [(1, path, good), (2, path, good), (3, path, good + "\x01"), (4, path, good[:9]), (5, "year=2024/month=2/day=30/p", good),
+             (6, "year=2024/part/month=2/day=3/p", good), (7, path, good[: good.rindex("\x01") + 1]), (8, "", good)]
+    stored = spark.createDataFrame(lines, "line_id long, source_file string, line string")
+    got = migration.stored_visits(stored).collect()
+    assert sorted(repr(r.services) for r in got) == ["['a', None, '', 'b']", "['a', None, '', 'b']", "[]"]
+    assert {(r.subscriber_id, r.medical_record, r.patient_name, r.gender, r.year, r.month, r.day) for r in got} == {
+        (None, "", " ", "\\n", 2024, 5, 7)
+    }
+    aside = migration.unreadable_stored_lines(stored)
+    assert sorted(map(tuple, aside.collect())) == [lines[i] for i in (2, 3, 4, 5, 7)]
