@@ -89,12 +89,14 @@ def run_stream_lines_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame
     return latest_rows(spark, f"{run}/updates", ["window_start"])
 
 
-def run_stream_late_lines_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines per landing hour, dropping lines more than a day behind the newest seen."""
-    run = new_run_dir(spark, "late_lines_stream")
-    aggregated = lines_per_hour(_line_stream(spark, tables_dir), late_after=LATE_LINE_TOLERANCE)
+def count_lines_but_late_ones(lines: DataFrame, run: str) -> DataFrame:
+    """Lines per landing hour so far, dropping lines more than a day behind the newest seen.
+
+    State and counts are kept under ``run``; calling it again goes on with what has arrived since.
+    """
+    aggregated = lines_per_hour(lines, late_after=LATE_LINE_TOLERANCE)
     run_until_caught_up(start_update_log(aggregated, f"{run}/updates", f"{run}/checkpoint"))
-    return latest_rows(spark, f"{run}/updates", ["window_start"])
+    return latest_rows(lines.sparkSession, f"{run}/updates", ["window_start"])
 
 
 def run_stream_service_counts_from_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
