@@ -10,8 +10,8 @@ and counted.
 
 Three steps keep the shuffles small. Equal texts are represented by the first of them. Minimisers
 that a single document holds cannot hide a repetition, so their runs never travel. A minimiser
-that very many documents hold would crowd its bucket; its windows are compared as digests,
-counted before the shuffle and dealt out by their own value.
+that very many documents hold would crowd its bucket; its equal runs are merged before the shuffle,
+and only the windows of different runs are compared, each dealt out by its own digest.
 """
 
 from __future__ import annotations
@@ -167,23 +167,45 @@ def _packed(window: int):
 
 def _single_windows(packed: DataFrame, window: int) -> DataFrame:
     """Each window of the packed runs, as its place in the run and the digest of its words."""
-    words = F.split("words", " ")
+    kept = [c for c in packed.columns if c != "words"]
     one = F.explode(
         F.transform(
             F.sequence(F.lit(0), F.size("list") - window),
             lambda i: F.struct(i.alias("place"), F.unhex(F.md5(F.array_join(F.slice("list", i + 1, window), " "))).alias("digest")),
         )
     )
-    split = packed.select("doc_id", "text_key", "key", "start", words.alias("list"))
-    return split.select("doc_id", "text_key", "key", "start", one.alias("window")).select(
-        "doc_id", "text_key", "key", "start", "window.place", "window.digest"
-    )
+    split = packed.select(*kept, F.split("words", " ").alias("list"))
+    return split.select(*kept, one.alias("window")).select(*kept, "window.place", "window.digest")
+
+
+def _bit(place: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+
+def _marks_in_buckets(packed: DataFrame, window: int) -> DataFrame:
+    """``doc_id, text_key, start, bits``: the windows of each run that an earlier document holds."""
+    windows = _single_windows(packed.repartition("key"), window)
+    first = F.min("doc_id").over(Window.partitionBy("key", "digest"))
+    repeated = windows.withColumn("first", first).where("doc_id > first")
+    marks = repeated.groupBy("key", "doc_id", "text_key", "start").agg(F.bit_or(_bit(F.col("place"))).alias("bits"))
+    return marks.drop("key")
+
 
+def _marks_of_crowds(packed: DataFrame, window: int) -> DataFrame:
+    """The same for minimisers of very many documents, where most runs are equal.
 
-def _marks(windows: DataFrame, *by: str) -> DataFrame:
-    """One row per run: the bits of its windows that an earlier document holds."""
-    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("place"))).alias("bits")
-    return windows.where("doc_id > first").groupBy(*by, "doc_id", "text_key", "start").agg(bits).drop("key")
+    A run's first holder keeps the windows that no earlier run has; all later holders lose the whole run.
+    """
+    named = packed.withColumn("run", F.unhex(F.md5("words")))
+    runs = named.groupBy("run").agg(F.min("doc_id").alias("holder"), F.first("words").alias("words"))
+    windows = _single_windows(runs, window)
+    firsts = windows.groupBy("digest").agg(F.min("holder").alias("first"))
+    older = windows.join(firsts, "digest").where("holder > first")
+    older = older.groupBy("run").agg(F.bit_or(_bit(F.col("place"))).alias("bits"))
+    judged = named.join(runs.select("run", "holder").join(older, "run", "left"), "run")
+    whole = _bit(F.size(F.split("words", " ")) - window + 1) - 1
+    bits = F.when(F.col("doc_id") > F.col("holder"), whole).otherwise(F.col("bits")).alias("bits")
+    return judged.select("doc_id", "text_key", "start", bits).where("bits is not null")
 
 
 def _without_passages(window: int):
@@ -239,7 +261,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW, crowd:
     holders = single.groupBy("key").agg(
         F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), (F.count("*") > crowd).alias("crowded")
     )
-    shared = single.join(holders.where("low < high").select("key", "crowded"), "key")
+    shared = written(single.join(holders.where("low < high").select("key", "crowded"), "key"), f"{folder}/shared")
     by_text = texts.repartition("doc_id", "text_key")
 
     def packed(crowded: Column) -> DataFrame:
@@ -247,12 +269,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW, crowd:
         rows = by_text.join(wanted, ["doc_id", "text_key"]).select("doc_id", "text_key", "text", "runs")
         return rows.mapInArrow(_packed(window), "doc_id long, text_key long, key long, start int, words string")
 
-    in_buckets = _single_windows(packed(~F.col("crowded")).repartition("key"), window)
-    first = F.min("doc_id").over(Window.partitionBy("key", "digest"))
-    marks = _marks(in_buckets.withColumn("first", first), "key")
-    spread = _single_windows(packed(F.col("crowded")), window)
-    marks = marks.union(_marks(spread.join(spread.groupBy("digest").agg(F.min("doc_id").alias("first")), "digest")))
-
+    marks = _marks_in_buckets(packed(~F.col("crowded")), window).union(_marks_of_crowds(packed(F.col("crowded")), window))
     by_document = marks.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "bits")).alias("marks"))
     copied = copies.withColumn("copy", F.lit(True))
     result = by_text.join(by_document, ["doc_id", "text_key"], "left").join(copied, ["doc_id", "text_key"], "left")
