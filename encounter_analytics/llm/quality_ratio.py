@@ -17,6 +17,9 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encounter_analytics.workspace import new_run_dir
+
+from .components import written
 from .words import WORD, double_array, let, plain_spaces, words_of
 
 BUCKETS = 1 << 16
@@ -72,15 +75,37 @@ def trusted_ids(labels: DataFrame) -> DataFrame:
     return labels.where(good).select("doc_id").distinct()
 
 
+def id_bitmaps(ids: DataFrame) -> DataFrame:
+    """The set of doc_ids as one bitmap for every range of 32,768 ids: ``range`` and ``bits``.
+
+    With one bit for an id, Spark can broadcast the set up to some eighty million documents; only
+    beyond that a join with it has to shuffle their texts.
+    """
+    return ids.groupBy(F.bitmap_bucket_number("doc_id").alias("range")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("doc_id")).alias("bits")
+    )
+
+
+def has_bit(bits: Column, doc_id: Column) -> Column:
+    """1 if the bitmap of the document's range has its bit, else 0."""
+    place = F.bitmap_bit_position(doc_id)
+    byte = F.conv(F.hex(F.substring(bits, (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return F.coalesce(F.getbit(byte, (place % 8).cast("int")).cast("int"), F.lit(0))
+
+
 def bucket_log_ratios(documents: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> list[float]:
     """Log of trusted over raw probability for every bucket, from one pass over all documents.
 
-    ``trusted`` holds the distinct ids of the trusted documents. Their counts are smoothed towards the raw distribution, so a bucket that trusted text says
-    little about counts for little. Without trusted text every ratio is 0.
+    ``trusted`` holds the distinct ids of the trusted documents. Their counts are smoothed towards the raw
+    distribution, so a bucket that trusted text says little about counts for little. Without trusted
+    text every ratio is 0.
     """
-    marked = documents.select("doc_id", "text").join(trusted.withColumn("trusted", F.lit(1)), "doc_id", "left")
+    ranged = documents.select("doc_id", "text", F.bitmap_bucket_number("doc_id").alias("range"))
+    # As a written table its size is known when the join is planned, so texts are not shuffled in advance.
+    bitmaps = written(id_bitmaps(trusted), f"{new_run_dir(documents.sparkSession, 'trusted')}/bitmaps")
+    marked = ranged.join(bitmaps, "range", "left")
     counts = (
-        marked.select(F.coalesce("trusted", F.lit(0)).alias("trusted"), word_hashes(F.col("text")).alias("words"))
+        marked.select(has_bit(F.col("bits"), F.col("doc_id")).alias("trusted"), word_hashes(F.col("text")).alias("words"))
         .select("trusted", F.explode(F.concat("words", pair_hashes(F.col("words")))).alias("ngram"))
         .groupBy(F.pmod("ngram", F.lit(buckets)).alias("bucket"))
         .agg(F.count("*").alias("raw"), F.sum("trusted").alias("good"))
