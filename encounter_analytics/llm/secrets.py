@@ -163,11 +163,10 @@ def redact_secrets(documents: DataFrame) -> DataFrame:
         return F.concat(state["done"], F.substring(text, state["at"] + 1, F.char_length(text)))
 
     names = documents.columns
-    others = [c for c in names if c not in ("doc_id", "text")]
-    found = find_secrets(documents, "text", *others)
+    found = find_secrets(documents.select("doc_id", "text", F.struct(*names).alias("row")), "text", "row")
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
     clean = F.when(F.size("spans") == 0, text).otherwise(F.aggregate("spans", start, cut, rest))
-    return found.withColumn("text", clean).select(*names)
+    return found.select(*[clean.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in names])
 
 
 def secret_digest(found: DataFrame) -> DataFrame:
