@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encounter_analytics.llm import jaccard_join, language_mix, line_dedup, packing, secrets
+from encounter_analytics.llm.words import words_of
 from encounter_analytics.workspace import new_run_dir
 
 # The least share of a text that its main language must have.
@@ -36,24 +37,28 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first of all lines that say the same."""
+    """Keep the first of all lines that say the same; null texts and texts without words stay."""
     return line_dedup.drop_repeated_lines(docs).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates; null and empty texts are no duplicates."""
     groups = jaccard_join.near_duplicates(docs, words=5, percent=80)
     return docs.join(groups.where("component_id != doc_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replace secrets in the texts by a mark."""
+    """Replace secrets in the texts by a mark; null texts stay null."""
     return secrets.redact_secrets(docs).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The packing plan of all documents that are left."""
-    return packing.pack_table(docs)
+    """The packing plan of all documents that are left.
+
+    They hold no near duplicates any more, so only documents of one source are kept apart. A
+    document without words is listed without a sequence.
+    """
+    return packing.pack_documents(docs, F.size(words_of(F.col("text"))), F.lit(None))
 
 
 STAGES = [
