@@ -1,12 +1,18 @@
 """Checks on the landed message lines: bad lines, bundle shapes, file audit and resends.
 
-All checks are narrow scans plus at most one aggregation; JSON is parsed with
+All checks are narrow scans plus at most one aggregation. JSON is parsed with
 native expressions (``json_object_keys``, ``from_json``, variants) on the
-executors.
+executors; only the field profile, which follows fields to any depth, reads it in Python.
 """
 
 from __future__ import annotations
 
+import json
+import sys
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +21,9 @@ from encounter_analytics.functions.json_text import is_json_object
 from encounter_analytics.operators.bundles import bundle_texts, bundles_of, explode_bundles, parse_message, parse_messages
 from encounter_analytics.schemas import MESSAGE_SCHEMA
 
+# Functions that run in Python workers travel with the job, so workers need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 NOT_JSON_OBJECT = "not_json_object"
 NO_BUNDLES = "no_bundles"
 
@@ -127,3 +136,55 @@ def infer_message_schema(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.schema_of_variant_agg("message").alias("inferred_schema"),
     ).withColumn("declared_schema", F.lit(MESSAGE_SCHEMA.simpleString()))
+
+
+_JSON_TYPES = {dict: "object", list: "list", str: "string", bool: "boolean", type(None): "null"}
+
+
+def message_fields(message: dict) -> Iterator[tuple[str, str]]:
+    """Path and type of every value inside a message; ``[]`` stands for the elements of a list."""
+    open_values = [("", message)]
+    while open_values:
+        path, value = open_values.pop()
+        if path:
+            yield path, _JSON_TYPES.get(type(value), "number")
+        if isinstance(value, dict):
+            open_values += [(f"{path}.{name}" if path else name, inner) for name, inner in value.items()]
+        elif isinstance(value, list):
+            open_values += [(f"{path}[]", inner) for inner in value]
+
+
+def _profile_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lines as one row per path and type with the batch's counts and landing times."""
+    for batch in batches:
+        found: dict[tuple[str, str], list] = {}
+        for landed_at, body in zip(batch.column("landed_at").to_pylist(), batch.column("body").to_pylist()):
+            seen = set()
+            for field in message_fields(json.loads(body, strict=False)):
+                row = found.setdefault(field, [0, 0, landed_at, landed_at])
+                row[1] += 1
+                if field not in seen:
+                    seen.add(field)
+                    row[0] += 1
+                    row[2], row[3] = min(row[2], landed_at), max(row[3], landed_at)
+        rows = [(path.encode("utf-8", "replace").decode(), kind, *row) for (path, kind), row in found.items()]
+        types = [pa.string(), pa.string(), *[pa.int64()] * 4]
+        columns = zip(*rows) if rows else [()] * len(types)
+        names = ["path", "type", "lines", "occurrences", "first", "last"]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+
+
+def message_field_profile(lines: DataFrame) -> DataFrame:
+    """Every field that messages hold, at any depth, by path and type: how often, and landed from when to when.
+
+    ``lines`` counts the lines with such a value, ``occurrences`` the values. Only lines that are one JSON object
+    count. Tasks send one row per field and batch, however many lines they read.
+    """
+    good = lines.where(is_json_object(F.col("body"))).select(F.unix_micros("landed_at").alias("landed_at"), "body")
+    parts = good.mapInArrow(_profile_batches, "path string, type string, lines long, occurrences long, first long, last long")
+    return parts.groupBy("path", "type").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("occurrences").alias("occurrences"),
+        F.timestamp_micros(F.min("first")).alias("first_landed_at"),
+        F.timestamp_micros(F.max("last")).alias("last_landed_at"),
+    )

@@ -88,6 +88,11 @@ def run_infer_message_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing_checks.infer_message_schema(_lines(spark, tables_dir))
 
 
+def run_message_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which fields the message feed really sends, of which type, how often and since when."""
+    return landing_checks.message_field_profile(_lines(spark, tables_dir))
+
+
 # --- reference statements over a ``landing_lines`` view -------------------------
 
 _IS_OBJECT = "(CASE WHEN coalesce(json_valid(body), false) THEN json_type(body) = 'OBJECT' ELSE false END)"

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from encounter_analytics.operators import explode_bundles, lines_to_visits
-from encounter_analytics.plans.landing_checks import explode_message_bundles, quarantine_malformed_lines
+from encounter_analytics.plans.landing_checks import explode_message_bundles, message_field_profile, quarantine_malformed_lines
 from encounter_analytics.schemas import VISIT_DATA_COLUMNS
 from encounter_analytics.sources import read_messages
 
@@ -191,3 +191,17 @@ def test_narrow_parse_gives_the_same_values(spark, columns):
     narrow = lines_to_visits(lines, columns=columns)
     assert narrow.columns == ["id", *columns]
     assert sorted(map(repr, narrow.collect())) == sorted(map(repr, full.collect()))
+
+
+def test_field_profile_counts_lines_and_values(spark):
+    # Made-up messages with mixed types, repeated names and lines that are not messages.
+    bodies = ['{"a":[{"b":1},{"b":"x"},5,[null]],"c":{"d":true,"d":2}}', '{"a":[{"b":2.5}],"\\u0063":{}}', "[1]", "{", "{}"]
+    lines = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "n int, body string").selectExpr(
+        "timestamp_seconds(n) landed_at", "body"
+    )
+    got = message_field_profile(lines).selectExpr("path", "type", "lines", "occurrences", "unix_seconds(first_landed_at)", "unix_seconds(last_landed_at)")
+    assert {tuple(r) for r in got.collect()} == {
+        ("a", "list", 2, 2, 0, 1), ("a[]", "object", 2, 3, 0, 1), ("a[]", "number", 1, 1, 0, 0), ("a[]", "list", 1, 1, 0, 0),
+        ("a[][]", "null", 1, 1, 0, 0), ("a[].b", "number", 2, 2, 0, 1), ("a[].b", "string", 1, 1, 0, 0),
+        ("c", "object", 2, 2, 0, 1), ("c.d", "number", 1, 1, 0, 0),
+    }
