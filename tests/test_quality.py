@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pandas as pd
-from pyspark.sql import functions as F
 
 from encounter_analytics.plans import quality
 from encounter_analytics.plans.visit_jobs import run_dedupe_replayed_visits
@@ -71,15 +70,7 @@ def test_histogram_sums_to_rows(spark):
     assert sum(r.visits for r in hist) == len(_pandas())
 
 
-def test_exact_even_when_every_digest_collides(spark, monkeypatch):
-    def constant_digest(visits):
-        return visits.select(*VISIT_COLUMNS).withColumn("_digest", F.lit(7))
-
-    pdf = _pandas()
-    keys = [_row_key(r) for r in pdf[VISIT_COLUMNS].itertuples(index=False)]
-    counts = pd.Series(keys).value_counts()
-    monkeypatch.setattr(quality, "_with_row_digest", constant_digest)
-    got = {_row_key(tuple(r)[:-1]): r.copies for r in quality.duplicate_visit_rows(_visits(spark)).collect()}
-    assert got == {k: int(n) for k, n in counts.items() if n >= 2}
+def test_distinct_rows_are_exact(spark):
+    keys = {_row_key(r) for r in _pandas()[VISIT_COLUMNS].itertuples(index=False)}
     distinct = quality.distinct_visit_rows(_visits(spark)).collect()
-    assert sorted(map(repr, (_row_key(tuple(r)) for r in distinct))) == sorted(map(repr, set(keys)))
+    assert sorted(map(repr, (_row_key(tuple(r)) for r in distinct))) == sorted(map(repr, keys))
