@@ -1,18 +1,16 @@
 """Fuzzy line deduplication across all documents.
 
-Lines are the parts of a text between line ends. Each line is reduced to a MinHash signature, the
-smallest hashes of its character shingles. Lines that share any one of them are candidates (a
-band is a single value, which favours recall), and candidates are verified by the exact Jaccard
-similarity of all their character shingles. Union-find over the verified links gives groups of
-lines that say the same, and the first line of each group in the corpus stays.
-
-Signatures of long lines use the shingles that start a word, which is a sample that edits
-elsewhere do not shift; short lines use all shingles. Everything runs as DataFrame operations, and equal lines are one line throughout.
-
-A band that many lines share mostly stands for a common phrase. Its lines meet again by their
-rare shingles: with shingles ordered from rare to common, two similar lines always share one of
-the first few. Only lines that consist of common shingles almost entirely are left after that.
-They are compared in blocks of a bounded size, except where links already connect them.
+Lines are the parts of a text between line ends. Each distinct line gets a MinHash signature of its
+character shingles, cut into bands. Lines that agree in a band are candidates, and every candidate
+is verified by the exact Jaccard similarity of all character shingles. Union-find over the links
+gives groups of lines that say the same, and the first line of each group in the corpus stays.
+
+Two lines are linked if they share a band and are similar enough, however many others share that
+band. Each line of a band is first compared with one line of it, which connects nearly all groups of
+copies at a cost that grows with their number only. Where a band still holds lines that nothing
+connects, those are compared with each other in blocks of a bounded size.
+
+Everything runs as DataFrame operations, and equal lines are one line throughout.
 """
 
 from __future__ import annotations
@@ -23,175 +21,137 @@ from pyspark.sql import functions as F
 from encounter_analytics.workspace import new_run_dir
 
 from .components import connected_components, written
-from .words import WORD, let
+from .words import WORD
 
 SIMILAR_PERCENT = 80
-# Bands are the first few values of a signature. Candidates that agree in one value of the whole signature
-# only share a phrase; similar lines agree in more.
-SIGNATURE = 8
-BANDS = 4
-MIN_AGREED = 2
-# Bands and shingles of up to this many lines compare them pair by pair.
-SMALL_GROUP = 32
-# Lines of common shingles are compared in pairs of blocks of about this many.
+# A band holds the first few hashes of a line's shingles from a start of its own on, going on with the smallest
+# after the largest: the minimum of the hashes turned by that start. Lines with a similarity of 0.8 agree in all
+# values of a band with a probability of 0.4 or so, and at least one of eight bands finds nearly all of them.
+BANDS = 8
+STARTS = [-(2**63) + i * (2**64 // BANDS) + 1 for i in range(BANDS)]
+# Lines that nothing connects are compared in pairs of blocks of about this many.
 BLOCK = 500
-# Shingles for signatures: 20 characters from the start of a word, so that common phrases rarely make a
-# candidate. Short lines hold too few of those and use all their shingles of 8 characters; lines of under 8
-# characters only match when equal. Lines from LONG_LINE to SHORT_LINE characters have both kinds, as similar
-# lines may lie on either side: one of under 40 characters is never similar to one of over 50.
-LONG_LINE = 40
-SHORT_LINE = 50
-LONG_STARTS = r"(?s)(?<!\S)(?=(\S.{19}))"
-SHORT_SHINGLES = r"(?s)(?=(.{8}))"
-
-
-def signatures(line: Column) -> Column:
-    """The smallest distinct hashes of the line's shingles, one array for each kind of shingle."""
-
-    def smallest(pattern: str, used: Column) -> Column:
-        found = F.when(used, F.regexp_extract_all(line, F.lit(pattern), F.lit(1))).otherwise(F.array().cast("array<string>"))
-        return F.slice(F.sort_array(F.array_distinct(F.transform(found, lambda s: F.xxhash64(s)))), 1, SIGNATURE)
+SHINGLES = r"(?s)(?=(.{5}))"
+# Signatures of prose only use the shingles that start a word, which are longer and a sixth as many. Lines
+# that are short or have few words use all shingles. Similar lines may lie on either side of these bounds,
+# so lines between them have both signatures.
+WORD_STARTS = r"(?s)(?=(\S.{7}))\S++"
+PROSE_FROM, PROSE_CERTAIN = 80, 110
+CHARACTERS_A_WORD, MOST_CHARACTERS_A_WORD = 10, 16
+# Values in a band of either signature; the longer shingles are rarer, so fewer tell lines apart.
+KINDS = {"prose": 3, "every": 4}
 
-    size = F.char_length(line)
-    return F.array(smallest(LONG_STARTS, size >= LONG_LINE), smallest(SHORT_SHINGLES, size <= SHORT_LINE))
 
+def with_bands(lines: DataFrame) -> DataFrame:
+    """Adds ``bands``, the bands of each line's signatures as hashes; a line of under five characters has none.
 
-def shingle_set(line: Column) -> Column:
-    """All distinct five-character shingles of a line; a shorter line is one shingle."""
-    found = F.regexp_extract_all(line, F.lit(r"(?s)(?=(.{5}))"), F.lit(1))
-    return F.when(F.char_length(line) < 5, F.array(line)).otherwise(F.array_distinct(found))
-
-
-def lines_of(documents: DataFrame) -> DataFrame:
-    """doc_id, line_no (from 0) and line of every line that holds a word."""
-    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.where(F.col("line").rlike(WORD))
-
-
-def agree(a: Column, b: Column) -> Column:
-    """Whether two signatures have enough values in common for their lines to be compared."""
-    return F.size(F.array_intersect(a, b)) >= F.least(F.lit(MIN_AGREED), F.size(a), F.size(b))
+    Built in steps, so that each array is made once.
+    """
 
+    def hashes(found: Column) -> Column:
+        return F.sort_array(F.array_distinct(F.transform(found, lambda s: F.xxhash64(s))))
 
-def close(shared: Column, sizes: Column, percent: int) -> Column:
-    """Whether two sets are similar, by the size of their intersection and the sum of their sizes."""
-    return 100 * shared >= percent * (sizes - shared)
+    size, words = F.char_length("line"), F.size("starts")
+    prose = (size >= PROSE_FROM) & (words * MOST_CHARACTERS_A_WORD >= size)
+    certain = (size >= PROSE_CERTAIN) & (words * CHARACTERS_A_WORD >= size)
+    found = lines.withColumn("starts", F.regexp_extract_all("line", F.lit(WORD_STARTS), F.lit(1)))
+    found = found.withColumns({"prose": F.when(prose, F.col("starts")), "every": ~certain & (size >= 5)}).drop("starts")
+    found = found.withColumn("every", F.when(F.col("every"), F.regexp_extract_all("line", F.lit(SHINGLES), F.lit(1))))
+    found = found.withColumns({kind: hashes(F.col(kind)) for kind in KINDS})
+    starts = F.array(*map(F.lit, STARTS))
+    found = found.withColumns({f"{kind}_marked": F.sort_array(F.concat(kind, starts)) for kind in KINDS})
+    found = found.withColumns({kind: F.concat(kind, F.slice(kind, 1, values)) for kind, values in KINDS.items()})
 
+    def bands(kind: str) -> Column:
+        def cut(start: Column, i: Column) -> Column:
+            first = F.array_position(f"{kind}_marked", start).cast("int") - i
+            return F.xxhash64(F.slice(kind, first, KINDS[kind]), F.lit(kind))
 
-def similar_lines(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of line keys whose lines are similar enough; ``texts`` has key and line."""
-    texts = texts.select("key", "line")
-    left = pairs.join(texts.withColumnsRenamed({"key": "a", "line": "line_a"}), "a")
-    both = left.join(texts.withColumnsRenamed({"key": "b", "line": "line_b"}), "b")
+        return F.when(F.col(kind).isNotNull(), F.transform(starts, cut)).otherwise(F.array().cast("array<bigint>"))
 
-    def similar(sets: Column) -> Column:
-        return close(F.size(F.array_intersect(sets["a"], sets["b"])), F.size(sets["a"]) + F.size(sets["b"]), percent)
+    return found.select(*lines.columns, F.array_distinct(F.concat(*map(bands, KINDS))).alias("bands"))
 
-    sets = F.struct(shingle_set(F.col("line_a")).alias("a"), shingle_set(F.col("line_b")).alias("b"))
-    return both.where(let(sets, similar)).select("a", "b")
 
+def shingle_set(line: Column) -> Column:
+    """Hashes of all distinct five-character shingles of a line; a shorter line is one shingle."""
+    found = F.regexp_extract_all(line, F.lit(SHINGLES), F.lit(1))
+    hashes = F.array_distinct(F.transform(found, lambda s: F.xxhash64(s)))
+    return F.when(F.char_length(line) < 5, F.array(F.xxhash64(line))).otherwise(hashes)
 
-def band_pairs(members: DataFrame) -> DataFrame:
-    """Pairs (a, b) with agreeing signatures: all of a small band; in a crowded one, each line with two others."""
-    small = members.where(F.col("n") <= SMALL_GROUP).select("band", F.col("key").alias("a"), F.col("signature").alias("of_a"))
-    other = small.toDF("band", "b", "of_b")
-    pairs = small.join(other, "band").where((F.col("a") < F.col("b")) & agree(F.col("of_a"), F.col("of_b")))
-    crowded = members.where(F.col("n") > SMALL_GROUP)
-    met = crowded.select("key", "signature", F.explode(F.array("low", "high")).alias("other"))
-    met = met.where((F.col("key") != F.col("other")["key"]) & agree(F.col("signature"), F.col("other")["signature"]))
-    ends = F.least("key", "other.key").alias("a"), F.greatest("key", "other.key").alias("b")
-    return pairs.select("a", "b").union(met.select(*ends)).distinct()
 
+def lines_of(documents: DataFrame) -> DataFrame:
+    """doc_id, line_no (from 0), line and its hash ``key``, of every line that holds a word."""
+    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    return lines.where(F.col("line").rlike(WORD)).withColumn("key", F.xxhash64("line"))
 
-def ranked_shingles(texts: DataFrame, percent: int) -> DataFrame:
-    """``key``, ``size`` of the shingle set, ``rare`` and ``common`` shingles of every line, as hashes.
 
-    ``rare`` holds those among the first of the line, from rare to common, that few other lines have.
-    ``common`` is null for lines that can only be similar to another one by a rare shingle.
-    """
-    hashes = F.transform(shingle_set(F.col("line")), lambda s: F.xxhash64(s))
-    each = texts.select("key", F.explode(hashes).alias("shingle"))
-    counted = each.join(each.groupBy("shingle").agg(F.count("*").alias("n")), "shingle")
-    sets = counted.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("found"))
-    size = F.size("found")
-    first = F.slice("found", 1, size - F.ceil(size * percent / 100).cast("int") + 1)
-    rare = F.filter(first, lambda s: (s["n"] > 1) & (s["n"] <= SMALL_GROUP))["shingle"]
-    common = F.filter("found", lambda s: s["n"] > SMALL_GROUP)["shingle"]
-    ranked = sets.select("key", size.alias("size"), rare.alias("rare"), common.alias("common"))
-    return ranked.withColumn("common", F.when(100 * F.size("common") >= percent * F.col("size"), F.col("common")))
+def similar(a: Column, b: Column, percent: int) -> Column:
+    """Whether two shingle sets overlap in at least ``percent`` hundredths of their union."""
+    possible = 100 * F.least(F.size(a), F.size(b)) >= percent * F.greatest(F.size(a), F.size(b))
+    shared = F.size(F.array_intersect(a, b))
+    return possible & (100 * shared >= percent * (F.size(a) + F.size(b) - shared))
 
 
-def rare_pairs(ranked: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of lines that share a rare shingle and whose sizes allow a link."""
-    one = ranked.select(F.explode("rare").alias("shingle"), F.col("key").alias("a"), F.col("size").alias("size_a"))
-    pairs = one.join(one.toDF("shingle", "b", "size_b"), "shingle").where("a < b")
-    near = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
-    return pairs.where(near).select("a", "b").distinct()
+def first_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between the line of lowest key in each band and the others of that band."""
+    pairs = members.where("key != low").select(F.col("low").alias("a"), F.col("key").alias("b")).distinct()
+    left = pairs.join(sets.toDF("a", "of_a"), "a")
+    both = left.join(sets.toDF("b", "of_b"), "b")
+    return both.where(similar(F.col("of_a"), F.col("of_b"), percent)).select("a", "b")
 
 
-def common_links(crowded: DataFrame, ranked: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) by common shingles alone, between lines of one band that are not connected so far.
+def other_links(members: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between lines of one band that are not connected so far.
 
     Each band is dealt into blocks, and every two blocks meet in one group of bounded size.
     """
-    common = ranked.where("common is not null").select("key", "size", "common")
-    known = crowded.join(common.select("key"), "key").join(roots.withColumnRenamed("node", "key"), "key", "left")
+    known = members.where("key != low").join(roots.withColumnRenamed("node", "key"), "key", "left")
     known = known.select("band", "key", F.coalesce("root", "key").alias("root"))
-    bands = known.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
+    bands = known.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count("*").alias("n"))
     parts = F.ceil(F.col("n") / BLOCK).cast("int").alias("parts")
-    dealt = known.join(bands.where("low < high").select("band", parts), "band").join(common, "key")
+    dealt = known.join(bands.where("least < most").select("band", parts), "band").join(sets, "key")
     dealt = dealt.withColumn("own", F.pmod(F.xxhash64("key"), "parts").cast("int"))
     every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    one = dealt.select("band", F.col("own").alias("i"), every.alias("j"), "key", "root", "size", "common")
-    two = dealt.select("band", every.alias("i"), F.col("own").alias("j"), "key", "root", "size", "common")
-    one, two = one.alias("one"), two.alias("two")
-    sizes = F.col("one.size") + F.col("two.size")
-    near = 100 * F.least("one.size", "two.size") >= percent * F.greatest("one.size", "two.size")
-    similar = close(F.size(F.array_intersect("one.common", "two.common")), sizes, percent)
-    same_group = F.expr("one.band = two.band and one.i = two.i and one.j = two.j")
-    met = one.join(two, same_group & (F.col("one.root") < F.col("two.root")) & near & similar)
-    return met.select(F.col("one.key").alias("a"), F.col("two.key").alias("b")).distinct()
+    one = dealt.select("band", F.col("own").alias("i"), every.alias("j"), "key", "root", "shingles").alias("one")
+    two = dealt.select("band", every.alias("i"), F.col("own").alias("j"), "key", "root", "shingles").alias("two")
+    met = F.expr("one.band = two.band and one.i = two.i and one.j = two.j and one.root < two.root")
+    links = one.join(two, met & similar(F.col("one.shingles"), F.col("two.shingles"), percent))
+    return links.select(F.col("one.key").alias("a"), F.col("two.key").alias("b")).distinct()
 
 
 def repeated_lines(documents: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """``doc_id`` and ``line_no`` of every line that repeats an earlier one, exactly or nearly.
 
     Earlier means in a document of smaller doc_id, or higher up in the same one. Lines without a word
-    are never listed. Lines are told apart by 64-bit hashes.
+    are never listed, and a table without lines gives no rows. Lines are told apart by 64-bit hashes.
     """
     folder = new_run_dir(documents.sparkSession, "line-dedup")
-    lines = lines_of(documents)
-    keyed = lines.select("doc_id", "line_no", F.xxhash64("line").alias("key"), signatures(F.col("line")).alias("signatures"))
-    keyed = written(keyed, f"{folder}/lines")
-
-    one = F.struct("key", "signature")
-    bands = F.flatten(F.transform("signatures", lambda s: F.slice(s, 1, BANDS)))
-    bands = keyed.select("key", "signatures").distinct().select("key", F.flatten("signatures").alias("signature"), F.explode(bands).alias("band"))
-    shared = bands.groupBy("band").agg(F.count("*").alias("n"), F.min(one).alias("low"), F.max(one).alias("high")).where("n > 1")
-    members = written(bands.join(shared, "band"), f"{folder}/members")
-    pairs = written(band_pairs(members), f"{folder}/pairs")
-    crowded = members.where(F.col("n") > SMALL_GROUP).select("band", "key")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).union(crowded.select("key")).distinct()
-    texts = lines.select(F.xxhash64("line").alias("key"), "line").join(wanted, "key", "left_semi").dropDuplicates(["key"])
-    texts = written(texts, f"{folder}/texts")
-
-    ranked = ranked_shingles(texts.join(crowded.select("key").distinct(), "key", "left_semi"), percent)
-    ranked = written(ranked, f"{folder}/ranked")
-    pairs = pairs.union(rare_pairs(ranked, percent)).distinct()
-    links = written(similar_lines(texts, pairs, percent), f"{folder}/links")
+    lines, place = lines_of(documents), F.struct("doc_id", "line_no")
+    signed = with_bands(lines).select("key", place.alias("place"), "bands")
+    firsts = signed.groupBy("key").agg(F.min("place").alias("first"), F.count("*").alias("n"), F.first("bands").alias("bands"))
+    firsts = written(firsts, f"{folder}/lines")
+
+    bands = firsts.select("key", F.explode("bands").alias("band"))
+    shared = bands.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
+    members = written(bands.join(shared.select("band", "low"), "band"), f"{folder}/members")
+
+    # The first occurrence of a line stands for all of them.
+    wanted = firsts.join(members.select("key").distinct(), "key", "left_semi").select("first.doc_id", "first.line_no", "key")
+    texts = lines.join(wanted, ["doc_id", "line_no", "key"], "left_semi").select("key", "line").dropDuplicates(["key"])
+    sets = written(texts.select("key", shingle_set(F.col("line")).alias("shingles")), f"{folder}/sets")
+    links = written(first_links(members, sets, percent), f"{folder}/links")
     roots = connected_components(links)
-    more = written(common_links(crowded, ranked, roots, percent), f"{folder}/common-links")
+    more = written(other_links(members, sets, roots, percent), f"{folder}/other-links")
     if not more.isEmpty():
         roots = connected_components(links.union(more))
 
-    place = F.struct("doc_id", "line_no")
-    firsts = keyed.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    grouped = firsts.join(roots.withColumnRenamed("node", "key"), "key", "left")
+    grouped = firsts.select("key", "first", "n").join(roots.withColumnRenamed("node", "key"), "key", "left")
     in_groups = grouped.where("root is not null")
     kept = in_groups.groupBy("root").agg(F.min("first").alias("first"))
     known = in_groups.select("key", "root").join(kept, "root").select("key", "first")
     alone = grouped.where("root is null and n > 1").select("key", "first")
-    return keyed.join(known.union(alone), "key").where(place != F.col("first")).select("doc_id", "line_no")
+    repeats = lines.select("key", "doc_id", "line_no").join(known.union(alone), "key")
+    return repeats.where(place != F.col("first")).select("doc_id", "line_no")
 
 
 def drop_repeated_lines(documents: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
