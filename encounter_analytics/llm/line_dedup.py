@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from encounter_analytics.workspace import new_run_dir
 
 from .components import connected_components, written
-from .words import WORD
+from .words import WORD, let
 
 SIMILAR_PERCENT = 80
 # A band holds the first few hashes of a line's shingles from a start of its own on, going on with the smallest
@@ -92,15 +92,18 @@ def similar(a: Column, b: Column, percent: int) -> Column:
     return possible & (100 * shared >= percent * (F.size(a) + F.size(b) - shared))
 
 
-def first_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between the line of lowest key in each band and the others of that band."""
+def first_links(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between the line of lowest key in each band and the others of that band.
+
+    Lines travel as text, which is far smaller than their shingle sets.
+    """
     pairs = members.where("key != low").select(F.col("low").alias("a"), F.col("key").alias("b")).distinct()
-    left = pairs.join(sets.toDF("a", "of_a"), "a")
-    both = left.join(sets.toDF("b", "of_b"), "b")
-    return both.where(similar(F.col("of_a"), F.col("of_b"), percent)).select("a", "b")
+    both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
+    sets = F.struct(shingle_set(F.col("line_a")).alias("a"), shingle_set(F.col("line_b")).alias("b"))
+    return both.where(let(sets, lambda of: similar(of["a"], of["b"], percent))).select("a", "b")
 
 
-def other_links(members: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+def other_links(members: DataFrame, texts: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between lines of one band that are not connected so far.
 
     Each band is dealt into blocks, and every two blocks meet in one group of bounded size.
@@ -109,7 +112,9 @@ def other_links(members: DataFrame, sets: DataFrame, roots: DataFrame, percent:
     known = known.select("band", "key", F.coalesce("root", "key").alias("root"))
     bands = known.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count("*").alias("n"))
     parts = F.ceil(F.col("n") / BLOCK).cast("int").alias("parts")
-    dealt = known.join(bands.where("least < most").select("band", parts), "band").join(sets, "key")
+    dealt = known.join(bands.where("least < most").select("band", parts), "band")
+    sets = texts.join(dealt.select("key").distinct(), "key", "left_semi").select("key", shingle_set(F.col("line")).alias("shingles"))
+    dealt = dealt.join(sets, "key")
     dealt = dealt.withColumn("own", F.pmod(F.xxhash64("key"), "parts").cast("int"))
     every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     one = dealt.select("band", F.col("own").alias("i"), every.alias("j"), "key", "root", "shingles").alias("one")
@@ -138,10 +143,10 @@ def repeated_lines(documents: DataFrame, percent: int = SIMILAR_PERCENT) -> Data
     # The first occurrence of a line stands for all of them.
     wanted = firsts.join(members.select("key").distinct(), "key", "left_semi").select("first.doc_id", "first.line_no", "key")
     texts = lines.join(wanted, ["doc_id", "line_no", "key"], "left_semi").select("key", "line").dropDuplicates(["key"])
-    sets = written(texts.select("key", shingle_set(F.col("line")).alias("shingles")), f"{folder}/sets")
-    links = written(first_links(members, sets, percent), f"{folder}/links")
+    texts = written(texts, f"{folder}/texts")
+    links = written(first_links(members, texts, percent), f"{folder}/links")
     roots = connected_components(links)
-    more = written(other_links(members, sets, roots, percent), f"{folder}/other-links")
+    more = written(other_links(members, texts, roots, percent), f"{folder}/other-links")
     if not more.isEmpty():
         roots = connected_components(links.union(more))
 
