@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 LABELLED_PAGES = 2_000
 
 SKIPPED = r"script|style|noscript|template|svg|title|iframe|object|select|textarea|button"
-# Comments, elements whose content is never read, tags (quoted attributes may hold '>'), other declarations.
+# Comments, elements whose content is never read, tags (quoted attributes may hold '<' and '>'; with a stray quote,
+# the tag ends at the first '>'), other declarations. Nothing unquoted runs past the next '<', so that reading time
+# stays in proportion to the page however many tags are left open.
 MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({SKIPPED})\b[^>]*+>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>|<[!?][^>]*+>",
+    rf"<!--.*?(?:-->|\Z)|<({SKIPPED})\b[^<>]*+>.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>\"']|\"[^\"]*+\"|'[^']*+')*+>|[^<>]*+>)|<[!?][^<>]*+>",
     re.S | re.I,
 )
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
