@@ -1,18 +1,16 @@
 """Exact Jaccard join of documents on word shingles, as a join in metric space.
 
-Jaccard distance is a metric. Documents are first brought together in regions, such that two
-linked documents always share one. Every region has a pivot, its most central document, and all
-others measure their exact distance to it. That alone connects most regions. Where unconnected
-documents remain, the regions of that pivot are cut into rings around it, each as wide as the link
-distance. By the triangle inequality, linked documents lie in one ring or in neighbouring ones, so
-each document is also copied into the next ring. Rings are then joined exactly, in blocks of a
-bounded size.
-
-The first regions use the pigeonhole principle, since unrelated documents are all at distance 1
-from any pivot and no ring would ever separate them. Two linked sets of a given size differ in at
-most t shingles. If all shingles are dealt into t + 2 classes by a hash, at least two classes
-hold exactly the same shingles in both sets. Unrelated documents therefore hardly ever meet, even
-if they share a long passage.
+1. **Candidate regions.** Shingles are ordered from rare to frequent. Two linked sets always share
+   one of their first shingles, about as many as they may differ in, so every such shingle names a
+   region. Regions hold sets of similar size only, and most hold one set and are done.
+2. **Cells.** Regions with the same pivot, their smallest point, are pooled into one cell.
+3. **Voronoi regions.** Each set has a sketch: the parity of the number of its shingles in each of
+   many hash classes. The number of classes in which two sketches differ is a metric and never exceeds
+   the number of shingles in which the sets differ, so it rules out pairs without an error. Large
+   cells are divided among several pivots, each point going to its nearest. By the triangle
+   inequality, a link can cross a border only within twice the link distance, so points that near
+   to a border are copied across it. Regions are divided again until they are small.
+4. **Exact join.** Texts are read only for the few points that still have a possible partner.
 
 Documents with equal sets are one point of the metric space, so copies cost nothing. Sets,
 shingles and regions are told apart by 64-bit hashes.
@@ -20,12 +18,13 @@ shingles and regions are told apart by 64-bit hashes.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encounter_analytics.workspace import new_run_dir
@@ -34,13 +33,19 @@ from .components import connected_components, written
 
 WORDS = 3
 PERCENT = 90
-# Rings of up to this many documents compare them pair by pair.
-SMALL_RING = 32
-# Larger ones are joined in pairs of blocks of about this many documents.
+# Shingles are counted in this many hash classes; the most frequent classes are sent to all tasks.
+COUNTERS = 1 << 22
+MOST_FREQUENT = 1 << 17
+# Voronoi regions of up to this many points are compared point by point.
+SMALL_REGION = 64
+PIVOTS = 8
+# Cells of more points are dealt into blocks of about this many.
 BLOCK = 1_000
+# Rows of small cells that one call compares together.
+ROWS_AT_ONCE = 20_000
 TOKENS_AT_ONCE = 4_096
 
-SETS = "point long, shingles array<long>, size int"
+PROFILE = "doc_id long, n_shingles long, point long, sketch binary, regions array<long>"
 
 U = np.uint64
 
@@ -66,47 +71,58 @@ def shingles(text: str | None, words: int) -> np.ndarray:
     return np.unique(total)
 
 
-def regions_of(hashes: np.ndarray, percent: int) -> np.ndarray:
-    """Hashed names of the regions of one set; linked but unequal sets always share one."""
-    n, out = len(hashes), []
-    for low, high in size_classes(n, percent):
-        differ = high * (100 - percent) // percent
-        if not differ:
-            continue
-        classes = differ + 2
-        dealt = hashes % U(classes)
-        order = np.argsort(dealt, kind="stable")
-        dealt = dealt[order]
-        starts = np.flatnonzero(np.r_[True, dealt[1:] != dealt[:-1]])
-        sums = np.add.reduceat(mixed(hashes + U(1))[order], starts)
-        out.append(mixed(sums + mixed(dealt[starts] * U(0x10001) + U(low))))
-        if len(starts) < classes - 1:
-            # With two or more empty classes, those might be the equal ones. Two such sets meet by one of
-            # their smallest shingles instead: linked sets share one among the first tenth.
-            prefix = hashes[: n - -(-percent * n // 100) + 1]
-            out.append(mixed(prefix ^ U(0x9E3779B97F4A7C15)))
-    return np.unique(np.concatenate(out)) if out else hashes[:0]
-
-
-def size_classes(n: int, percent: int) -> list[tuple[int, int]]:
-    """The classes (first, last size) that hold a set of ``n`` shingles.
-
-    Each class is half as wide as its first size. A pair meets in the class of its larger set, so a
-    set also belongs to the next class if a linked set can be that large.
+def count_shingles(words: int) -> Callable[[Iterable[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """The classes of shingles that are frequent in one partition, with their number of documents."""
+
+    def rows(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(COUNTERS, dtype="int64")
+        for batch in batches:
+            found = [shingles(text, words) for text in batch["text"]]
+            if found:
+                counts += np.bincount((np.concatenate(found) % U(COUNTERS)).astype("int64"), minlength=COUNTERS)
+        frequent = np.flatnonzero(counts > max(4, 4 * counts.sum() // COUNTERS, counts.sum() // MOST_FREQUENT))
+        yield pd.DataFrame({"class": frequent, "n": counts[frequent]})
+
+    return rows
+
+
+def frequent_classes(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent classes of shingles, ``MOST_FREQUENT`` at most, and the logarithm of their counts.
+
+    They only set the order of shingles. Any order gives the same links; this one keeps regions small.
     """
-    low, found = 1, []
-    while low * percent <= n * 100:
-        high = low * 3 // 2
-        if n <= high:
-            found.append((low, high))
-        low = high + 1
-    return found
+    counts = texts.mapInPandas(count_shingles(words), "class int, n long").groupBy("class").agg(F.sum("n").alias("n"))
+    top = counts.orderBy(F.desc("n"), "class").limit(MOST_FREQUENT).toPandas()
+    return top["class"].to_numpy("int64"), np.log2(top["n"].to_numpy("float64")).astype("uint8")
 
 
-def profile(words: int, percent: int) -> Callable[[Iterable[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Size, hash (``point``) and regions of every document's shingle set."""
+def regions_of(hashes: np.ndarray, percent: int, levels: np.ndarray) -> np.ndarray:
+    """Hashed names of the regions of one set; linked but unequal sets always share one.
+
+    The last six bits of a name are its size class, the binary logarithm of the larger set's size.
+    """
+    n = len(hashes)
+    if 100 * n < percent * (n + 1):
+        return hashes[:0]  # one shingle more or less is already too much
+    first = n - -(-percent * n // 100) + 1
+    rare = hashes[np.argsort(levels[(hashes % U(COUNTERS)).astype("int64")], kind="stable")[:first]]
+    classes = range(n.bit_length() - 1, (n * 100 // percent).bit_length())
+    return np.concatenate([mixed(rare + U(c)) & ~U(63) | U(c) for c in classes])
+
+
+def sketch_of(hashes: np.ndarray) -> bytes:
+    """For each of 2 to 4 hash classes a shingle, 64 at least, whether it holds an odd number of shingles."""
+    classes = max(64, 2 << len(hashes).bit_length())
+    counts = np.bincount((hashes % U(classes)).astype("int64"), minlength=classes)
+    return np.packbits((counts & 1).astype("uint8")).tobytes()
+
+
+def profile(words: int, percent: int, frequent: tuple[np.ndarray, np.ndarray]) -> Callable[[Iterable[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Size, hash (``point``), sketch and regions of every document's shingle set."""
 
     def rows(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        levels = np.zeros(COUNTERS, dtype="uint8")
+        levels[frequent[0]] = frequent[1]
         for batch in batches:
             sets = [shingles(text, words) for text in batch["text"]]
             yield pd.DataFrame(
@@ -114,71 +130,103 @@ def profile(words: int, percent: int) -> Callable[[Iterable[pd.DataFrame]], Iter
                     "doc_id": batch["doc_id"],
                     "n_shingles": [len(s) for s in sets],
                     "point": [int(mixed(mixed(s).sum(keepdims=True)).view("int64")[0]) if len(s) else 0 for s in sets],
-                    "regions": [regions_of(s, percent).view("int64") for s in sets],
+                    "sketch": [sketch_of(s) for s in sets],
+                    "regions": [regions_of(s, percent, levels).view("int64") for s in sets],
                 }
             )
 
     return rows
 
 
-def shingle_sets(words: int) -> Callable[[Iterable[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """The shingle set of every point, and its size."""
+def stacked(sketches: Iterable[bytes]) -> np.ndarray:
+    """Sketches as rows of 64-bit words, longer ones folded to the length of the shortest.
 
-    def rows(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sets = [shingles(text, words).view("int64") for text in batch["text"]]
-            yield pd.DataFrame({"point": batch["point"], "shingles": sets, "size": [len(s) for s in sets]})
-
-    return rows
+    The parity of two classes taken together is the exclusive or of their parities.
+    """
+    words = [np.frombuffer(s, dtype="uint64") for s in sketches]
+    shortest = min(map(len, words))
+    return np.stack([np.bitwise_xor.reduce(w.reshape(-1, shortest), axis=0) for w in words])
 
 
-def measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Adds ``shared`` and ``total``, the sizes of intersection and union, to pairs of points a and b."""
-    left = pairs.join(sets.withColumnsRenamed({"point": "a", "shingles": "of_a"}), "a")
-    both = left.join(sets.withColumnsRenamed({"point": "b", "shingles": "of_b"}), "b")
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    sized = both.select("a", "b", shared.alias("shared"), (F.size("of_a") + F.size("of_b")).alias("sizes"))
-    return sized.select("a", "b", "shared", (F.col("sizes") - F.col("shared")).alias("total"))
+def apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """In how many classes sketches differ."""
+    return np.bitwise_count(a ^ b).sum(axis=-1, dtype="int64")
 
 
-def central_pivots(members: DataFrame) -> DataFrame:
-    """``region``, ``point`` and ``pivot`` for every point but the pivot itself.
+def voronoi_regions(sketches: np.ndarray, members: np.ndarray, reach: float) -> list[np.ndarray]:
+    """Divide members among pivots until regions are small; points up to ``reach`` apart share a region.
 
-    The pivot is the point that meets most others over all its regions.
+    Points far from all pivots are about equally far from each, so no border could separate them.
+    They form a region of their own, which gets other pivots.
     """
-    sized = members.join(members.groupBy("region").agg(F.count("*").alias("n")), "region")
-    met = sized.groupBy("point").agg(F.sum("n").alias("met"))
-    central = F.max_by("point", F.struct("met", "point")).alias("pivot")
-    pivots = sized.join(met, "point").groupBy("region").agg(central)
-    return members.join(pivots, "region").where("point != pivot")
+    if len(members) <= SMALL_REGION:
+        return [members]
+    pivots = members[np.linspace(0, len(members) - 1, PIVOTS).astype("int64")]
+    distances = np.stack([apart(sketches[members], sketches[p]) for p in pivots])
+    nearest, radius = distances.min(axis=0), 4 * reach
+    held = np.vstack([(distances <= nearest + 2 * reach) & (nearest <= radius), nearest > radius - reach])
+    if 2 * (held.sum(axis=1) ** 2).sum() > len(members) ** 2:
+        return [members]  # nearly all points lie at borders: dividing them would not save work
+    return [part for row in held for part in voronoi_regions(sketches, members[row], reach)]
+
+
+def possible_links(cells: np.ndarray, sketches: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of row numbers in one cell whose sketches and sizes allow a link; rows are sorted by cell."""
+    starts = np.flatnonzero(np.r_[True, cells[1:] != cells[:-1], True])
+    parts = []
+    for low, high in zip(starts[:-1], starts[1:]):
+        reach = 2 * sizes[low:high].max() * (100 - percent) / (100 + percent)
+        parts += voronoi_regions(sketches, np.arange(low, high), reach)
+    member = np.concatenate(parts)
+    part = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
+    found, left = [], np.arange(len(member))
+    for step in range(1, max(map(len, parts))):
+        left = left[left + step < len(member)]
+        left = left[part[left] == part[left + step]]
+        a, b = member[left], member[left + step]
+        near = 100 * np.minimum(sizes[a], sizes[b]) >= percent * np.maximum(sizes[a], sizes[b])
+        a, b = a[near], b[near]
+        both, differ = sizes[a] + sizes[b], apart(sketches[a], sketches[b])
+        near = 100 * (both - differ) >= percent * (both + differ)
+        found.append((a[near], b[near]))
+    if not found:
+        return member[:0], member[:0]
+    return np.concatenate([a for a, _ in found]), np.concatenate([b for _, b in found])
+
+
+def likely_groups(percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Groups of points in one cell that chains of possible links connect; all other points are left out."""
 
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for _, same in rows.groupby("level"):
+            same = same.sort_values(["cell", "size"], kind="stable")
+            cells, roots = same["cell"].to_numpy(), same["root"].to_numpy()
+            a, b = possible_links(cells, stacked(same["sketch"]), same["size"].to_numpy(), percent)
+            new = roots[a] != roots[b]
+            a, b = a[new], b[new]
+            label, before = np.arange(len(same)), None
+            while before is None or (label != before).any():
+                before = label.copy()
+                np.minimum.at(label, a, before[b])
+                np.minimum.at(label, b, before[a])
+                label = label[label]
+            kept = np.unique(np.concatenate([a, b]))
+            group = mixed(cells[kept].view("uint64") + mixed(label[kept].astype("uint64") + U(1))).view("int64")
+            out.append(pd.DataFrame({"group": group, "point": same["point"].to_numpy()[kept], "root": roots[kept]}))
+        return pd.concat(out)
 
-def rings(asked: DataFrame, distances: DataFrame, sizes: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """The rings that still hold unconnected points: ``region``, ``point``, ``size``, ``root`` (its component).
+    return compare
 
-    Regions with one pivot are pooled first, as they mostly hold the same points.
-    """
-    far = asked.select("point", "pivot").distinct()
-    far = far.withColumns({"a": F.least("point", "pivot"), "b": F.greatest("point", "pivot")})
-    # A little wider than needed, so that rounding never separates a link.
-    width = (100 - percent) / 100 + 1e-9
-    ring = F.floor((1 - F.col("shared") / F.col("total")) / width)
-    placed = far.join(distances, ["a", "b"]).select("pivot", "point", F.explode(F.array(ring, ring + 1)).alias("ring"))
-    placed = placed.select(F.xxhash64("pivot", "ring").alias("region"), "point").join(sizes, "point")
-    known = placed.join(roots.withColumnRenamed("node", "point"), "point", "left")
-    known = known.select("region", "point", "size", F.coalesce("root", "point").alias("root"))
-    unjoined = known.groupBy("region").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
-    return known.join(unjoined.where("low < high").select("region", "n"), "region")
-
-
-def new_links(percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """Finds links between components inside one pair of blocks; links that add nothing are left out."""
+
+def new_links(words: int, percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Finds links between components inside one group; links that add nothing are left out."""
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        points, sizes = rows["point"].to_numpy(), rows["shingles"].map(len).to_numpy()
-        if rows["root"].nunique() < 2:
-            return pd.DataFrame({"a": [], "b": []})
-        tokens, inverse, counts = np.unique(np.concatenate(rows["shingles"].to_numpy()), return_inverse=True, return_counts=True)
+        rows = rows.drop_duplicates("point")
+        sets = [shingles(text, words) for text in rows["text"]]
+        points, sizes = rows["point"].to_numpy(), np.array([len(s) for s in sets])
+        _, inverse, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
         owner, common = np.repeat(np.arange(len(rows)), sizes), counts[inverse] > 1
         column = (np.cumsum(counts > 1) - 1)[inverse[common]]
         owner = owner[common]
@@ -210,25 +258,33 @@ def new_links(percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     return compare
 
 
-def small_ring_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs (a, b) of small rings that are not connected and whose sizes allow a link."""
-    small = members.where(F.col("n") <= SMALL_RING).select("region", "point", "size", "root")
-    other = small.toDF("region", "point_b", "size_b", "root_b")
-    near = 100 * F.least("size", "size_b") >= percent * F.greatest("size", "size_b")
-    pairs = small.join(other, "region").where((F.col("root") < F.col("root_b")) & near)
-    return pairs.select(F.least("point", "point_b").alias("a"), F.greatest("point", "point_b").alias("b")).distinct()
+def cells_of(full: DataFrame) -> DataFrame:
+    """``pivot``, ``level`` (size class) and ``point`` of all regions that hold at least two points."""
+    placed = full.select("point", F.explode("regions").alias("region"))
+    crowded = placed.groupBy("region").agg(F.min("point").alias("pivot"), F.max("point").alias("most"))
+    members = placed.join(crowded.where("pivot < most").select("region", "pivot"), "region")
+    return members.select("pivot", F.col("region").bitwiseAND(63).cast("int").alias("level"), "point").distinct()
 
 
-def join_rings(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between points of one large ring that are in different components so far.
+def links_within(blocks: DataFrame, points: DataFrame, texts: DataFrame, words: int, percent: int, folder: str) -> DataFrame:
+    """Links (a, b) between points of one block that have different roots.
 
-    Each ring is dealt into blocks, and every two blocks meet in one group of bounded size.
+    ``blocks`` has cell, level, point and root; ``points`` has each point's size, sketch and one doc_id.
     """
-    parts = F.ceil(F.col("n") / BLOCK).cast("int")
-    dealt = members.where(F.col("n") > SMALL_RING).withColumn("parts", parts).withColumn("own", F.pmod(F.xxhash64("point"), "parts").cast("int"))
-    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    met = met.select("region", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "point", "root")
-    return met.join(sets, "point").groupBy("region", "i", "j").applyInPandas(new_links(percent), "a long, b long")
+    blocks = written(blocks, f"{folder}/blocks")
+    tasks = max(1, math.ceil(blocks.count() / ROWS_AT_ONCE))
+    sketched = blocks.join(points.select("point", "size", "sketch"), "point")
+    task = F.pmod(F.xxhash64("cell", F.lit("task")), F.lit(tasks)).alias("task")
+    groups = sketched.groupBy(task).applyInPandas(likely_groups(percent), "group long, point long, root long")
+    groups = written(groups, f"{folder}/groups")
+    wanted = written(points.join(groups.select("point").distinct(), "point", "left_semi").select("point", "doc_id"), f"{folder}/wanted")
+    read = groups.join(texts.join(wanted, "doc_id").select("point", "text"), "point")
+    return written(read.groupBy("group").applyInPandas(new_links(words, percent), "a long, b long"), f"{folder}/links")
+
+
+def block_of(parts: Column) -> Column:
+    """The block, from 0, that a point of a large cell is dealt to."""
+    return F.pmod(F.xxhash64("point"), parts).cast("int")
 
 
 def near_duplicates(documents: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -236,38 +292,41 @@ def near_duplicates(documents: DataFrame, words: int = WORDS, percent: int = PER
 
     Two documents are linked if their sets of ``words``-word shingles overlap in at least ``percent``
     hundredths of their union. ``component_id`` is the smallest doc_id that links lead to. A text
-    with fewer words is one shingle. Documents without words are linked with nothing. ``documents``
-    needs doc_id and text; other columns are ignored, and repeated rows are copies of one document.
+    with fewer words is one shingle. Null texts and texts without words are linked with nothing. An
+    empty table gives no rows. ``documents`` needs doc_id and text; other columns are ignored, and
+    repeated rows are copies of one document.
     """
-    spark = documents.sparkSession
-    folder = new_run_dir(spark, "jaccard-join")
+    folder = new_run_dir(documents.sparkSession, "jaccard-join")
     texts = documents.select("doc_id", "text")
-    schema = "doc_id long, n_shingles long, point long, regions array<long>"
-    profiles = written(texts.mapInPandas(profile(words, percent), schema), f"{folder}/profiles")
+    profiles = texts.mapInPandas(profile(words, percent, frequent_classes(texts, words)), PROFILE)
+    profiles = written(profiles, f"{folder}/profiles")
     full = profiles.where("n_shingles > 0")
-
-    # Members: the points in regions that hold at least two different points.
-    placed = full.select("point", F.explode("regions").alias("region"))
-    crowded = placed.groupBy("region").agg(F.min("point").alias("least"), F.max("point").alias("most"))
-    members = placed.join(crowded.where("least < most").select("region"), "region").distinct()
-    members = written(members, f"{folder}/members")
-
-    firsts = full.groupBy("point").agg(F.min("doc_id").alias("doc_id"))
-    needed = firsts.join(members.select("point").distinct(), "point", "left_semi")
-    kept = texts.join(needed, "doc_id").select("point", "text").dropDuplicates(["point"])
-    sets = written(kept.mapInPandas(shingle_sets(words), SETS), f"{folder}/sets")
-    sizes, sets = sets.select("point", "size"), sets.select("point", "shingles")
-
-    asked = written(central_pivots(members), f"{folder}/asked")
-    pairs = asked.select(F.least("point", "pivot").alias("a"), F.greatest("point", "pivot").alias("b")).distinct()
-    distances = written(measured(pairs, sets), f"{folder}/distances")
-    links = distances.where(100 * F.col("shared") >= percent * F.col("total")).select("a", "b")
+    cells = written(cells_of(full), f"{folder}/cells")
+    points = full.select("point", F.col("n_shingles").alias("size"), "sketch", "doc_id")
+    points = points.join(cells.select("point").distinct(), "point", "left_semi").dropDuplicates(["point"])
+    points = written(points, f"{folder}/points")
+
+    # Every cell is joined by itself. Large ones are first joined block by block, each with the pivot.
+    large = cells.groupBy("pivot", "level").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts")).where("parts > 1")
+    large = written(large, f"{folder}/large")
+    dealt = cells.join(large, ["pivot", "level"], "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    everywhere = F.sequence(F.lit(0), F.col("parts") - 1)
+    block = F.explode(F.when(F.col("point") == F.col("pivot"), everywhere).otherwise(F.array(block_of(F.col("parts")))))
+    dealt = dealt.select("pivot", "level", "point", block.alias("block"))
+    blocks = dealt.select(F.xxhash64("pivot", "level", "block").alias("cell"), "level", "point", F.col("point").alias("root"))
+    links = links_within(blocks, points, texts, words, percent, f"{folder}/first")
     roots = connected_components(links)
-    open_rings = written(rings(asked, distances, sizes, roots, percent), f"{folder}/rings")
-    few = measured(small_ring_pairs(open_rings, percent).join(distances, ["a", "b"], "left_anti"), sets)
-    few = few.where(100 * F.col("shared") >= percent * F.col("total")).select("a", "b")
-    more = written(join_rings(open_rings, sets, percent).union(few), f"{folder}/links")
-    roots = connected_components(links.union(more))
+
+    if not large.isEmpty():
+        # Where that leaves a large cell unconnected, every two of its blocks meet.
+        known = cells.join(large, ["pivot", "level"]).join(roots.withColumnRenamed("node", "point"), "point", "left")
+        known = known.withColumn("root", F.coalesce("root", "point"))
+        still_open = known.groupBy("pivot", "level").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+        known = known.join(still_open.where("low < high").select("pivot", "level"), ["pivot", "level"])
+        known = known.withColumns({"own": block_of(F.col("parts")), "other": F.explode(everywhere)})
+        pair = F.xxhash64("pivot", "level", F.least("own", "other"), F.greatest("own", "other"))
+        more = links_within(known.select(pair.alias("cell"), "level", "point", "root"), points, texts, words, percent, f"{folder}/second")
+        roots = connected_components(links.union(more))
 
     result = full.select("doc_id", "n_shingles", "point")
     result = result.join(roots.withColumnRenamed("node", "point"), "point", "left")
