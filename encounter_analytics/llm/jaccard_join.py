@@ -110,9 +110,15 @@ def regions_of(hashes: np.ndarray, percent: int, levels: np.ndarray) -> np.ndarr
     return np.concatenate([mixed(rare + U(c)) & ~U(63) | U(c) for c in classes])
 
 
-def sketch_of(hashes: np.ndarray) -> bytes:
-    """For each of 2 to 4 hash classes a shingle, 64 at least, whether it holds an odd number of shingles."""
-    classes = max(64, 2 << len(hashes).bit_length())
+def sketch_of(hashes: np.ndarray, percent: int) -> bytes:
+    """For each of many hash classes, whether it holds an odd number of shingles.
+
+    Unrelated sets differ in about half of the classes. There are as many classes, 64 at least, as it
+    takes for that to rule out a link: about one a shingle for 80 %, fewer for higher percentages.
+    """
+    needed = 16 * (100 - percent) / (100 + percent)
+    largest = len(hashes) * 100 // percent
+    classes = max(64, (1 << largest.bit_length() >> 1) << max(0, math.ceil(math.log2(max(needed, 1)))))
     counts = np.bincount((hashes % U(classes)).astype("int64"), minlength=classes)
     return np.packbits((counts & 1).astype("uint8")).tobytes()
 
@@ -130,7 +136,7 @@ def profile(words: int, percent: int, frequent: tuple[np.ndarray, np.ndarray]) -
                     "doc_id": batch["doc_id"],
                     "n_shingles": [len(s) for s in sets],
                     "point": [int(mixed(mixed(s).sum(keepdims=True)).view("int64")[0]) if len(s) else 0 for s in sets],
-                    "sketch": [sketch_of(s) for s in sets],
+                    "sketch": [sketch_of(s, percent) for s in sets],
                     "regions": [regions_of(s, percent, levels).view("int64") for s in sets],
                 }
             )
@@ -212,8 +218,10 @@ def likely_groups(percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
                 np.minimum.at(label, b, before[a])
                 label = label[label]
             kept = np.unique(np.concatenate([a, b]))
-            group = mixed(cells[kept].view("uint64") + mixed(label[kept].astype("uint64") + U(1))).view("int64")
-            out.append(pd.DataFrame({"group": group, "point": same["point"].to_numpy()[kept], "root": roots[kept]}))
+            # Groups are named for their points, so that a group found in several cells is joined once.
+            points, names = same["point"].to_numpy()[kept], np.zeros(len(same), dtype="uint64")
+            np.add.at(names, label[kept], mixed(points.view("uint64")))
+            out.append(pd.DataFrame({"group": names[label[kept]].view("int64"), "point": points, "root": roots[kept]}))
         return pd.concat(out)
 
     return compare
@@ -276,7 +284,7 @@ def links_within(blocks: DataFrame, points: DataFrame, texts: DataFrame, words:
     sketched = blocks.join(points.select("point", "size", "sketch"), "point")
     task = F.pmod(F.xxhash64("cell", F.lit("task")), F.lit(tasks)).alias("task")
     groups = sketched.groupBy(task).applyInPandas(likely_groups(percent), "group long, point long, root long")
-    groups = written(groups, f"{folder}/groups")
+    groups = written(groups.distinct(), f"{folder}/groups")
     wanted = written(points.join(groups.select("point").distinct(), "point", "left_semi").select("point", "doc_id"), f"{folder}/wanted")
     read = groups.join(texts.join(wanted, "doc_id").select("point", "text"), "point")
     return written(read.groupBy("group").applyInPandas(new_links(words, percent), "a long, b long"), f"{folder}/links")
