@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType
 from encounter_analytics.functions.ages import age_band, birth_date_reading
 from encounter_analytics.functions.services import listed_service_count
 from encounter_analytics.schemas import VISIT_COLUMNS
+from encounter_analytics.workspace import new_run_dir
 
 
 def visit_null_profile(visits: DataFrame) -> DataFrame:
@@ -74,13 +75,29 @@ def services_per_visit_histogram(visits: DataFrame) -> DataFrame:
     )
 
 
+def split_by_copies(visits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The visits in two parts: rows that surely have no copy, and the few that may have one.
+
+    Only a hash of each row is shuffled and kept in memory to tell them apart. The hashes found twice are
+    written once under the session's checkpoint directory, so that their true size decides how they are joined.
+    """
+    spark, folder = visits.sparkSession, new_run_dir(visits.sparkSession, "repeated_rows")
+    rows = visits.select(*VISIT_COLUMNS, F.xxhash64(*VISIT_COLUMNS).alias("_hash"))
+    hashes = rows.groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_hash")
+    hashes.write.mode("errorifexists").parquet(folder)
+    twice = spark.read.schema(hashes.schema).parquet(folder)
+    return tuple(rows.join(twice, "_hash", how).select(*VISIT_COLUMNS) for how in ("left_anti", "left_semi"))
+
+
 def duplicate_visit_rows(visits: DataFrame) -> DataFrame:
     """Rows stored two or more times (all columns equal, NULL matching NULL), with their copies.
 
-    Copies within a task are counted before the shuffle, so a row replayed very often stays cheap.
+    Whole rows are compared only where their hashes agree. Copies within a task are counted before the
+    shuffle, so a row replayed very often stays cheap.
     """
+    _, repeated = split_by_copies(visits)
     return (
-        visits.groupBy(*VISIT_COLUMNS)
+        repeated.groupBy(*VISIT_COLUMNS)
         .agg(F.count(F.lit(1)).cast(LongType()).alias("copies"))
         .where(F.col("copies") >= 2)
     )

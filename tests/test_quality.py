@@ -7,7 +7,7 @@ import pandas as pd
 from encounter_analytics.plans import quality
 from encounter_analytics.plans.visit_jobs import run_dedupe_replayed_visits
 from encounter_analytics.sources import read_visits
-from encounter_analytics.schemas import VISIT_COLUMNS
+from encounter_analytics.schemas import VISIT_COLUMNS, VISIT_SCHEMA
 
 from conftest import data_dir
 
@@ -74,3 +74,17 @@ def test_distinct_rows_are_exact(spark):
     keys = {_row_key(r) for r in _pandas()[VISIT_COLUMNS].itertuples(index=False)}
     distinct = quality.distinct_visit_rows(_visits(spark)).collect()
     assert sorted(map(repr, (_row_key(tuple(r)) for r in distinct))) == sorted(map(repr, keys))
+
+
+def test_only_rows_with_copies_are_compared_whole(spark):
+    # Made-up visits: 50 that differ in one column only, one of them stored three times.
+    def visit(name):
+        return tuple({"patient_name": name, "services": ["X-ray", None], "year": 2024, "month": 1, "day": 2}.get(c) for c in VISIT_COLUMNS)
+
+    names = [None, *map(str, range(49))]
+    visits = spark.createDataFrame([visit(n) for n in [*names, "7", "7"]], VISIT_SCHEMA)
+    single, repeated = quality.split_by_copies(visits)
+    assert sorted(r.patient_name or "" for r in single.collect()) == sorted(n or "" for n in names if n != "7")
+    assert [r.patient_name for r in repeated.collect()] == ["7"] * 3
+    assert [(r.patient_name, r.copies) for r in quality.duplicate_visit_rows(visits).collect()] == [("7", 3)]
+    assert sorted(map(repr, quality.distinct_visit_rows(visits).collect())) == sorted(map(repr, visits.distinct().collect()))
