@@ -104,5 +104,6 @@ def duplicate_visit_rows(visits: DataFrame) -> DataFrame:
 
 
 def distinct_visit_rows(visits: DataFrame) -> DataFrame:
-    """Each distinct visit row exactly once, columns unchanged."""
-    return visits.select(*VISIT_COLUMNS).distinct()
+    """Each distinct visit row exactly once, columns unchanged; rows without a copy are not shuffled."""
+    single, repeated = split_by_copies(visits)
+    return single.unionByName(repeated.distinct())
