@@ -15,9 +15,9 @@ from encounter_analytics.functions.dates import ingest_date, parse_range_bounds
 from encounter_analytics.operators.filters import filter_date_range
 from encounter_analytics.operators.ranking import top_one_per_group
 from encounter_analytics.operators.totals import attach_group_totals
-from encounter_analytics.plans.quality import distinct_visit_rows
+from encounter_analytics.plans.quality import duplicate_visit_rows
 from encounter_analytics.plans.reports import count_by
-from encounter_analytics.schemas import UNIDENTIFIED_PATIENT
+from encounter_analytics.schemas import PARTITION_COLUMNS, UNIDENTIFIED_PATIENT
 
 
 def _daily(visits: DataFrame, keys: list[str], name: str = "day_count") -> DataFrame:
@@ -125,9 +125,11 @@ def weekly_diagnosis_excess(visits: DataFrame, weeks: int = 8) -> DataFrame:
     monday = F.date_trunc("week", ingest_date()).cast("date")
     first = visits.agg(F.date_add(F.min(monday), 7 * weeks)).scalar()
     named = F.col("diagnosis").isNotNull() & (F.col("diagnosis") != "")
-    counts = (
-        distinct_visit_rows(visits).where(named).groupBy(monday.alias("week_start"), "diagnosis").agg(F.count(F.lit(1)).alias("visit_count"))
-    )
+    # All rows are counted, less the surplus copies of repeated ones, so no whole rows are shuffled.
+    columns = [*PARTITION_COLUMNS, "diagnosis"]
+    surplus = duplicate_visit_rows(visits).select(*columns, (1 - F.col("copies")).alias("n"))
+    rows = visits.select(*columns, F.lit(1).cast("long").alias("n")).unionByName(surplus)
+    counts = rows.where(named).groupBy(monday.alias("week_start"), "diagnosis").agg(F.sum("n").alias("visit_count"))
     before = Window.partitionBy("diagnosis").orderBy(F.unix_date("week_start")).rangeBetween(-7 * weeks, -1)
     expected = F.coalesce(F.sum("visit_count").over(before), F.lit(0)) / weeks
     return (
