@@ -15,7 +15,7 @@ Everything runs as DataFrame operations, and equal lines are one line throughout
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encounter_analytics.workspace import new_run_dir
@@ -88,8 +88,8 @@ def lines_of(documents: DataFrame) -> DataFrame:
 def similar(a: Column, b: Column, percent: int) -> Column:
     """Whether two shingle sets overlap in at least ``percent`` hundredths of their union."""
     possible = 100 * F.least(F.size(a), F.size(b)) >= percent * F.greatest(F.size(a), F.size(b))
-    shared = F.size(F.array_intersect(a, b))
-    return possible & (100 * shared >= percent * (F.size(a) + F.size(b) - shared))
+    # The union is both sizes less the overlap, which is found only once this way.
+    return possible & ((100 + percent) * F.size(F.array_intersect(a, b)) >= percent * (F.size(a) + F.size(b)))
 
 
 def first_links(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -106,19 +106,22 @@ def first_links(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame
 def other_links(members: DataFrame, texts: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between lines of one band that are not connected so far.
 
-    Each band is dealt into blocks, and every two blocks meet in one group of bounded size.
+    Each band is dealt into blocks, and every two blocks meet in one group of bounded size. Lines travel
+    as text, and their shingle sets are made where they meet.
     """
     known = members.where("key != low").join(roots.withColumnRenamed("node", "key"), "key", "left")
     known = known.select("band", "key", F.coalesce("root", "key").alias("root"))
     bands = known.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count("*").alias("n"))
     parts = F.ceil(F.col("n") / BLOCK).cast("int").alias("parts")
-    dealt = known.join(bands.where("least < most").select("band", parts), "band")
-    sets = texts.join(dealt.select("key").distinct(), "key", "left_semi").select("key", shingle_set(F.col("line")).alias("shingles"))
-    dealt = dealt.join(sets, "key")
+    dealt = known.join(bands.where("least < most").select("band", parts), "band").join(texts, "key")
     dealt = dealt.withColumn("own", F.pmod(F.xxhash64("key"), "parts").cast("int"))
     every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    one = dealt.select("band", F.col("own").alias("i"), every.alias("j"), "key", "root", "shingles").alias("one")
-    two = dealt.select("band", every.alias("i"), F.col("own").alias("j"), "key", "root", "shingles").alias("two")
+
+    def side(i: Column, j: Column) -> DataFrame:
+        met = dealt.select("band", i.alias("i"), j.alias("j"), "key", "root", "line").repartition("band", "i", "j")
+        return met.select("band", "i", "j", "key", "root", shingle_set(F.col("line")).alias("shingles"))
+
+    one, two = side(F.col("own"), every).alias("one"), side(every, F.col("own")).alias("two")
     met = F.expr("one.band = two.band and one.i = two.i and one.j = two.j and one.root < two.root")
     links = one.join(two, met & similar(F.col("one.shingles"), F.col("two.shingles"), percent))
     return links.select(F.col("one.key").alias("a"), F.col("two.key").alias("b")).distinct()
@@ -137,8 +140,9 @@ def repeated_lines(documents: DataFrame, percent: int = SIMILAR_PERCENT) -> Data
     firsts = written(firsts, f"{folder}/lines")
 
     bands = firsts.select("key", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
-    members = written(bands.join(shared.select("band", "low"), "band"), f"{folder}/members")
+    band = Window.partitionBy("band")
+    shared = bands.withColumns({"low": F.min("key").over(band), "high": F.max("key").over(band)}).where("low < high")
+    members = written(shared.select("band", "key", "low"), f"{folder}/members")
 
     # The first occurrence of a line stands for all of them.
     wanted = firsts.join(members.select("key").distinct(), "key", "left_semi").select("first.doc_id", "first.line_no", "key")

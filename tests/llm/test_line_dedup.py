@@ -45,3 +45,20 @@ def test_empty_table_null_texts_and_repeated_rows(spark):
     rows = [(1, "said once here", "x", 1), (1, "said once here", "x", 1), (2, None, None, None), (3, "", "y", 2)]
     got = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, schema))
     assert sorted(got.collect()) == sorted(map(tuple, rows))
+
+
+@pytest.mark.parametrize("block", [20, 500])
+def test_lines_of_one_band_meet_as_text(spark, monkeypatch, block):
+    monkeypatch.setattr(line_dedup, "BLOCK", block)
+    # Made-up copies of two unlike lines, each with a number of its own, that all share a band.
+    lines = [f"{text} {i:03d}" for text in ("the quick brown fox jumps over the lazy dog", "pack my box with five dozen jugs") for i in range(40)]
+    texts = spark.createDataFrame(list(enumerate(lines)), "key long, line string")
+    members = texts.selectExpr("7L as band", "key", "-1L as low")
+    roots = spark.createDataFrame([], "node long, root long")
+    links = line_dedup.other_links(members, texts, roots, 80)
+    expected = {(a, b) for b in range(80) for a in range(b) if similar(lines[a], lines[b])}
+    assert {(r.a, r.b) for r in links.collect()} == expected
+    # Shingle sets are many times as large as their lines, so no shuffle may carry them.
+    plan = links._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    shuffled = [plan[i + 1] for i, step in enumerate(plan) if "RepartitionByExpression" in step]
+    assert len(shuffled) == 2 and not any("shingles" in step for step in shuffled)
