@@ -8,7 +8,9 @@ gives groups of lines that say the same, and the first line of each group in the
 Two lines are linked if they share a band and are similar enough, however many others share that
 band. Each line of a band is first compared with one line of it, which connects nearly all groups of
 copies at a cost that grows with their number only. Where a band still holds lines that nothing
-connects, those are compared with each other in blocks of a bounded size.
+connects, a few of them are compared with all others, which does the same for copies that are near
+each other but not the first line. Only what is then left unconnected in a band of many lines is
+compared with each other, in blocks of a bounded size.
 
 Everything runs as DataFrame operations, and equal lines are one line throughout.
 """
@@ -29,6 +31,8 @@ SIMILAR_PERCENT = 80
 # values of a band with a probability of 0.4 or so, and at least one of eight bands finds nearly all of them.
 BANDS = 8
 STARTS = [-(2**63) + i * (2**64 // BANDS) + 1 for i in range(BANDS)]
+# So many of the lines of a band that nothing connects are first compared with all others.
+PIVOTS = 8
 # Lines that nothing connects are compared in pairs of blocks of about this many.
 BLOCK = 500
 SHINGLES = r"(?s)(?=(.{5}))"
@@ -103,6 +107,38 @@ def first_links(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame
     return both.where(let(sets, lambda of: similar(of["a"], of["b"], percent))).select("a", "b")
 
 
+def unconnected(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """band, key, root and ``rank`` in the band, of the lines of each band that is not connected so far.
+
+    The line of lowest key is left out, as the others were compared with it. Ranks are in random order.
+    """
+    known = members.where("key != low").join(roots.withColumnRenamed("node", "key"), "key", "left")
+    known = known.select("band", "key", F.coalesce("root", "key").alias("root"))
+    bands = known.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most"))
+    rank = F.row_number().over(Window.partitionBy("band").orderBy(F.xxhash64("key"), "key"))
+    return known.join(bands.where("least < most").select("band"), "band").withColumn("rank", rank)
+
+
+def pivot_links(lines: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between the first few lines of each band and all others that they are not connected with.
+
+    Lines are dealt into blocks, and the first few of their band go to each. ``lines`` are those of ``unconnected``.
+    """
+    dealt = lines.withColumn("block", F.floor(F.col("rank") / BLOCK).cast("int")).join(texts, "key")
+    sizes = lines.groupBy("band").agg(F.floor(F.max("rank") / BLOCK).cast("int").alias("last"))
+    pivots = lines.where(F.col("rank") <= PIVOTS).join(sizes, "band").join(texts, "key")
+    pivots = pivots.withColumn("block", F.explode(F.sequence(F.lit(0), "last")))
+
+    def side(rows: DataFrame) -> DataFrame:
+        met = rows.select("band", "block", "rank", "key", "root", "line").repartition("band", "block")
+        return met.select("band", "block", "rank", "key", "root", shingle_set(F.col("line")).alias("shingles"))
+
+    one, two = side(pivots).alias("one"), side(dealt).alias("two")
+    met = F.expr("one.band = two.band and one.block = two.block and one.rank < two.rank and one.root != two.root")
+    links = one.join(two, met & similar(F.col("one.shingles"), F.col("two.shingles"), percent))
+    return links.select(F.col("one.key").alias("a"), F.col("two.key").alias("b")).distinct()
+
+
 def other_links(members: DataFrame, texts: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between lines of one band that are not connected so far.
 
@@ -150,7 +186,14 @@ def repeated_lines(documents: DataFrame, percent: int = SIMILAR_PERCENT) -> Data
     texts = written(texts, f"{folder}/texts")
     links = written(first_links(members, texts, percent), f"{folder}/links")
     roots = connected_components(links)
-    more = written(other_links(members, texts, roots, percent), f"{folder}/other-links")
+    apart = written(unconnected(members, roots), f"{folder}/apart")
+    more = written(pivot_links(apart, texts, percent), f"{folder}/pivot-links")
+    if not more.isEmpty():
+        links = links.union(more)
+        roots = connected_components(links)
+    # The pivots have met all lines of their band.
+    left = apart.where(F.col("rank") > PIVOTS).join(members, ["band", "key"]).select("band", "key", "low")
+    more = written(other_links(left, texts, roots, percent), f"{folder}/other-links")
     if not more.isEmpty():
         roots = connected_components(links.union(more))
 

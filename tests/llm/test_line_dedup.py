@@ -62,3 +62,24 @@ def test_lines_of_one_band_meet_as_text(spark, monkeypatch, block):
     plan = links._jdf.queryExecution().optimizedPlan().toString().split("\n")
     shuffled = [plan[i + 1] for i, step in enumerate(plan) if "RepartitionByExpression" in step]
     assert len(shuffled) == 2 and not any("shingles" in step for step in shuffled)
+
+
+@pytest.mark.parametrize("block", [20, 500])
+def test_copies_of_one_band_need_few_links(spark, monkeypatch, block):
+    monkeypatch.setattr(line_dedup, "BLOCK", block)
+    # Made-up copies of two unlike lines, none of which is like the line of lowest key in their band.
+    lines = [f"{text} {i:03d}" for text in ("the quick brown fox jumps over the lazy dog", "pack my box with five dozen jugs") for i in range(60)]
+    texts = spark.createDataFrame(list(enumerate(lines)), "key long, line string")
+    members = texts.selectExpr("7L as band", "key", "-1L as low")
+    apart = line_dedup.unconnected(members, spark.createDataFrame([], "node long, root long")).cache()
+    found = line_dedup.pivot_links(apart, texts, 80).cache()
+    pivots = {r.key for r in apart.collect() if r.rank <= line_dedup.PIVOTS}
+    expected = {frozenset((a, b)) for a in pivots for b in range(120) if a != b and similar(lines[a], lines[b])}
+    assert {frozenset((r.a, r.b)) for r in found.collect()} == expected and len(expected) < 120 * line_dedup.PIVOTS
+    # Every copy is connected with the others of its line by now, so none is left to be compared in pairs.
+    roots = line_dedup.connected_components(found)
+    groups = {}
+    for r in roots.collect():
+        groups.setdefault(r.root, set()).add(r.node)
+    assert sorted(map(sorted, groups.values())) == [list(range(60)), list(range(60, 120))]
+    assert line_dedup.other_links(members, texts, roots, 80).isEmpty()
