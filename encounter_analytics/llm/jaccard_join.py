@@ -18,18 +18,20 @@ shingles and regions are told apart by 64-bit hashes.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encounter_analytics.workspace import new_run_dir
 
 from .components import connected_components, written
+from .shingle_sets import mixed, shingle_sets
 
 WORDS = 3
 PERCENT = 90
@@ -45,43 +47,22 @@ BLOCK = 1_000
 ROWS_AT_ONCE = 20_000
 TOKENS_AT_ONCE = 4_096
 
-PROFILE = "doc_id long, n_shingles long, point long, sketch binary, regions array<long>"
+PROFILE = "doc_id long, label string, n_words long, n_shingles long, point long, sketch binary, regions array<long>"
 
 U = np.uint64
 
 
-def mixed(x: np.ndarray) -> np.ndarray:
-    """A 64-bit mix (the finaliser of MurmurHash3), so that any part of the result is evenly spread."""
-    x = (x ^ (x >> U(33))) * U(0xFF51AFD7ED558CCD)
-    x = (x ^ (x >> U(33))) * U(0xC4CEB9FE1A85EC53)
-    return x ^ (x >> U(33))
-
-
-def shingles(text: str | None, words: int) -> np.ndarray:
-    """The sorted hashes of a whole text's distinct shingles, A-Z read as a-z."""
-    # For bytes, lower() changes A-Z only, and split() splits at spaces and the controls 9 to 13 only.
-    found = (text or "").encode("utf-8", "replace").lower().split()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, found), dtype=U, count=len(found))
-    if not len(hashes):
-        return hashes
-    size = min(words, len(hashes))
-    total = np.full(len(hashes) - size + 1, size, dtype=U)
-    for i in range(size):
-        total = mixed(total + hashes[i : len(hashes) - size + 1 + i])
-    return np.unique(total)
-
-
-def count_shingles(words: int) -> Callable[[Iterable[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def count_shingles(words: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The classes of shingles that are frequent in one partition, with their number of documents."""
 
-    def rows(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, dtype="int64")
         for batch in batches:
-            found = [shingles(text, words) for text in batch["text"]]
+            found = [sets for sets, _, _ in shingle_sets(batch["text"], words)]
             if found:
-                counts += np.bincount((np.concatenate(found) % U(COUNTERS)).astype("int64"), minlength=COUNTERS)
+                counts += np.bincount((np.concatenate(found) % U(COUNTERS)).view("int64"), minlength=COUNTERS)
         frequent = np.flatnonzero(counts > max(4, 4 * counts.sum() // COUNTERS, counts.sum() // MOST_FREQUENT))
-        yield pd.DataFrame({"class": frequent, "n": counts[frequent]})
+        yield pa.RecordBatch.from_pydict({"class": frequent.astype("int32"), "n": counts[frequent]})
 
     return rows
 
@@ -91,23 +72,30 @@ def frequent_classes(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarr
 
     They only set the order of shingles. Any order gives the same links; this one keeps regions small.
     """
-    counts = texts.mapInPandas(count_shingles(words), "class int, n long").groupBy("class").agg(F.sum("n").alias("n"))
+    counts = texts.select("text").mapInArrow(count_shingles(words), "class int, n long").groupBy("class").agg(F.sum("n").alias("n"))
     top = counts.orderBy(F.desc("n"), "class").limit(MOST_FREQUENT).toPandas()
     return top["class"].to_numpy("int64"), np.log2(top["n"].to_numpy("float64")).astype("uint8")
 
 
-def regions_of(hashes: np.ndarray, percent: int, levels: np.ndarray) -> np.ndarray:
-    """Hashed names of the regions of one set; linked but unequal sets always share one.
+def regions_of(hashes: np.ndarray, bounds: np.ndarray, percent: int, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed names of the regions of each set, and how many it has; linked but unequal sets always share one.
 
     The last six bits of a name are its size class, the binary logarithm of the larger set's size.
     """
-    n = len(hashes)
-    if 100 * n < percent * (n + 1):
-        return hashes[:0]  # one shingle more or less is already too much
+    n = np.diff(bounds)
     first = n - -(-percent * n // 100) + 1
-    rare = hashes[np.argsort(levels[(hashes % U(COUNTERS)).astype("int64")], kind="stable")[:first]]
-    classes = range(n.bit_length() - 1, (n * 100 // percent).bit_length())
-    return np.concatenate([mixed(rare + U(c)) & ~U(63) | U(c) for c in classes])
+    first[100 * n < percent * (n + 1)] = 0  # one shingle more or less is already too much
+    level = levels[(hashes % U(COUNTERS)).view("int64")]
+    sets = zip(bounds[:-1].tolist(), bounds[1:].tolist(), first.tolist())
+    rare = [low + np.argsort(level[low:high], kind="stable")[:most] for low, high, most in sets if most]
+    rare = hashes[np.concatenate(rare)] if rare else hashes[:0]
+    # For whole numbers, frexp gives the number of bits.
+    smallest, largest = np.frexp(n)[1] - 1, np.frexp(n * 100 // percent)[1] - 1
+    classes = np.repeat(largest - smallest + 1, first)
+    before = np.cumsum(classes) - classes
+    size_class = np.arange(classes.sum()) + np.repeat(np.repeat(smallest, first) - before, classes)
+    size_class = size_class.astype(U)
+    return mixed(np.repeat(rare, classes) + size_class) & ~U(63) | size_class, first * (largest - smallest + 1)
 
 
 def sketch_of(hashes: np.ndarray, percent: int) -> bytes:
@@ -123,23 +111,35 @@ def sketch_of(hashes: np.ndarray, percent: int) -> bytes:
     return np.packbits((counts & 1).astype("uint8")).tobytes()
 
 
-def profile(words: int, percent: int, frequent: tuple[np.ndarray, np.ndarray]) -> Callable[[Iterable[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def points_of(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """One hash for each whole set; 0 for an empty one."""
+    sums = np.r_[U(0), np.cumsum(mixed(hashes))][bounds]
+    return np.where(bounds[1:] > bounds[:-1], mixed(sums[1:] - sums[:-1]), U(0))
+
+
+def profile(words: int, percent: int, frequent: tuple[np.ndarray, np.ndarray]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Size, hash (``point``), sketch and regions of every document's shingle set."""
 
-    def rows(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels = np.zeros(COUNTERS, dtype="uint8")
         levels[frequent[0]] = frequent[1]
         for batch in batches:
-            sets = [shingles(text, words) for text in batch["text"]]
-            yield pd.DataFrame(
-                {
-                    "doc_id": batch["doc_id"],
-                    "n_shingles": [len(s) for s in sets],
-                    "point": [int(mixed(mixed(s).sum(keepdims=True)).view("int64")[0]) if len(s) else 0 for s in sets],
-                    "sketch": [sketch_of(s, percent) for s in sets],
-                    "regions": [regions_of(s, percent, levels).view("int64") for s in sets],
-                }
-            )
+            at = 0
+            for hashes, bounds, n_words in shingle_sets(batch["text"], words):
+                regions, counts = regions_of(hashes, bounds, percent, levels)
+                sketches = [sketch_of(hashes[a:b], percent) for a, b in itertools.pairwise(bounds.tolist())]
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "doc_id": batch["doc_id"].slice(at, len(counts)),
+                        "label": batch["label"].slice(at, len(counts)),
+                        "n_words": n_words,
+                        "n_shingles": np.diff(bounds),
+                        "point": points_of(hashes, bounds).view("int64"),
+                        "sketch": pa.array(sketches, pa.binary()),
+                        "regions": pa.ListArray.from_arrays(np.r_[0, np.cumsum(counts)].astype("int32"), regions.view("int64")),
+                    }
+                )
+                at += len(counts)
 
     return rows
 
@@ -232,9 +232,9 @@ def new_links(words: int, percent: int) -> Callable[[pd.DataFrame], pd.DataFrame
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("point")
-        sets = [shingles(text, words) for text in rows["text"]]
-        points, sizes = rows["point"].to_numpy(), np.array([len(s) for s in sets])
-        _, inverse, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        sets = list(shingle_sets(pa.array(rows["text"], pa.large_string()), words))
+        points, sizes = rows["point"].to_numpy(), np.concatenate([np.diff(bounds) for _, bounds, _ in sets])
+        _, inverse, counts = np.unique(np.concatenate([s for s, _, _ in sets]), return_inverse=True, return_counts=True)
         owner, common = np.repeat(np.arange(len(rows)), sizes), counts[inverse] > 1
         column = (np.cumsum(counts > 1) - 1)[inverse[common]]
         owner = owner[common]
@@ -304,9 +304,18 @@ def near_duplicates(documents: DataFrame, words: int = WORDS, percent: int = PER
     empty table gives no rows. ``documents`` needs doc_id and text; other columns are ignored, and
     repeated rows are copies of one document.
     """
+    return sized_near_duplicates(documents, F.lit(None), words, percent).select("doc_id", "n_shingles", "component_id")
+
+
+def sized_near_duplicates(documents: DataFrame, label: Column, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """The rows of ``near_duplicates`` with ``n_words``, the text's number of words, and ``label``, an expression over it.
+
+    The words are counted where the text is read for the join, so it need not be read for that again.
+    """
     folder = new_run_dir(documents.sparkSession, "jaccard-join")
     texts = documents.select("doc_id", "text")
-    profiles = texts.mapInPandas(profile(words, percent, frequent_classes(texts, words)), PROFILE)
+    labelled = documents.select("doc_id", "text", label.cast("string").alias("label"))
+    profiles = labelled.mapInArrow(profile(words, percent, frequent_classes(texts, words)), PROFILE)
     profiles = written(profiles, f"{folder}/profiles")
     full = profiles.where("n_shingles > 0")
     cells = written(cells_of(full), f"{folder}/cells")
@@ -336,12 +345,12 @@ def near_duplicates(documents: DataFrame, words: int = WORDS, percent: int = PER
         more = links_within(known.select(pair.alias("cell"), "level", "point", "root"), points, texts, words, percent, f"{folder}/second")
         roots = connected_components(links.union(more))
 
-    result = full.select("doc_id", "n_shingles", "point")
+    result = full.select("doc_id", "label", "n_words", "n_shingles", "point")
     result = result.join(roots.withColumnRenamed("node", "point"), "point", "left")
     result = result.withColumn("point", F.coalesce("root", "point"))
     smallest = result.groupBy("point").agg(F.min("doc_id").alias("component_id"))
-    grouped = result.join(smallest, "point").select("doc_id", "n_shingles", "component_id")
-    alone = profiles.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    grouped = result.join(smallest, "point").select("doc_id", "label", "n_words", "n_shingles", "component_id")
+    alone = profiles.where("n_shingles = 0").withColumn("component_id", F.col("doc_id")).select(*grouped.columns)
     return grouped.union(alone)
 
 

@@ -15,11 +15,10 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .jaccard_join import near_duplicates
-from .words import words_of
+from .jaccard_join import sized_near_duplicates
 
 CAPACITY = 2048
 DOCUMENTS_PER_TASK = 5_000
@@ -142,6 +141,7 @@ def run_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pack_table(documents: DataFrame) -> DataFrame:
     """Pack documents by their number of words; near duplicates form a cluster."""
-    groups = near_duplicates(documents, words=5, percent=80).groupBy("doc_id").agg(F.min("component_id").alias("cluster"))
-    sized = documents.select("doc_id", "source", F.size(words_of(F.col("text"))).alias("length"))
-    return pack_documents(sized.join(groups, "doc_id", "left"), F.col("length"), F.col("cluster"))
+    found = sized_near_duplicates(documents, F.col("source"), words=5, percent=80)
+    cluster = F.min("component_id").over(Window.partitionBy("doc_id")).alias("cluster")
+    sized = found.select("doc_id", F.col("label").alias("source"), "n_words", cluster)
+    return pack_documents(sized, F.col("n_words"), F.col("cluster"))

@@ -4,9 +4,11 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from encounter_analytics.llm import jaccard_join
+from encounter_analytics.llm.shingle_sets import shingle_sets
 
 
 def near_copies(rng, groups, copies, length, changes):
@@ -45,6 +47,19 @@ def test_equal_to_brute_force(spark, monkeypatch, words, percent, block):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == components(texts, words, percent)
 
 
+def test_shingle_sets_of_texts_in_one_block():
+    texts = ["a b c", "c", "", None, "A\tb\nc ", " a b", "ab c a b c a b c", "é è é", "c b a", "x " * 100_000 + "y"]
+    expected = [{tuple(w[i : i + 3]) for i in range(max(1, len(w) - 2))} if (w := (t or "").lower().split()) else set() for t in texts]
+    found, n_words = [], []
+    # Texts next to each other share no word and no shingle, wherever an array begins.
+    for hashes, bounds, n in shingle_sets(pa.array(["before", *texts]).slice(1), 3):
+        found += [set(hashes[a:b].tolist()) for a, b in itertools.pairwise(bounds)]
+        n_words += n.tolist()
+    assert n_words == [len((t or "").split()) for t in texts]
+    for (a, one), (b, two) in itertools.product(zip(expected, found), repeat=2):
+        assert len(a) == len(one) and len(a & b) == len(one & two)
+
+
 def test_empty_table(spark):
     assert jaccard_join.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
