@@ -9,6 +9,7 @@ Words that it does not hold are merged exactly by the vocabulary's merge rules.
 from __future__ import annotations
 
 import heapq
+import itertools
 import json
 import mmap
 import os
@@ -16,7 +17,7 @@ import tempfile
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,12 +25,13 @@ from pyspark.sql import functions as F
 LEXICON_WORDS = 50_000
 CACHED_WORDS = 300_000
 ROWS_AT_ONCE = 500
+MERGED_TOGETHER = 4_096
 
 # The split into words that byte-level vocabularies of this kind use. White space is spelled out, since
 # regex libraries disagree on a few control characters.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPLIT = (
-    rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+"
+    rf" ?\p{{L}}++|'(?:s|t|re|ve|m|ll|d)| ?\p{{N}}++| ?[^{SPACE}\p{{L}}\p{{N}}]++"
     rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 )
 
@@ -63,6 +65,47 @@ class Vocabulary:
             a, b = pair.split(" ") if isinstance(pair, str) else pair
             self.ranks[ids[a], ids[b]] = rank
             self.joined.append(ids[a + b])
+        # The merge rules once more, as arrays sorted by pair; the last entry stands for all other pairs.
+        pairs = sorted((a << 32 | b, rank) for (a, b), rank in self.ranks.items())
+        self.pairs, self.pair_ranks = np.array([*pairs, (2**63 - 1, len(self.joined))], dtype="int64").T.copy()
+        self.first_ids, self.joined_ids = np.array(self.first), np.array([*self.joined, 0])
+
+    def ranks_of(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The ranks of pairs of tokens; the number of merge rules for pairs that are never joined."""
+        pairs = a << 32 | b
+        at = np.searchsorted(self.pairs, pairs)
+        return np.where(self.pairs[at] == pairs, self.pair_ranks[at], len(self.joined))
+
+    def merge_all(self, words: list[bytes]) -> list[bytes]:
+        """The same as ``merge`` for many words, none of them empty, with ids packed as 32-bit integers.
+
+        Each step joins one pair in every word.
+        """
+        never, n = len(self.joined), np.fromiter(map(len, words), "int64", len(words))
+        ids, starts = self.first_ids[np.frombuffer(b"".join(words), dtype="uint8")], np.cumsum(n) - n
+        ranks = np.full(len(ids), never)
+        ranks[:-1] = self.ranks_of(ids[:-1], ids[1:])
+        ranks[starts + n - 1] = never
+        while len(ids):
+            best = np.minimum.reduceat(ranks << 32 | np.arange(len(ids)), starts)
+            open_words = best >> 32 < never
+            if not open_words.any():
+                break
+            at = best[open_words] & (2**32 - 1)
+            ids[at] = self.joined_ids[ranks[at]]
+            ends = (starts + n - 1)[open_words]
+            kept = np.ones(len(ids), dtype=bool)
+            kept[at + 1] = False
+            last = at + 1 == ends
+            after = np.where(last, at, at + 2)
+            ranks[at] = np.where(last, never, np.where(at + 2 <= ends, self.ranks_of(ids[at], ids[np.minimum(after, len(ids) - 1)]), never))
+            inner = at[at > starts[open_words]]
+            ranks[inner - 1] = self.ranks_of(ids[inner - 1], ids[inner])
+            ids, ranks = ids[kept], ranks[kept]
+            n = n - open_words
+            starts = np.cumsum(n) - n
+        flat, bounds = ids.astype("int32").tobytes(), [*(4 * starts).tolist(), 4 * len(ids)]
+        return [flat[a:b] for a, b in itertools.pairwise(bounds)]
 
     def merge(self, word: bytes) -> list[int]:
         """Token ids of one word: always join the pair with the lowest rank, leftmost first."""
@@ -170,8 +213,8 @@ class Lexicon:
         self.first, self.targets, self.skipped, self.finals, self.offsets, self.ids = parts
         self.labels = at
 
-    def find(self, word: bytes) -> list[int] | None:
-        """The token ids of a word, or None if the lexicon does not hold it."""
+    def find(self, word: bytes) -> bytes | None:
+        """The token ids of a word as 32-bit integers, or None if the lexicon does not hold it."""
         state, number, labels, first, search = self.root, 0, self.labels, self.first, self.memory.find
         for i in range(len(word)):
             arc = search(word[i : i + 1], labels + first[state], labels + first[state + 1]) - labels
@@ -181,11 +224,11 @@ class Lexicon:
             state = self.targets[arc]
         if not self.finals[state]:
             return None
-        return self.ids[self.offsets[number] : self.offsets[number + 1]].tolist()
+        return self.ids[self.offsets[number] : self.offsets[number + 1]].tobytes()
 
 
 class Encoder(dict):
-    """Token ids by word. Missing words come from the lexicon, or else are merged."""
+    """Token ids by word, packed as 32-bit integers. Missing words come from the lexicon, or else are merged."""
 
     def __init__(self, vocabulary: Vocabulary, compiled: bytes) -> None:
         super().__init__()
@@ -194,27 +237,52 @@ class Encoder(dict):
         special = "|".join(map(regex.escape, sorted(vocabulary.special, key=len, reverse=True)))
         self.special = regex.compile(f"({special})") if special else None
 
-    def __missing__(self, word: str) -> list[int]:
+    def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
         raw = word.encode()
         ids = self.lexicon.find(raw)
         if ids is None:
-            ids = self.vocabulary.merge(raw)
+            ids = np.array(self.vocabulary.merge(raw), dtype="int32").tobytes()
         if len(raw) <= 64:
             self[word] = ids
         return ids
 
+    def learn(self, words: set[str]) -> None:
+        """Make the token ids of all these words known; those that the lexicon lacks are merged together."""
+        new = words.difference(self.keys())
+        if len(self) + len(new) > CACHED_WORDS:
+            self.clear()
+            new = words
+        missing = []
+        for word in new:
+            raw = word.encode()
+            ids = self.lexicon.find(raw)
+            if ids is not None:
+                self[word] = ids
+            elif len(raw) <= 64:
+                missing.append((len(raw), word, raw))
+        missing.sort()  # words of one length take about as many steps
+        for at in range(0, len(missing), MERGED_TOGETHER):
+            part = missing[at : at + MERGED_TOGETHER]
+            self.update(zip([word for _, word, _ in part], self.vocabulary.merge_all([raw for _, _, raw in part])))
+
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        """Token ids of whole texts; special tokens written in them become their own id."""
+        parts = [self.special.split(text) if self.special else [text] for text in texts]
+        words = [[self.words.findall(part) for part in of[::2]] for of in parts]
+        self.learn(set().union(*itertools.chain.from_iterable(words)))
+        found = []
+        for of, split in zip(parts, words):
+            ids = [b"".join(map(self.__getitem__, split[0]))]
+            for special, some in zip(of[1::2], split[1:]):
+                ids += np.int32(self.vocabulary.special[special]).tobytes(), *map(self.__getitem__, some)
+            found.append(np.frombuffer(b"".join(ids), dtype="int32"))
+        return found
+
     def encode(self, text: str) -> list[int]:
-        """Token ids of a whole text; special tokens written in it become their own id."""
-        ids: list[int] = []
-        for i, part in enumerate(self.special.split(text) if self.special else [text]):
-            if i % 2:
-                ids.append(self.vocabulary.special[part])
-            else:
-                for word in self.words.findall(part):
-                    ids += self[word]
-        return ids
+        """Token ids of one whole text."""
+        return self.encode_all([text])[0].tolist()
 
     def decode(self, ids: list[int]) -> str:
         """The text of token ids."""
@@ -238,18 +306,19 @@ def encode_documents(documents: DataFrame, tokenizer: str, words: list[str]) ->
     compiled = compile_lexicon({w.encode(): vocabulary.merge(w.encode()) for w in words})
     shared = documents.sparkSession.sparkContext.broadcast((tokenizer, compiled))
 
-    def encode(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, compiled = shared.value
         encoder = Encoder(Vocabulary(tokenizer), compiled)
         for batch in batches:
             for at in range(0, len(batch), ROWS_AT_ONCE):
-                rows = batch.iloc[at : at + ROWS_AT_ONCE]
-                ids = [encoder.encode(text or "") for text in rows["text"]]
-                decoded = [encoder.decode(i) for i in ids]
-                ids = [np.array(i, dtype="int32") for i in ids]
-                yield pd.DataFrame({"doc_id": rows["doc_id"], "ids": ids, "decoded": decoded})
-
-    return documents.select("doc_id", "text").mapInPandas(encode, "doc_id long, ids array<int>, decoded string")
+                rows = batch.slice(at, ROWS_AT_ONCE)
+                ids = encoder.encode_all([text or "" for text in rows["text"].to_pylist()])
+                decoded = pa.array([encoder.decode(i.tolist()) for i in ids], pa.string())
+                bounds = np.cumsum([0, *map(len, ids)], dtype="int32")
+                ids = pa.ListArray.from_arrays(bounds, np.concatenate(ids))
+                yield pa.RecordBatch.from_pydict({"doc_id": rows["doc_id"], "ids": ids, "decoded": decoded})
+
+    return documents.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>, decoded string")
 
 
 def run_bpe_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
